@@ -70,3 +70,9 @@ def hours_between(later, earlier) -> Column:
 def date_series(start, stop) -> Column:
     """Inclusive series of dates, one day apart, to be exploded."""
     return F.sequence(_c(start), _c(stop), F.expr("INTERVAL 1 DAY"))
+
+
+def utc_iso_text(ts) -> Column:
+    """ISO-8601 text of an instant in UTC with a ``Z`` suffix, whatever the session zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.dates import utc_date
 from ledgerline.functions.text import normalized, title_case
@@ -92,6 +93,38 @@ def snapshot_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
         "uuid", "version_no", "first_name", "last_name", "email", "street", "city", "state", "country", "valid_from")
 
 
+# Declared schema of a user API response: ``{results: [...]}`` with nested objects.
+PROFILE_RESPONSE_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
+    T.StructField("login", T.StructType([T.StructField("uuid", T.StringType())])),
+    T.StructField("name", T.StructType([T.StructField("first", T.StringType()), T.StructField("last", T.StringType())])),
+    T.StructField("email", T.StringType()),
+    T.StructField("location", T.StructType([
+        T.StructField("street", T.StructType([T.StructField("number", T.IntegerType()),
+                                              T.StructField("name", T.StringType())])),
+        T.StructField("city", T.StringType()), T.StructField("state", T.StringType()),
+        T.StructField("country", T.StringType()), T.StructField("postcode", T.StringType())])),
+    T.StructField("registered", T.StructType([T.StructField("date", T.StringType())])),
+])))])
+
+
+def flatten_profiles(responses: DataFrame) -> DataFrame:
+    """One typed row per element of ``results``; street is number, a space, then the name.
+
+    ``responses`` holds ``body`` (the JSON text) and ``loaded_at`` (the fetch time).
+    """
+    r = F.col("r")
+    loc = r.getField("location")
+    street = loc.getField("street")
+    rows = responses.select("loaded_at", F.explode(F.from_json("body", PROFILE_RESPONSE_SCHEMA).getField("results")).alias("r"))
+    return rows.select(
+        r.getField("login").getField("uuid").alias("uuid"), r.getField("name").getField("first").alias("first_name"),
+        r.getField("name").getField("last").alias("last_name"), r.getField("email").alias("email"),
+        F.concat_ws(" ", street.getField("number").cast("string"), street.getField("name")).alias("street"),
+        loc.getField("city").alias("city"), loc.getField("state").alias("state"),
+        loc.getField("country").alias("country"), loc.getField("postcode").alias("postcode"),
+        r.getField("registered").getField("date").cast("timestamp").alias("registered_at"), "loaded_at")
+
+
 # ---------------------------------------------------------------- marts
 
 def dim_users(staged: DataFrame) -> DataFrame:
