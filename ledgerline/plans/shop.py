@@ -21,6 +21,7 @@ from ledgerline.functions.dates import date_series, hours_between
 from ledgerline.functions.text import normalized
 from ledgerline.operators.joins import duplicated_keys, normalized_lookup_join
 from ledgerline.operators.loading import append_rows, read_partitioned, replace_partitions, upsert
+from ledgerline.operators.quality import QualityGateError
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import read_table
 
@@ -177,10 +178,6 @@ def missing_members(staged: DataFrame, products: DataFrame, stores: DataFrame) -
     )
 
 
-class QualityGateError(RuntimeError):
-    """A gate found offending rows and stopped the build."""
-
-
 def sales_grain_violations(sales: DataFrame) -> DataFrame:
     """Day, store and product combinations that occur twice after normalising ids."""
     return (sales.groupBy("sales_date", normalized("store_id").alias("store_key"),
