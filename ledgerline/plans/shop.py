@@ -462,3 +462,138 @@ def daily_order_load(spark: SparkSession, source_dir: str, start: dt.date = dt.d
     rows += _log_rows(run_id, "build_analytics", built, started, message=note, first_id=next_id + len(rows))
     append_rows(spark, rows, RUN_LOG_SCHEMA, log_path)
     return read_daily_sales(spark, sales_path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+# Every order element of every distinct successful response.
+ORDER_VERSIONS_SQL = """
+WITH ok AS (
+  SELECT DISTINCT ON (payload_id) payload_id, request_date, fetched_at, body
+  FROM order_payloads WHERE http_status = 200 AND body IS NOT NULL
+), parsed AS (
+  SELECT payload_id, request_date, fetched_at,
+         json_transform(body, '{"orders":[{"order_id":"VARCHAR","store_id":"VARCHAR","product_id":"VARCHAR",
+           "quantity":"INTEGER","unit_price_eur":"DECIMAL(10,2)","source_updated_at":"VARCHAR"}]}').orders AS orders
+  FROM ok
+), exploded AS (
+  SELECT payload_id, request_date, fetched_at, orders,
+         unnest(generate_series(0, len(orders) - 1)) AS pos
+  FROM parsed WHERE len(orders) > 0
+)
+SELECT payload_id, CAST(pos AS INTEGER) AS position, request_date, fetched_at,
+       orders[pos + 1].order_id AS order_id, orders[pos + 1].store_id AS store_id,
+       orders[pos + 1].product_id AS product_id, orders[pos + 1].quantity AS quantity,
+       orders[pos + 1].unit_price_eur AS unit_price_eur,
+       CAST(orders[pos + 1].source_updated_at AS TIMESTAMPTZ) AS source_updated_at
+FROM exploded
+"""
+
+# The staged orders: the latest version per order id.
+STAGED_ORDERS_SQL = f"""
+WITH versions AS ({ORDER_VERSIONS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+             ORDER BY source_updated_at DESC, fetched_at DESC, payload_id DESC, position DESC) AS rn
+  FROM versions
+)
+SELECT order_id, request_date AS order_date, store_id, product_id, quantity, unit_price_eur,
+       source_updated_at, fetched_at AS loaded_at
+FROM ranked WHERE rn = 1
+"""
+
+# Staged orders with lookup attributes on normalised ids and the rounded line total.
+ORDERS_ENRICHED_SQL = f"""
+WITH staged AS ({STAGED_ORDERS_SQL})
+SELECT s.order_id, s.order_date, s.store_id, st.store_name, st.city AS store_city, st.region,
+       s.product_id, p.product_name, p.category, s.quantity, s.unit_price_eur,
+       CAST(round(s.quantity * s.unit_price_eur, 2) AS DECIMAL(12,2)) AS total_amount_eur,
+       s.source_updated_at, s.loaded_at
+FROM staged s
+LEFT JOIN shop_products p ON lower(trim(p.product_id)) = lower(trim(s.product_id))
+LEFT JOIN shop_stores st ON lower(trim(st.store_id)) = lower(trim(s.store_id))
+"""
+
+# The daily sales mart without its build clock.
+DAILY_PRODUCT_SALES_SQL = f"""
+WITH e AS ({ORDERS_ENRICHED_SQL})
+SELECT order_date AS sales_date, store_id,
+       coalesce(any_value(store_name), 'Unknown store') AS store_name,
+       coalesce(any_value(region), 'Unknown region') AS region,
+       product_id,
+       coalesce(any_value(product_name), 'Unknown product') AS product_name,
+       coalesce(any_value(category), 'Unassigned') AS category,
+       count(*) AS order_count,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity,
+       CAST(coalesce(sum(total_amount_eur), 0) AS DECIMAL(12,2)) AS gross_sales_eur
+FROM e GROUP BY order_date, store_id, product_id
+"""
+
+MISSING_MEMBERS_SQL = f"""
+WITH s AS ({STAGED_ORDERS_SQL}),
+f AS (
+  SELECT s.*,
+         NOT EXISTS (SELECT 1 FROM shop_stores t WHERE lower(trim(t.store_id)) = lower(trim(s.store_id))) AS no_store,
+         NOT EXISTS (SELECT 1 FROM shop_products p WHERE lower(trim(p.product_id)) = lower(trim(s.product_id))) AS no_product
+  FROM s
+)
+SELECT order_id, order_date, store_id, product_id,
+       CASE WHEN no_store AND no_product THEN 'both' WHEN no_store THEN 'store' ELSE 'product' END AS missing
+FROM f WHERE no_store OR no_product
+"""
+
+SALES_GRAIN_SQL = f"""
+WITH d AS ({DAILY_PRODUCT_SALES_SQL})
+SELECT sales_date, lower(trim(store_id)) AS store_key, lower(trim(product_id)) AS product_key, count(*) AS row_count
+FROM d GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+LOOKUP_KEYS_SQL = """
+SELECT 'shop_products' AS lookup, lower(trim(product_id)) AS key_value, count(*) AS occurrences
+FROM shop_products WHERE product_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'shop_stores', lower(trim(store_id)), count(*) FROM shop_stores WHERE store_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'user_status', lower(trim(email)), count(*) FROM user_status WHERE email IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+"""
+
+# Freshness at the default clock (2025-01-01 UTC) with a 48-hour limit.
+SOURCE_FRESHNESS_SQL = """
+WITH a AS (
+  SELECT max(fetched_at) FILTER (WHERE http_status = 200) AS last_success_at,
+         max(request_date) FILTER (WHERE http_status = 200) AS last_request_date
+  FROM order_payloads
+)
+SELECT last_success_at, last_request_date,
+       (epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(last_success_at)) / 3600000000.0 AS age_hours,
+       coalesce((epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(last_success_at)) / 3600000000.0 > 48, true) AS is_stale
+FROM a
+"""
+
+RUN_HISTORY_SQL = """
+SELECT step_name, logical_date,
+       arg_max(status, (started_at, id)) AS last_status,
+       arg_max(rows_loaded, (started_at, id)) AS last_rows_loaded,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'success') AS successes,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       count(DISTINCT run_id) AS runs,
+       CAST(sum(epoch_us(finished_at) - epoch_us(started_at)) AS DOUBLE) / 1e6 AS seconds_spent,
+       min(started_at) AS first_started_at, max(finished_at) AS last_finished_at
+FROM run_log GROUP BY step_name, logical_date
+"""
+
+# Pending days for the default range 2023-01-01..2023-01-31 and business date 2023-01-20.
+PENDING_DATES_SQL = """
+WITH candidates AS (
+  SELECT CAST(d AS DATE) AS pending_date
+  FROM generate_series(DATE '2023-01-01', least(DATE '2023-01-31', DATE '2023-01-20' - INTERVAL 1 DAY), INTERVAL 1 DAY) g(d)
+), pending AS (
+  SELECT pending_date FROM candidates c
+  WHERE NOT EXISTS (SELECT 1 FROM run_log l WHERE l.step_name = 'build_analytics' AND l.status = 'success'
+                    AND l.logical_date = c.pending_date)
+)
+SELECT pending_date FROM pending
+UNION ALL
+SELECT DATE '2023-01-20' WHERE NOT EXISTS (SELECT 1 FROM pending)
+"""

@@ -23,6 +23,7 @@ from ledgerline.operators.dimensional import (
 )
 from ledgerline.operators.keys import dense_keys
 from ledgerline.session import new_work_dir
+from ledgerline.sources.files import csv_load, csv_write
 from ledgerline.sources.tables import read_table
 
 UNKNOWN_PAYMENT_KEY = -1
@@ -471,3 +472,11 @@ def star_from_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     """The star's fact built from the operational tables; equals :func:`star_schema_build`."""
     flat = flat_from_normalized(normalize_export(_sales(spark, source_dir)))
     return build_star(flat).fact.select(*FACT_COLUMNS)
+
+
+def sales_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the sales lines as ``;``-separated Windows-1257 CSV and load them back typed, fail-fast."""
+    sales = _sales(spark, source_dir)
+    path = f"{new_work_dir(spark, 'csv_export')}/sales_export"
+    csv_write(sales, path, sep=";", encoding="windows-1257")
+    return csv_load(spark, path, sales.schema, sep=";", encoding="windows-1257")

@@ -15,6 +15,8 @@ def csv_write(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8")
     Leading and trailing spaces are kept (the writer trims them by default),
     and wall-clock timestamps keep their microseconds.
     """
+    if encoding.lower() not in ("utf-8", "utf8"):
+        df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
     (df.write.mode("overwrite")
      .option("header", True).option("sep", sep).option("encoding", encoding)
      .option("quote", '"').option("escape", '"')
