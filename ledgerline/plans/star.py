@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.dates import date_key, day_name
+from ledgerline.functions.numeric import mean_half_up
 from ledgerline.functions.text import collapse_spaces, first_word, word_remainder
 from ledgerline.operators.dimensional import (
     build_dimension, closed_history, date_dimension_of, time_dimension,
@@ -144,7 +145,7 @@ def category_sales(star: Star) -> DataFrame:
     f = star.fact.join(star.products.select("product_key", "product_category"), "product_key")
     return f.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("quantity").cast("long").alias("total_quantity"),
-        _sum_money().alias("total_sales"), F.round(F.avg("total_amount"), 2).cast(MONEY).alias("avg_sale"))
+        _sum_money().alias("total_sales"), mean_half_up("total_amount", 2).cast(MONEY).alias("avg_sale"))
 
 
 def daily_store_sales(star: Star) -> DataFrame:
@@ -182,7 +183,7 @@ def segment_summary(star: Star) -> DataFrame:
     f = star.fact.join(star.customers.select("customer_key", "customer_segment"), "customer_key")
     g = f.groupBy("customer_segment").agg(
         F.count_distinct("customer_key").alias("customers"), F.count(F.lit(1)).alias("sale_count"),
-        _sum_money().alias("total_sales"), F.round(F.avg("total_amount"), 2).cast(MONEY).alias("avg_sale"))
+        _sum_money().alias("total_sales"), mean_half_up("total_amount", 2).cast(MONEY).alias("avg_sale"))
     return g.withColumn("sales_per_customer",
                         F.round(F.col("total_sales") / F.col("customers"), 2).cast(SUM_MONEY))
 
@@ -480,3 +481,231 @@ def sales_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'csv_export')}/sales_export"
     csv_write(sales, path, sep=";", encoding="windows-1257")
     return csv_load(spark, path, sales.schema, sep=";", encoding="windows-1257")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+def _half_up_sql(units: str, den: str, scale: int, out_type: str) -> str:
+    """Exact ``round(units / den)`` half away from zero, scaled down by ``10**scale``.
+
+    DuckDB divides decimals as doubles, so the quotient is taken on integers.
+    """
+    step = "1" if scale == 0 else "0." + "0" * (scale - 1) + "1"
+    return (f"CAST(CAST(sign({units}) * ((2 * abs({units}) + ({den})) // (2 * ({den}))) AS DECIMAL(38,0))"
+            f" * {step} AS {out_type})")
+
+
+def _cents(expr: str) -> str:
+    return f"CAST(({expr}) * 100 AS HUGEINT)"
+
+
+# Export lines with the modelled line amount.
+_LINES = "SELECT *, CAST(round(quantity * unit_price, 2) AS DECIMAL(12,2)) AS t FROM sales_export"
+
+# Customer dimension: latest line's attributes, latest non-null segment, split names.
+CUSTOMER_DIMENSION_SQL = """
+WITH latest AS (
+  SELECT customer_id,
+         arg_max(customer_name, (order_ts, order_id, customer_name)) AS name,
+         arg_max(customer_city, (order_ts, order_id, customer_city)) AS customer_city,
+         arg_max(customer_segment, (order_ts, order_id, customer_segment))
+           FILTER (WHERE customer_segment IS NOT NULL) AS customer_segment
+  FROM sales_export GROUP BY customer_id
+), named AS (SELECT *, trim(regexp_replace(name, '\\s+', ' ', 'g')) AS cname FROM latest)
+SELECT CAST(dense_rank() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key, customer_id,
+       split_part(cname, ' ', 1) AS first_name,
+       CASE WHEN strpos(cname, ' ') > 0 THEN substr(cname, strpos(cname, ' ') + 1) END AS last_name,
+       customer_segment, customer_city
+FROM named
+"""
+
+PRODUCT_DIMENSION_SQL = """
+SELECT CAST(dense_rank() OVER (ORDER BY product_category, product_name) AS BIGINT) AS product_key,
+       product_category, product_name, max(product_brand) AS brand
+FROM sales_export GROUP BY product_category, product_name
+"""
+
+DATE_DIMENSION_SQL = """
+WITH b AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM sales_export),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS full_date FROM b WHERE lo IS NOT NULL)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(month(full_date) AS INTEGER) AS month, CAST(day(full_date) AS INTEGER) AS day,
+       CAST(dayofyear(full_date) AS INTEGER) AS day_of_year, CAST(week(full_date) AS INTEGER) AS iso_week,
+       CAST(isodow(full_date) AS INTEGER) AS iso_weekday, strftime(full_date, '%A') AS day_name,
+       strftime(full_date, '%B') AS month_name, isodow(full_date) >= 6 AS is_weekend
+FROM d
+"""
+
+STAR_FACT_SQL = """
+WITH stores AS (
+  SELECT *, dense_rank() OVER (ORDER BY store_name, store_city, store_region) AS store_key
+  FROM (SELECT DISTINCT store_name, store_city, store_region FROM sales_export)
+), products AS (
+  SELECT *, dense_rank() OVER (ORDER BY product_category, product_name) AS product_key
+  FROM (SELECT DISTINCT product_category, product_name FROM sales_export)
+), customers AS (
+  SELECT customer_id, dense_rank() OVER (ORDER BY customer_id) AS customer_key
+  FROM (SELECT DISTINCT customer_id FROM sales_export)
+), payments AS (
+  SELECT payment_type, dense_rank() OVER (ORDER BY payment_type) AS payment_key
+  FROM (SELECT DISTINCT payment_type FROM sales_export WHERE payment_type IS NOT NULL)
+)
+SELECT CAST(strftime(s.order_date, '%Y%m%d') AS INTEGER) AS date_key, CAST(st.store_key AS BIGINT) AS store_key,
+       CAST(p.product_key AS BIGINT) AS product_key, CAST(c.customer_key AS BIGINT) AS customer_key,
+       CAST(coalesce(pm.payment_key, -1) AS BIGINT) AS payment_key, s.order_id, s.quantity, s.unit_price,
+       CAST(round(s.quantity * s.unit_price, 2) AS DECIMAL(12,2)) AS total_amount
+FROM sales_export s
+JOIN stores st USING (store_name, store_city, store_region)
+JOIN products p USING (product_category, product_name)
+JOIN customers c USING (customer_id)
+LEFT JOIN payments pm USING (payment_type)
+"""
+
+SNOWFLAKE_PRODUCT_SQL = f"""
+WITH p AS ({PRODUCT_DIMENSION_SQL})
+SELECT product_key, product_name,
+       CAST(dense_rank() OVER (ORDER BY product_category) AS BIGINT) AS category_key, product_category AS category,
+       CAST(dense_rank() OVER (ORDER BY brand) AS BIGINT) AS brand_key, brand
+FROM p
+"""
+
+SALES_BY_CATEGORY_SQL = f"""
+SELECT product_category, count(*) AS sale_count, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(t) AS DECIMAL(18,2)) AS total_sales,
+       {_half_up_sql(_cents("sum(t)"), "count(*)", 2, "DECIMAL(12,2)")} AS avg_sale
+FROM ({_LINES}) GROUP BY product_category
+"""
+
+DAILY_STORE_SALES_SQL = f"""
+SELECT order_date AS sales_date, strftime(order_date, '%A') AS day_name, store_name, store_city,
+       count(DISTINCT order_id) AS sale_count, count(*) AS line_count,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(t) AS DECIMAL(18,2)) AS total_sales
+FROM ({_LINES}) GROUP BY order_date, store_name, store_city
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH r AS (
+  SELECT product_name, product_category, max(product_brand) AS brand, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+         CAST(sum(t) AS DECIMAL(18,2)) AS revenue
+  FROM ({_LINES}) GROUP BY product_category, product_name
+)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_name, product_category) AS INTEGER) AS position,
+       product_name, product_category, brand, total_quantity, revenue
+FROM r ORDER BY revenue DESC, product_name, product_category LIMIT 10
+"""
+
+PAYMENT_MIX_SQL = f"""
+WITH g AS (
+  SELECT coalesce(payment_type, 'Unknown') AS payment_type, count(*) AS sale_count,
+         CAST(sum(t) AS DECIMAL(18,2)) AS total_sales
+  FROM ({_LINES}) GROUP BY 1
+)
+SELECT payment_type, sale_count, total_sales,
+       {_half_up_sql("1000 * " + _cents("total_sales"), _cents("sum(total_sales) OVER ()"), 1, "DECIMAL(5,1)")}
+         AS share_pct
+FROM g
+"""
+
+SEGMENT_SUMMARY_SQL = f"""
+WITH c AS ({CUSTOMER_DIMENSION_SQL}),
+f AS (SELECT l.*, c.customer_segment AS seg FROM ({_LINES}) l JOIN c USING (customer_id)),
+g AS (SELECT seg AS customer_segment, count(DISTINCT customer_id) AS customers, count(*) AS sale_count,
+             CAST(sum(t) AS DECIMAL(18,2)) AS total_sales,
+             {_half_up_sql(_cents("sum(t)"), "count(*)", 2, "DECIMAL(12,2)")} AS avg_sale
+      FROM f GROUP BY seg)
+SELECT customer_segment, customers, sale_count, total_sales, avg_sale,
+       {_half_up_sql(_cents("total_sales"), "customers", 2, "DECIMAL(18,2)")} AS sales_per_customer
+FROM g
+"""
+
+SEGMENT_CATEGORY_SALES_SQL = f"""
+WITH c AS ({CUSTOMER_DIMENSION_SQL})
+SELECT c.customer_segment, l.product_category, count(*) AS line_count, CAST(sum(l.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(l.t) AS DECIMAL(18,2)) AS total_sales
+FROM ({_LINES}) l JOIN c USING (customer_id) GROUP BY 1, 2
+"""
+
+TIME_OF_DAY_SALES_SQL = f"""
+WITH l AS (
+  SELECT *, hour(order_ts) AS h,
+         CASE WHEN hour(order_ts) BETWEEN 6 AND 11 THEN 'morning' WHEN hour(order_ts) BETWEEN 12 AND 13 THEN 'noon'
+              WHEN hour(order_ts) BETWEEN 14 AND 17 THEN 'afternoon' WHEN hour(order_ts) BETWEEN 18 AND 22 THEN 'evening'
+              ELSE 'night' END AS day_part
+  FROM ({_LINES})
+), g AS (
+  SELECT store_name, day_part, count(*) AS line_count, CAST(sum(t) AS DECIMAL(18,2)) AS total_sales,
+         CAST(coalesce(sum(t) FILTER (WHERE h BETWEEN 8 AND 17), 0) AS DECIMAL(18,2)) AS business_hours_sales
+  FROM l GROUP BY store_name, day_part
+)
+SELECT store_name, day_part, line_count, total_sales, business_hours_sales,
+       {_half_up_sql("1000 * " + _cents("total_sales"), _cents("sum(total_sales) OVER (PARTITION BY store_name)"), 1,
+                     "DECIMAL(5,1)")} AS store_share_pct
+FROM g
+"""
+
+SALES_RUNNING_TOTAL_SQL = f"""
+WITH d AS (SELECT store_region, order_date AS sales_date, CAST(sum(t) AS DECIMAL(18,2)) AS daily_sales
+           FROM ({_LINES}) GROUP BY 1, 2)
+SELECT store_region, sales_date, daily_sales,
+       CAST(sum(daily_sales) OVER (PARTITION BY store_region ORDER BY sales_date ROWS UNBOUNDED PRECEDING)
+            AS DECIMAL(20,2)) AS running_sales
+FROM d
+"""
+
+PRODUCT_REVENUE_RANK_SQL = f"""
+WITH r AS (SELECT product_category, product_name, CAST(sum(t) AS DECIMAL(18,2)) AS revenue
+           FROM ({_LINES}) GROUP BY 1, 2)
+SELECT product_category, product_name, revenue,
+       CAST(rank() OVER (PARTITION BY product_category ORDER BY revenue DESC) AS INTEGER) AS category_rank
+FROM r
+"""
+
+SALES_ROLLUP_SQL = f"""
+SELECT CAST(CASE grouping(product_category, store_region) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER)
+         AS grouping_level,
+       product_category, store_region, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(t) AS DECIMAL(20,2)) AS total_sales
+FROM ({_LINES}) GROUP BY ROLLUP (product_category, store_region)
+"""
+
+CUSTOMER_CITY_HISTORY_SQL = """
+WITH pts AS (SELECT customer_id, order_date, max(customer_city) AS city FROM sales_export GROUP BY 1, 2),
+f AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(city) OVER w IS NOT DISTINCT FROM city THEN 0 ELSE 1 END AS new
+  FROM pts WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)
+),
+v AS (SELECT *, sum(new) OVER (PARTITION BY customer_id ORDER BY order_date ROWS UNBOUNDED PRECEDING) AS version_no FROM f),
+vs AS (SELECT customer_id, version_no, city, order_date AS valid_from FROM v WHERE new = 1)
+SELECT customer_id, CAST(version_no AS INTEGER) AS version_no, city AS customer_city, valid_from,
+       coalesce(CAST(lead(valid_from) OVER w - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS valid_to,
+       lead(valid_from) OVER w IS NULL AS is_current
+FROM vs WINDOW w AS (PARTITION BY customer_id ORDER BY version_no)
+"""
+
+SALES_BY_CUSTOMER_VERSION_SQL = f"""
+WITH h AS ({CUSTOMER_CITY_HISTORY_SQL})
+SELECT h.customer_id, h.version_no, h.customer_city,
+       CASE WHEN h.is_current THEN 'active' ELSE 'historic' END AS status,
+       count(l.customer_id) AS line_count, CAST(coalesce(sum(l.t), 0) AS DECIMAL(18,2)) AS total_sales
+FROM h LEFT JOIN ({_LINES}) l
+  ON l.customer_id = h.customer_id AND l.order_date BETWEEN h.valid_from AND h.valid_to
+GROUP BY h.customer_id, h.version_no, h.customer_city, h.is_current
+"""
+
+SALES_WITH_CUSTOMER_VERSION_SQL = f"""
+WITH h AS ({CUSTOMER_CITY_HISTORY_SQL})
+SELECT s.order_id, s.order_date, s.customer_id, s.customer_city, s.product_name, s.quantity, h.version_no,
+       h.customer_city AS version_city
+FROM sales_export s LEFT JOIN h ON s.customer_id = h.customer_id AND s.order_date BETWEEN h.valid_from AND h.valid_to
+"""
+
+CUSTOMER_CITY_SCD3_SQL = f"""
+WITH h AS ({CUSTOMER_CITY_HISTORY_SQL})
+SELECT customer_id, arg_min(customer_city, version_no) AS first_city, arg_max(customer_city, version_no) AS current_city,
+       arg_max(customer_city, version_no) FILTER (WHERE NOT is_current) AS previous_city,
+       CAST(count(*) - 1 AS INTEGER) AS changes
+FROM h GROUP BY customer_id
+"""
+
+SALES_CSV_ROUNDTRIP_SQL = "SELECT * FROM sales_export"

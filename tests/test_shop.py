@@ -61,10 +61,11 @@ def test_replacing_a_day_that_lost_its_orders_empties_it(spark, tmp_path):
     rows.write.partitionBy("sales_date").parquet(path)
     from ledgerline.operators.loading import replace_partitions
     replace_partitions(spark, rows.limit(0), path, "sales_date", [dt.date(2023, 1, 2)])
-    back = spark.read.schema("k string, n int, sales_date date").parquet(path)
-    assert sorted(r["k"] for r in back.collect()) == ["a"]
+    def back():
+        return spark.read.schema("k string, n int, sales_date date").parquet(path)
+    assert sorted(r["k"] for r in back().collect()) == ["a"]
     replace_partitions(spark, rows.limit(0), path, "sales_date", [dt.date(2023, 1, 2)])
-    assert back.count() == 1
+    assert back().count() == 1
 
 
 def test_backfill_equals_day_by_day_and_rejects_bad_bounds(spark, data):
