@@ -125,3 +125,70 @@ def not_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def rule_report(df: DataFrame, rules) -> DataFrame:
     """Row count and violations per named rule, each OK or WARNING."""
     return with_status(violation_counts(df, rules), "violations")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+TRIP_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS measure, count({m}) AS n, avg({m}) AS mean, stddev_samp({m}) AS stddev, "
+    f"CAST(min({m}) AS DOUBLE) AS min_value, CAST(max({m}) AS DOUBLE) AS max_value FROM taxi_trips"
+    for m in TRIP_MEASURES)
+
+_TRIP_RULES_SQL = {
+    "null_pickup_zip": "pickup_zip IS NULL",
+    "non_positive_distance": "trip_distance <= 0",
+    "non_positive_fare": "fare_amount <= 0",
+    "dropoff_not_after_pickup": "dropoff_ts <= pickup_ts",
+    "null_passenger_count": "passenger_count IS NULL",
+}
+
+TRIP_QUALITY_REPORT_SQL = "WITH t AS (SELECT * FROM taxi_trips), n AS (SELECT count(*) AS total FROM t)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS rule, n.total AS total_rows, (SELECT count(*) FROM t WHERE coalesce({cond}, false)) AS violations, "
+        f"CASE WHEN (SELECT count(*) FROM t WHERE coalesce({cond}, false)) = 0 THEN 'OK' ELSE 'WARNING' END AS status FROM n"
+        for name, cond in _TRIP_RULES_SQL.items()) + """
+UNION ALL
+SELECT 'repeated_trip_id', n.total, coalesce(r.v, 0), CASE WHEN coalesce(r.v, 0) = 0 THEN 'OK' ELSE 'WARNING' END
+FROM n, (SELECT sum(c) AS v FROM (SELECT count(*) AS c FROM t GROUP BY trip_id HAVING count(*) > 1)) r
+"""
+
+QUARANTINE_BAD_TRIPS_SQL = """
+SELECT * FROM (
+  SELECT trip_id, pickup_ts, dropoff_ts, trip_distance, fare_amount, pickup_zip, passenger_count,
+         list_filter([""" + ", ".join(f"CASE WHEN coalesce({c}, false) THEN '{n}' END" for n, c in _TRIP_RULES_SQL.items()) + \
+    """], lambda x: x IS NOT NULL) AS broken_rules
+  FROM taxi_trips) WHERE len(broken_rules) > 0
+"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)
+
+ACCEPTED_VALUES_SQL = """
+SELECT 'run_log.status' AS rule, status AS value, count(*) AS occurrences FROM run_log
+WHERE status IS NOT NULL AND status NOT IN ('success', 'error', 'skipped') GROUP BY status
+UNION ALL
+SELECT 'taxi_trips.payment_type', payment_type, count(*) FROM taxi_trips
+WHERE payment_type IS NOT NULL AND payment_type NOT IN ('1', '2', '3', '4', '5', '6') GROUP BY payment_type
+"""
+
+RANGE_CHECK_SQL = """
+SELECT 'weather_daily.temp_max_c' AS rule, count(*) FILTER (WHERE NOT (temp_max_c BETWEEN -60 AND 60)) AS violations FROM weather_daily
+UNION ALL
+SELECT 'weather_daily.min_le_max', count(*) FILTER (WHERE NOT (temp_min_c - temp_max_c BETWEEN -100 AND 0)) FROM weather_daily
+UNION ALL
+SELECT 'taxi_trips.passenger_count', count(*) FILTER (WHERE NOT (passenger_count BETWEEN 1 AND 9)) FROM taxi_trips
+UNION ALL
+SELECT 'user_posts.title_length', count(*) FILTER (WHERE NOT (length(title) BETWEEN 1 AND 200)) FROM user_posts
+"""
+
+NOT_NULL_CHECK_SQL = f"""
+WITH s AS ({shop.STAGED_ORDERS_SQL}),
+u AS (SELECT DISTINCT ON (uuid) * FROM user_profiles WHERE uuid IS NOT NULL ORDER BY uuid, loaded_at DESC)
+SELECT 'stage_shop_orders' AS table_name, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS null_rows FROM s
+UNION ALL SELECT 'stage_shop_orders', 'order_date', count(*) FILTER (WHERE order_date IS NULL) FROM s
+UNION ALL SELECT 'stage_shop_orders', 'store_id', count(*) FILTER (WHERE store_id IS NULL) FROM s
+UNION ALL SELECT 'stage_shop_orders', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM s
+UNION ALL SELECT 'stage_shop_orders', 'quantity', count(*) FILTER (WHERE quantity IS NULL) FROM s
+UNION ALL SELECT 'stage_users', 'uuid', count(*) FILTER (WHERE uuid IS NULL) FROM u
+UNION ALL SELECT 'stage_users', 'email', count(*) FILTER (WHERE email IS NULL) FROM u
+UNION ALL SELECT 'user_posts', 'post_id', count(*) FILTER (WHERE post_id IS NULL) FROM user_posts
+"""

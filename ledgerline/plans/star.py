@@ -23,6 +23,7 @@ from ledgerline.operators.dimensional import (
     build_dimension, closed_history, date_dimension_of, time_dimension,
 )
 from ledgerline.operators.keys import dense_keys
+from ledgerline.plans.reference_sql import cents_sql, half_up_sql
 from ledgerline.session import new_work_dir
 from ledgerline.sources.files import csv_load, csv_write
 from ledgerline.sources.tables import read_table
@@ -485,20 +486,6 @@ def sales_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
 
-def _half_up_sql(units: str, den: str, scale: int, out_type: str) -> str:
-    """Exact ``round(units / den)`` half away from zero, scaled down by ``10**scale``.
-
-    DuckDB divides decimals as doubles, so the quotient is taken on integers.
-    """
-    step = "1" if scale == 0 else "0." + "0" * (scale - 1) + "1"
-    return (f"CAST(CAST(sign({units}) * ((2 * abs({units}) + ({den})) // (2 * ({den}))) AS DECIMAL(38,0))"
-            f" * {step} AS {out_type})")
-
-
-def _cents(expr: str) -> str:
-    return f"CAST(({expr}) * 100 AS HUGEINT)"
-
-
 # Export lines with the modelled line amount.
 _LINES = "SELECT *, CAST(round(quantity * unit_price, 2) AS DECIMAL(12,2)) AS t FROM sales_export"
 
@@ -573,7 +560,7 @@ FROM p
 SALES_BY_CATEGORY_SQL = f"""
 SELECT product_category, count(*) AS sale_count, CAST(sum(quantity) AS BIGINT) AS total_quantity,
        CAST(sum(t) AS DECIMAL(18,2)) AS total_sales,
-       {_half_up_sql(_cents("sum(t)"), "count(*)", 2, "DECIMAL(12,2)")} AS avg_sale
+       {half_up_sql(cents_sql("sum(t)"), "count(*)", 2, "DECIMAL(12,2)")} AS avg_sale
 FROM ({_LINES}) GROUP BY product_category
 """
 
@@ -602,7 +589,7 @@ WITH g AS (
   FROM ({_LINES}) GROUP BY 1
 )
 SELECT payment_type, sale_count, total_sales,
-       {_half_up_sql("1000 * " + _cents("total_sales"), _cents("sum(total_sales) OVER ()"), 1, "DECIMAL(5,1)")}
+       {half_up_sql("1000 * " + cents_sql("total_sales"), cents_sql("sum(total_sales) OVER ()"), 1, "DECIMAL(5,1)")}
          AS share_pct
 FROM g
 """
@@ -612,10 +599,10 @@ WITH c AS ({CUSTOMER_DIMENSION_SQL}),
 f AS (SELECT l.*, c.customer_segment AS seg FROM ({_LINES}) l JOIN c USING (customer_id)),
 g AS (SELECT seg AS customer_segment, count(DISTINCT customer_id) AS customers, count(*) AS sale_count,
              CAST(sum(t) AS DECIMAL(18,2)) AS total_sales,
-             {_half_up_sql(_cents("sum(t)"), "count(*)", 2, "DECIMAL(12,2)")} AS avg_sale
+             {half_up_sql(cents_sql("sum(t)"), "count(*)", 2, "DECIMAL(12,2)")} AS avg_sale
       FROM f GROUP BY seg)
 SELECT customer_segment, customers, sale_count, total_sales, avg_sale,
-       {_half_up_sql(_cents("total_sales"), "customers", 2, "DECIMAL(18,2)")} AS sales_per_customer
+       {half_up_sql(cents_sql("total_sales"), "customers", 2, "DECIMAL(18,2)")} AS sales_per_customer
 FROM g
 """
 
@@ -639,7 +626,7 @@ WITH l AS (
   FROM l GROUP BY store_name, day_part
 )
 SELECT store_name, day_part, line_count, total_sales, business_hours_sales,
-       {_half_up_sql("1000 * " + _cents("total_sales"), _cents("sum(total_sales) OVER (PARTITION BY store_name)"), 1,
+       {half_up_sql("1000 * " + cents_sql("total_sales"), cents_sql("sum(total_sales) OVER (PARTITION BY store_name)"), 1,
                      "DECIMAL(5,1)")} AS store_share_pct
 FROM g
 """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import whole_seconds
 from ledgerline.operators.loading import delete_where, merge_rows, update_where
 from ledgerline.operators.windows import sequential_lag, top_n_per_group
+from ledgerline.plans.reference_sql import half_up_sql
 from ledgerline.session import new_work_dir
 from ledgerline.sources.files import compact_files, partition_stats, write_partitioned
 from ledgerline.sources.tables import read_table
@@ -188,12 +189,31 @@ def fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return g.select("pickup_date", "trip_count", F.col("_q")[0].alias("fare_p50"), F.col("_q")[1].alias("fare_p90"))
 
 
-def distinct_zips(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct pickup and drop-off zips per day."""
-    return trips.groupBy(pickup_date().alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.approx_count_distinct("pickup_zip", rsd).alias("pickup_zips"),
-        F.approx_count_distinct("dropoff_zip", rsd).alias("dropoff_zips"))
+def distinct_zips(trips: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct pickup and drop-off zips per day.
+
+    By default the count is exact and computed in two aggregations, the
+    first one combined map-side, so only distinct (day, zip) pairs are
+    shuffled; zip codes are few per day, so this costs no more than a
+    sketch.  With ``rsd`` it uses HyperLogLog++ instead, for keys with very
+    many values per group (small groups may then be off by a few values).
+    """
+    day = pickup_date().alias("pickup_date")
+    if rsd is not None:
+        return trips.groupBy(day).agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.approx_count_distinct("pickup_zip", rsd).alias("pickup_zips"),
+            F.approx_count_distinct("dropoff_zip", rsd).alias("dropoff_zips"))
+    counts = trips.groupBy(day).agg(F.count(F.lit(1)).alias("trip_count"))
+    zips = (trips.select(pickup_date().alias("pickup_date"), F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("pickup_zip").alias("zip")),
+        F.struct(F.lit(1).alias("side"), F.col("dropoff_zip").alias("zip")))).alias("z"))
+        .where(F.col("z.zip").isNotNull()).select("pickup_date", "z.side", "z.zip").distinct()
+        .groupBy("pickup_date").agg(F.count_if(F.col("side") == 0).alias("pickup_zips"),
+                                    F.count_if(F.col("side") == 1).alias("dropoff_zips")))
+    out = counts.join(zips, "pickup_date", "left")
+    return out.select("pickup_date", "trip_count", F.coalesce("pickup_zips", F.lit(0)).alias("pickup_zips"),
+                      F.coalesce("dropoff_zips", F.lit(0)).alias("dropoff_zips"))
 
 
 def fare_floor(trips: DataFrame) -> DataFrame:
@@ -268,7 +288,8 @@ def layer_row_reconciliation(spark: SparkSession, source_dir: str, year: int = 2
     work, _, s, counts = write_layers(spark, _trips(spark, source_dir), year)
     gold_total = gold_daily(s).agg(F.sum("trip_count")).first()[0] or 0
     nb, nd = counts["bronze_rows"], counts["rows_dropped"]
-    pct = F.round(F.lit(100.0 * nd / nb) if nb else F.lit(0.0), 2).cast("decimal(5,2)")
+    exact = F.lit(nd).cast("decimal(20,0)") * 100 / F.lit(nb).cast("decimal(20,0)") if nb else F.lit(0)
+    pct = F.round(exact, 2).cast("decimal(5,2)")
     return spark.range(1).select(
         F.lit(nb).cast("long").alias("bronze_rows"), F.lit(counts["silver_rows"]).cast("long").alias("silver_rows"),
         F.lit(nd).cast("long").alias("rows_dropped"), F.lit(gold_total).cast("long").alias("gold_trip_total"),
@@ -371,3 +392,111 @@ def as_of_version(spark: SparkSession, table: str, version: int) -> DataFrame:
     return rows.select("trip_id", "pickup_ts", "fare_amount", "trip_distance", F.lit(n).cast("long").alias("version_rows"))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+TRIP_BAND_SUMMARY_SQL = """
+SELECT pickup_zip,
+       CASE WHEN trip_distance < 2 THEN '0-2 mi' WHEN trip_distance < 5 THEN '2-5 mi' ELSE '5+ mi' END AS distance_band,
+       count(*) AS trip_count, round(avg(trip_distance), 2) AS avg_trip_distance, round(avg(fare_amount), 2) AS avg_fare_amount
+FROM taxi_trips WHERE pickup_zip IS NOT NULL AND trip_distance > 0 AND fare_amount > 0
+GROUP BY 1, 2
+"""
+
+DAILY_TRIP_SUMMARY_SQL = """
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS trip_count, round(avg(fare_amount), 2) AS avg_fare,
+       round(sum(fare_amount), 2) AS total_fare, round(avg(trip_distance), 2) AS avg_distance
+FROM taxi_trips GROUP BY 1
+"""
+
+WEEKDAY_TRIP_ENRICHMENT_SQL = """
+SELECT trip_id, CAST(pickup_ts AS DATE) AS pickup_date, CAST(dayofweek(pickup_ts) + 1 AS INTEGER) AS weekday_number,
+       strftime(pickup_ts, '%A') AS weekday_name
+FROM taxi_trips
+"""
+
+# Silver trips of 2024 (the default year).
+TRIPS_SILVER_SQL = """
+SELECT trip_id, pickup_ts, dropoff_ts, passenger_count, trip_distance, fare_amount, total_amount,
+       CASE WHEN regexp_full_match(payment_type, '[0-9]+') THEN TRY_CAST(payment_type AS INTEGER) END AS payment_type,
+       (epoch(date_trunc('second', dropoff_ts)) - epoch(date_trunc('second', pickup_ts))) / 60.0 AS trip_minutes
+FROM taxi_trips
+WHERE pickup_ts >= TIMESTAMP '2024-01-01' AND pickup_ts < TIMESTAMP '2025-01-01'
+  AND fare_amount > 0 AND trip_distance > 0 AND dropoff_ts > pickup_ts
+"""
+
+TRIPS_GOLD_DAILY_SQL = f"""
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS trip_count, round(sum(total_amount), 2) AS total_revenue,
+       round(avg(total_amount), 2) AS avg_revenue_per_trip, round(avg(trip_minutes), 1) AS avg_trip_minutes,
+       round(avg(trip_distance), 2) AS avg_trip_distance
+FROM ({TRIPS_SILVER_SQL}) GROUP BY 1
+"""
+
+TRIPS_GOLD_BY_DISTANCE_FLAG_SQL = f"""
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, trip_distance > 10 AS is_airport_trip, count(*) AS trip_count,
+       round(sum(total_amount), 2) AS total_revenue, round(avg(total_amount), 2) AS avg_revenue_per_trip,
+       round(avg(trip_minutes), 1) AS avg_trip_minutes, round(avg(trip_distance), 2) AS avg_trip_distance
+FROM ({TRIPS_SILVER_SQL}) GROUP BY 1, 2
+"""
+
+LAYER_ROW_RECONCILIATION_SQL = f"""
+WITH b AS (SELECT count(*) AS n FROM taxi_trips WHERE pickup_ts >= TIMESTAMP '2024-01-01' AND pickup_ts < TIMESTAMP '2025-01-01'),
+s AS (SELECT count(*) AS n FROM ({TRIPS_SILVER_SQL}))
+SELECT b.n AS bronze_rows, s.n AS silver_rows, b.n - s.n AS rows_dropped, s.n AS gold_trip_total,
+       CASE WHEN b.n = 0 THEN CAST(0 AS DECIMAL(5,2))
+            ELSE {half_up_sql("CAST(10000 * (b.n - s.n) AS HUGEINT)", "b.n", 2, "DECIMAL(5,2)")} END AS dropped_pct
+FROM b, s
+"""
+
+TOP_FARES_PER_DAY_SQL = """
+SELECT * FROM (
+  SELECT CAST(pickup_ts AS DATE) AS pickup_date,
+         CAST(row_number() OVER (PARTITION BY CAST(pickup_ts AS DATE) ORDER BY fare_amount DESC, pickup_ts, trip_id)
+              AS INTEGER) AS fare_rank,
+         trip_id, pickup_ts, fare_amount
+  FROM taxi_trips) WHERE fare_rank <= 3
+"""
+
+TRIP_FARE_LAG_SQL = """
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, trip_id, pickup_ts, fare_amount,
+       lag(fare_amount) OVER w AS prev_fare, fare_amount - lag(fare_amount) OVER w AS fare_delta
+FROM taxi_trips WINDOW w AS (PARTITION BY CAST(pickup_ts AS DATE) ORDER BY pickup_ts, trip_id)
+"""
+
+FIRST_LAST_TRIP_PER_DAY_SQL = """
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, arg_min(trip_id, (pickup_ts, trip_id)) AS first_trip_id,
+       min(pickup_ts) AS first_pickup_ts, arg_max(trip_id, (pickup_ts, trip_id)) AS last_trip_id,
+       max(pickup_ts) AS last_pickup_ts, count(*) AS trip_count
+FROM taxi_trips GROUP BY 1
+"""
+
+TRIP_WINDOW_ANALYTICS_SQL = """
+WITH d AS (SELECT pickup_zip, CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS trip_count
+           FROM taxi_trips WHERE pickup_zip IS NOT NULL GROUP BY 1, 2)
+SELECT pickup_zip, pickup_date, trip_count,
+       CAST(dense_rank() OVER (PARTITION BY pickup_zip ORDER BY trip_count DESC) AS INTEGER) AS busy_rank,
+       lead(trip_count) OVER (PARTITION BY pickup_zip ORDER BY pickup_date) AS next_day_count,
+       avg(trip_count) OVER (PARTITION BY pickup_zip ORDER BY pickup_date ROWS UNBOUNDED PRECEDING) AS running_avg
+FROM d
+"""
+
+TRIPS_METRIC_UNITS_SQL = """
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS trip_count, sum(trip_distance * 1.60934) AS total_km,
+       sum(fare_amount * 0.92) AS total_fare_eur, avg(trip_distance * 1.60934) AS avg_km
+FROM taxi_trips GROUP BY 1
+"""
+
+# January 2024 (the default month) of the year/month layout.
+PARTITIONED_TRIP_SCAN_SQL = """
+SELECT *, CAST(year(pickup_ts) AS INTEGER) AS pickup_year, CAST(month(pickup_ts) AS INTEGER) AS pickup_month
+FROM taxi_trips WHERE year(pickup_ts) = 2024 AND month(pickup_ts) = 1
+"""
+
+COMPACT_TRIP_FILES_SQL = "SELECT * FROM taxi_trips"
+
+FARE_FLOOR_UPDATE_SQL = """
+SELECT * REPLACE (CASE WHEN fare_amount < 2.5 THEN 2.5 ELSE fare_amount END AS fare_amount) FROM taxi_trips
+"""
+
+DELETE_LONG_TRIPS_SQL = "SELECT * FROM taxi_trips WHERE NOT coalesce(trip_distance > 50, false)"

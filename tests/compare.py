@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import math
 import os
 from collections import Counter
 from decimal import Decimal
@@ -53,10 +54,31 @@ def rows_of_duck(con, sql, columns):
     return [tuple(norm(row[i]) for i in idx) for row in rel.fetchall()]
 
 
-def assert_same(df, con, sql, exclude=(), columns=None):
+def _close(a, b, rel: float, abs_tol: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, str(round(v, 4)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def assert_same(df, con, sql, exclude=(), columns=None, rel: float = 1e-9, abs_tol: float = 1e-9):
+    """Same multiset of rows; floats may differ in their last bits (summation order).
+
+    ``abs_tol`` admits one unit of a rounded double where the exact value sits on a
+    rounding boundary (half up on the decimal value against the binary one).
+    """
     columns = [c for c in (columns or df.columns) if c not in exclude]
     got, want = Counter(rows_of_spark(df, columns)), Counter(rows_of_duck(con, sql, columns))
     missing, extra = want - got, got - want
+    if missing or extra:
+        a, b = sorted(extra.elements(), key=_sort_key), sorted(missing.elements(), key=_sort_key)
+        if len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b)):
+            return
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}")
