@@ -17,3 +17,11 @@ def half_up_sql(units: str, den: str, scale: int, out_type: str) -> str:
 def cents_sql(expr: str) -> str:
     """A two-place decimal as an integer count of hundredths."""
     return f"CAST(({expr}) * 100 AS HUGEINT)"
+
+
+def title_case_sql(expr: str) -> str:
+    """Lower-case text whose letters after a non-letter, non-digit (and the first) are upper-cased."""
+    s = f"lower({expr})"
+    return (f"CASE WHEN {expr} IS NULL THEN NULL ELSE array_to_string(list_transform(generate_series(1, length({s})), "
+            f"lambda i: CASE WHEN i = 1 OR NOT regexp_matches(substr({s}, i - 1, 1), '[\\pL\\pN]') "
+            f"THEN upper(substr({s}, i, 1)) ELSE substr({s}, i, 1) END), '') END")

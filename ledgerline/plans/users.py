@@ -21,6 +21,7 @@ from ledgerline.functions.text import normalized, title_case
 from ledgerline.operators.joins import key_overlap
 from ledgerline.operators.loading import change_summary, insert_if_absent, upsert
 from ledgerline.operators.picks import latest_per_key
+from ledgerline.plans.reference_sql import title_case_sql
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import read_table
 
@@ -446,3 +447,159 @@ def user_integration_run(spark: SparkSession, source_dir: str, warehouse: str |
     report = activity_report(dim, tables["snapshot"], posts)
     report.write.mode("overwrite").parquet(f"{warehouse}/user_activity_report")
     return spark.read.parquet(f"{warehouse}/user_activity_report")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+STAGE_USERS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY loaded_at DESC) AS rn
+  FROM (SELECT DISTINCT * FROM user_profiles WHERE uuid IS NOT NULL)) WHERE rn = 1
+"""
+
+STAGE_POSTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY loaded_at, body) AS rn
+  FROM user_posts WHERE post_id IS NOT NULL) WHERE rn = 1
+"""
+
+SNAPSHOT_SQL = """
+WITH r AS (SELECT DISTINCT uuid, first_name, last_name, email, street, city, state, country, registered_at, loaded_at
+           FROM user_profiles WHERE uuid IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 THEN 1
+                 WHEN lag(city) OVER w IS NOT DISTINCT FROM city AND lag(street) OVER w IS NOT DISTINCT FROM street
+                  AND lag(state) OVER w IS NOT DISTINCT FROM state AND lag(country) OVER w IS NOT DISTINCT FROM country
+                 THEN 0 ELSE 1 END AS new
+  FROM r WINDOW w AS (PARTITION BY uuid ORDER BY loaded_at)
+), v AS (SELECT * FROM f WHERE new = 1)
+SELECT uuid, CAST(row_number() OVER w AS INTEGER) AS version_no, first_name, last_name, email, street, city, state, country,
+       registered_at, loaded_at AS valid_from,
+       coalesce(lead(loaded_at) OVER w, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS valid_to
+FROM v WINDOW w AS (PARTITION BY uuid ORDER BY loaded_at)
+"""
+
+# The snapshot as of the default instant 2024-01-01 00:00 UTC.
+USERS_AS_OF_SQL = f"""
+SELECT uuid, version_no, first_name, last_name, email, street, city, state, country, valid_from
+FROM ({SNAPSHOT_SQL})
+WHERE valid_from <= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND valid_to > TIMESTAMPTZ '2024-01-01 00:00:00+00'
+"""
+
+_STAGED_AT = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY loaded_at DESC) AS rn
+  FROM (SELECT DISTINCT * FROM user_profiles WHERE uuid IS NOT NULL AND loaded_at <= TIMESTAMPTZ '{at}')) WHERE rn = 1
+"""
+
+# Changes between the default instants 2023-09-01 and 2024-03-01 UTC.
+USER_LOAD_CHANGE_SUMMARY_SQL = f"""
+WITH b AS ({_STAGED_AT.format(at="2023-09-01 00:00:00+00")}), a AS ({_STAGED_AT.format(at="2024-03-01 00:00:00+00")}),
+j AS (
+  SELECT b.uuid AS bu, a.uuid AS au,
+         (b.user_id, b.first_name, b.last_name, b.email, b.street, b.city, b.state, b.country, b.postcode, b.registered_at)
+           IS DISTINCT FROM
+         (a.user_id, a.first_name, a.last_name, a.email, a.street, a.city, a.state, a.country, a.postcode, a.registered_at)
+           AS changed
+  FROM b FULL OUTER JOIN a ON a.uuid = b.uuid
+)
+SELECT count(*) FILTER (WHERE bu IS NULL) AS inserted, count(*) FILTER (WHERE bu IS NOT NULL AND au IS NOT NULL AND changed) AS updated,
+       count(*) FILTER (WHERE au IS NULL) AS deleted,
+       count(*) FILTER (WHERE bu IS NOT NULL AND au IS NOT NULL AND NOT changed) AS unchanged
+FROM j
+"""
+
+USER_PROFILE_STATUS_SQL = f"""
+SELECT u.uuid, u.user_id, lower(trim(u.email)) AS email_key, s.email AS status_email, s.account_status, s.source_system,
+       s.updated_at AS status_updated_at, s.email IS NULL AS status_missing
+FROM ({STAGE_USERS_SQL}) u LEFT JOIN user_status s ON lower(trim(s.email)) = lower(trim(u.email))
+"""
+
+EMAIL_KEY_OVERLAP_SQL = f"""
+WITH l AS (SELECT DISTINCT lower(trim(email)) AS k FROM ({STAGE_USERS_SQL}) WHERE email IS NOT NULL),
+r AS (SELECT DISTINCT lower(trim(email)) AS k FROM user_status WHERE email IS NOT NULL)
+SELECT coalesce(l.k, r.k) AS email_key,
+       CASE WHEN l.k IS NOT NULL AND r.k IS NOT NULL THEN 'both' WHEN l.k IS NOT NULL THEN 'users_only' ELSE 'status_only' END AS side
+FROM l FULL OUTER JOIN r ON l.k = r.k
+"""
+
+PROFILE_STATUS_SUMMARY_SQL = f"""
+WITH p AS ({USER_PROFILE_STATUS_SQL})
+SELECT CASE WHEN grouping(lower(trim(account_status))) = 0 THEN 'account_status' ELSE 'source_system' END AS dimension,
+       CASE WHEN grouping(lower(trim(account_status))) = 0 THEN lower(trim(account_status)) ELSE source_system END AS value,
+       count(DISTINCT uuid) AS users, count(*) AS rows
+FROM p GROUP BY GROUPING SETS ((lower(trim(account_status))), (source_system))
+"""
+
+DIM_USERS_SQL = f"""
+WITH s AS ({STAGE_USERS_SQL}),
+t AS (SELECT *, {title_case_sql("trim(first_name)")} AS fn, {title_case_sql("trim(last_name)")} AS ln FROM s)
+SELECT uuid AS user_key, user_id, fn AS first_name, ln AS last_name, fn || ' ' || ln AS full_name,
+       lower(trim(email)) AS email, trim(street) AS street, trim(city) AS city, trim(state) AS state,
+       trim(country) AS country, trim(postcode) AS postcode, registered_at, loaded_at
+FROM t
+"""
+
+FCT_POSTS_SQL = f"""
+WITH d AS ({DIM_USERS_SQL}),
+a AS (SELECT user_id, arg_max(user_key, (loaded_at, user_key, full_name)) AS user_key,
+             arg_max(full_name, (loaded_at, user_key, full_name)) AS author_name FROM d GROUP BY user_id)
+SELECT p.post_id, p.user_id, a.user_key, a.author_name, trim(p.title) AS title, trim(p.body) AS body,
+       CAST(length(trim(p.body)) AS INTEGER) AS body_length, p.loaded_at
+FROM ({STAGE_POSTS_SQL}) p LEFT JOIN a USING (user_id)
+"""
+
+USER_POST_SUMMARY_SQL = f"""
+WITH d AS ({DIM_USERS_SQL}), f AS ({FCT_POSTS_SQL}),
+m AS (SELECT user_id, count(*) AS n, avg(body_length) AS av, max(loaded_at) AS last FROM f GROUP BY user_id)
+SELECT d.user_key, d.first_name, d.last_name, coalesce(m.n, 0) AS total_posts, m.av AS avg_post_length,
+       m.last AS last_post_loaded_at
+FROM d LEFT JOIN m USING (user_id)
+"""
+
+POST_ACTIVITY_DAILY_SQL = f"""
+WITH u AS (SELECT user_id, arg_max(uuid, (loaded_at, uuid)) AS user_key FROM ({STAGE_USERS_SQL}) GROUP BY user_id),
+p AS (SELECT user_id, CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, length(trim(body)) AS len
+      FROM ({STAGE_POSTS_SQL}))
+SELECT u.user_key, p.load_date, count(*) AS posts_count,
+       CAST((2 * sum(p.len) + count(*)) // (2 * count(*)) AS BIGINT) AS avg_body_length,
+       CAST(sum(p.len) AS BIGINT) AS total_body_chars
+FROM p LEFT JOIN u USING (user_id) GROUP BY u.user_key, p.load_date
+"""
+
+USER_ACTIVITY_REPORT_SQL = f"""
+WITH d AS ({DIM_USERS_SQL}), f AS ({FCT_POSTS_SQL}), h AS ({SNAPSHOT_SQL}),
+cur AS (SELECT uuid, city, country FROM h WHERE valid_to = TIMESTAMPTZ '9999-12-31 00:00:00+00'),
+prev AS (SELECT uuid, arg_max(city, valid_from) AS city, arg_max(country, valid_from) AS country
+         FROM h WHERE valid_to <> TIMESTAMPTZ '9999-12-31 00:00:00+00' GROUP BY uuid),
+m AS (SELECT user_key, count(*) AS n, sum(body_length) AS total, max(loaded_at) AS last FROM f GROUP BY user_key)
+SELECT d.user_key, d.full_name, d.email, cur.city AS current_city, cur.country AS current_country,
+       prev.city AS previous_city, prev.country AS previous_country, coalesce(m.n, 0) AS total_posts,
+       CAST(coalesce((2 * m.total + m.n) // (2 * m.n), 0) AS BIGINT) AS avg_post_length, m.last AS last_post_at,
+       d.registered_at
+FROM d LEFT JOIN cur ON cur.uuid = d.user_key LEFT JOIN prev ON prev.uuid = d.user_key LEFT JOIN m ON m.user_key = d.user_key
+"""
+
+ORPHAN_POSTS_SQL = f"""
+SELECT post_id, user_id, loaded_at FROM ({FCT_POSTS_SQL}) WHERE user_key IS NULL
+"""
+
+INVALID_EMAIL_SQL = f"""
+SELECT user_key, email FROM ({DIM_USERS_SQL}) WHERE email IS NOT NULL AND strpos(email, '@') = 0
+"""
+
+USER_MODEL_TESTS_SQL = f"""
+WITH d AS ({DIM_USERS_SQL}), f AS ({FCT_POSTS_SQL}),
+r AS (
+  SELECT 'dim_users.user_key not_null' AS test_name, (SELECT count(*) FROM d WHERE user_key IS NULL) AS failures
+  UNION ALL SELECT 'dim_users.user_key unique',
+    (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM d WHERE user_key IS NOT NULL GROUP BY user_key HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_users.email not_null', (SELECT count(*) FROM d WHERE email IS NULL)
+  UNION ALL SELECT 'fct_posts.post_id not_null', (SELECT count(*) FROM f WHERE post_id IS NULL)
+  UNION ALL SELECT 'fct_posts.post_id unique',
+    (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM f WHERE post_id IS NOT NULL GROUP BY post_id HAVING count(*) > 1))
+  UNION ALL SELECT 'fct_posts.user_key relationships dim_users',
+    (SELECT count(*) FROM f WHERE user_key IS NOT NULL AND user_key NOT IN (SELECT user_key FROM d WHERE user_key IS NOT NULL))
+)
+SELECT test_name, CAST(failures AS BIGINT) AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r
+"""
