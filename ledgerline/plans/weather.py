@@ -12,6 +12,7 @@ from ledgerline.functions.dates import hours_between
 from ledgerline.functions.text import capitalize_first, title_case
 from ledgerline.operators.loading import upsert
 from ledgerline.operators.windows import top_n_per_group
+from ledgerline.plans.reference_sql import half_up_sql, title_case_sql
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import read_table
 
@@ -228,3 +229,85 @@ def weather_country_run(spark: SparkSession, source_dir: str, warehouse: str | N
     weather_model_tests(obt, countries).write.mode("overwrite").parquet(f"{warehouse}/test_results")
     validation_summary(staged, countries).write.mode("overwrite").parquet(f"{warehouse}/weather_validation")
     return obt
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+COUNTRY_DETAILS_SQL = """
+WITH ok AS (SELECT fetched_at, body FROM country_payloads WHERE http_status = 200 AND body IS NOT NULL),
+e AS (SELECT fetched_at, unnest(CAST(json(body) AS JSON[])) AS c FROM ok)
+SELECT c->>'$.cca3' AS country_code, c->>'$.name.common' AS country_name, c->>'$.capital[0]' AS capital,
+       CAST(CAST(c->>'$.latlng[0]' AS DOUBLE) AS DECIMAL(7,4)) AS latitude,
+       CAST(CAST(c->>'$.latlng[1]' AS DOUBLE) AS DECIMAL(7,4)) AS longitude,
+       CAST(c->>'$.population' AS BIGINT) AS population,
+       CAST(CAST(c->>'$.area' AS DOUBLE) AS DECIMAL(12,2)) AS area_km2,
+       coalesce(json_keys(c->'$.currencies')[1], '') AS currency_code,
+       coalesce(c->'$.currencies'->(json_keys(c->'$.currencies')[1])->>'$.name', '') AS currency_name,
+       fetched_at AS loaded_at
+FROM e
+"""
+
+STAGE_WEATHER_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_name, observation_date
+           ORDER BY loaded_at DESC, temp_max_c DESC NULLS LAST, temp_min_c DESC NULLS LAST,
+                    precipitation_mm DESC NULLS LAST, wind_speed_max_kmh DESC NULLS LAST) AS rn
+  FROM weather_daily) WHERE rn = 1
+"""
+
+WEATHER_VALIDATION_SQL = f"""
+WITH s AS ({STAGE_WEATHER_SQL})
+SELECT (SELECT count(*) FROM s) AS weather_rows, (SELECT count(*) FROM ({COUNTRY_DETAILS_SQL})) AS countries_rows,
+       (SELECT count(*) FROM s WHERE temp_max_c IS NULL) AS null_temperatures,
+       CASE WHEN (SELECT count(*) FROM s WHERE temp_max_c IS NULL) = 0 THEN 'OK' ELSE 'WARNING' END AS status
+"""
+
+# Freshness at the default clock 2025-02-01 UTC with a 48-hour limit.
+WEATHER_FRESHNESS_SQL = """
+SELECT city_name, max(observation_date) AS last_observation_date, max(loaded_at) AS last_loaded_at,
+       (epoch_us(TIMESTAMPTZ '2025-02-01 00:00:00+00') - epoch_us(max(loaded_at))) / 3600000000.0 AS age_hours,
+       (epoch_us(TIMESTAMPTZ '2025-02-01 00:00:00+00') - epoch_us(max(loaded_at))) / 3600000000.0 > 48 AS is_stale
+FROM weather_daily GROUP BY city_name
+"""
+
+DAILY_WEATHER_OBT_SQL = f"""
+WITH s AS ({STAGE_WEATHER_SQL}), c AS ({COUNTRY_DETAILS_SQL})
+SELECT s.observation_date, s.city_name, s.country_code, {title_case_sql("trim(c.country_name)")} AS country_name,
+       {title_case_sql("trim(c.capital)")} AS capital, c.population, upper(trim(c.currency_code)) AS currency_code,
+       s.temp_max_c, s.temp_min_c, CAST(round((s.temp_max_c + s.temp_min_c) * 0.5, 1) AS DECIMAL(6,1)) AS temp_avg_c,
+       CAST(coalesce(s.precipitation_mm, 0) AS DECIMAL(7,1)) AS precipitation_mm,
+       CAST(coalesce(s.wind_speed_max_kmh, 0) AS DECIMAL(5,1)) AS wind_speed_max_kmh, s.loaded_at
+FROM s LEFT JOIN c ON c.country_code = s.country_code
+WHERE s.temp_max_c IS NOT NULL
+"""
+
+COUNTRY_DENSITY_RANKING_SQL = f"""
+WITH ok AS (SELECT body FROM country_payloads WHERE http_status = 200 AND body IS NOT NULL),
+e AS (SELECT unnest(CAST(json(body) AS JSON[])) AS c FROM ok),
+r AS (
+  SELECT coalesce(c->>'$.name.common', 'Unknown') AS name, c->>'$.capital[0]' AS capital,
+         coalesce(CAST(c->>'$.population' AS BIGINT), 0) AS population,
+         coalesce(CAST(trunc(CAST(c->>'$.area' AS DECIMAL(20,4))) AS BIGINT), 0) AS area,
+         upper(substr(c->>'$.region', 1, 1)) || lower(substr(c->>'$.region', 2)) AS region
+  FROM e
+), d AS (
+  SELECT *, CASE WHEN area > 0 THEN {half_up_sql("CAST(100 * population AS HUGEINT)", "area", 2, "DECIMAL(18,2)")}
+                 ELSE CAST(0 AS DECIMAL(18,2)) END AS density
+  FROM r
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY density DESC, name) AS INTEGER) AS rank, name, capital, population, area,
+         region, density
+  FROM d) WHERE rank <= 20
+"""
+
+WEATHER_MODEL_TESTS_SQL = f"""
+WITH o AS ({DAILY_WEATHER_OBT_SQL}), c AS ({COUNTRY_DETAILS_SQL}), r AS (
+SELECT 'daily_weather_obt.observation_date not_null' AS test_name, (SELECT count(*) FROM o WHERE observation_date IS NULL) AS failures
+UNION ALL SELECT 'daily_weather_obt.city_name not_null', (SELECT count(*) FROM o WHERE city_name IS NULL)
+UNION ALL SELECT 'daily_weather_obt city_name+observation_date unique',
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM o GROUP BY city_name, observation_date HAVING count(*) > 1))
+UNION ALL SELECT 'daily_weather_obt.country_code relationships country_details',
+  (SELECT count(*) FROM o WHERE country_code IS NOT NULL AND country_code NOT IN (SELECT country_code FROM c)))
+SELECT test_name, CAST(failures AS BIGINT) AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r
+"""
