@@ -30,24 +30,23 @@ def build_dimension(src: DataFrame, natural_key: Sequence[str], key_name: str,
     Attributes must be functionally dependent on the natural key: with
     ``strict`` a member with two values of an attribute raises
     :class:`ConflictingAttributeError`; otherwise the greatest value wins.
-    The source is scanned once: members are aggregated (partially, before
-    the shuffle) and materialised, and the conflict test runs on them.
+    Members are aggregated partially before the shuffle, and the conflict
+    test rides on the job that numbers them.
     """
     natural_key, attrs = list(natural_key), list(attrs)
     if not attrs:
         members = src.select(*natural_key).distinct()
         return dense_keys(members, natural_key, key_name).select(key_name, *natural_key)
     members = src.groupBy(*natural_key).agg(
-        *[F.max(a).alias(a) for a in attrs], *[F.min(a).alias(f"_min_{a}") for a in attrs]
-    ).checkpoint()
-    if strict:
-        clash = F.lit(False)
-        for a in attrs:
-            clash = clash | ~F.col(a).eqNullSafe(F.col(f"_min_{a}"))
-        if not members.where(clash).isEmpty():
-            raise ConflictingAttributeError(f"members of {natural_key} with several values of {attrs}")
-    members = members.select(*natural_key, *attrs)
-    return dense_keys(members, natural_key, key_name).select(key_name, *natural_key, *attrs)
+        *[F.max(a).alias(a) for a in attrs], *[F.min(a).alias(f"_min_{a}") for a in attrs])
+    clash = F.lit(False)
+    for a in attrs:
+        clash = clash | ~F.col(a).eqNullSafe(F.col(f"_min_{a}"))
+    try:
+        keyed = dense_keys(members, natural_key, key_name, conflict=clash if strict else None)
+    except ValueError as err:
+        raise ConflictingAttributeError(f"members of {natural_key} with several values of {attrs}") from err
+    return keyed.select(key_name, *natural_key, *attrs)
 
 
 def date_dimension(spark: SparkSession, start, end) -> DataFrame:

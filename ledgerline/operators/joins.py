@@ -34,16 +34,23 @@ def normalized_lookup_join(df: DataFrame, key: str, lookup: DataFrame, lookup_ke
                            take: Mapping[str, str], check_unique: bool = True) -> DataFrame:
     """Left-join ``lookup`` on ``lower(trim(key))``, adding ``take`` (source -> output name).
 
-    Unmatched rows keep NULLs.  A lookup key that matches two rows after
-    normalising raises :class:`DuplicateKeyError` before the join runs.
-    The join itself is left to Catalyst: a lookup under the broadcast
-    threshold is broadcast, a larger one is shuffled.
+    Unmatched rows keep NULLs.  The lookup is reduced to one row per
+    normalised key, so the join never multiplies rows; with
+    ``check_unique`` a row whose key matched several lookup rows fails the
+    job with :class:`DuplicateKeyError` semantics (``raise_error`` inside the
+    same plan, no extra pass).  The join strategy is left to Catalyst: a
+    lookup under the broadcast threshold is broadcast, a larger one shuffled.
     """
+    outs = list(take.values())
     lk = lookup.select(normalized(lookup_key).alias("_lk"), *[F.col(s).alias(o) for s, o in take.items()])
-    if check_unique:
-        require_unique(lk, "_lk", f"lookup on {lookup_key}")
+    lk = lk.where(F.col("_lk").isNotNull()).groupBy("_lk").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.first(o).alias(o) for o in outs])
     joined = df.withColumn("_dk", normalized(key)).join(lk, F.col("_dk") == F.col("_lk"), "left")
-    return joined.drop("_dk", "_lk")
+    if check_unique:
+        message = F.concat(F.lit(f"lookup key {lookup_key} matches several rows: "), F.col("_dk"))
+        joined = joined.withColumns({
+            o: F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.col(o)) for o in outs})
+    return joined.drop("_dk", "_lk", "_n")
 
 
 def key_overlap(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column,

@@ -20,31 +20,37 @@ from pyspark.sql import types as T
 from ledgerline.session import checkpoint_root
 
 
-def dense_keys(df: DataFrame, order: Sequence[Column | str], key_name: str, start: int = 1) -> DataFrame:
+def dense_keys(df: DataFrame, order: Sequence[Column | str], key_name: str, start: int = 1,
+               conflict: Column | None = None) -> DataFrame:
     """Number distinct rows ``start, start+1, ...`` in ascending ``order``.
 
     ``order`` must be a total order over the rows (natural keys are unique
     after ``distinct``); ties would get arbitrary but distinct numbers.
+    ``conflict`` is an optional boolean column; if it is true on any row,
+    :class:`ValueError` is raised, from the same job that counts partitions.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    source = df if conflict is None else df.withColumn("_conflict", conflict)
+    ranged = source.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
     positioned = ranged.withColumns({
         "_pid": F.spark_partition_id(),
         "_pos": F.monotonically_increasing_id(),
     })
     positioned = positioned.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = sorted(
-        (r["_pid"], r["count"]) for r in positioned.groupBy("_pid").count().collect()
-    )
+    flag = F.count_if("_conflict") if conflict is not None else F.lit(0)
+    stats = sorted((r["_pid"], r["n"], r["bad"]) for r in
+                   positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), flag.alias("bad")).collect())
+    if any(bad for _, _, bad in stats):
+        raise ValueError(f"conflicting rows while numbering {key_name}")
     offsets, running = [], 0
-    for pid, n in counts:
+    for pid, n, _ in stats:
         offsets.append((pid, running))
         running += n
     schema = T.StructType([T.StructField("_pid", T.IntegerType()), T.StructField("_offset", T.LongType())])
     offset_df = spark.createDataFrame(offsets, schema)
-    keyed = positioned.join(F.broadcast(offset_df), "_pid")
+    keyed = positioned.join(F.broadcast(offset_df), "_pid")  # one row per partition
     return keyed.select(
         (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(key_name),
         *[F.col(c) for c in df.columns],

@@ -10,8 +10,6 @@ threshold and shuffles the rest, and AQE splits a skewed customer partition
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,14 +38,69 @@ MONEY = T.DecimalType(12, 2)
 SUM_MONEY = T.DecimalType(18, 2)
 
 
-@dataclass
 class Star:
-    dates: DataFrame
-    stores: DataFrame
-    products: DataFrame
-    customers: DataFrame
-    payments: DataFrame
-    fact: DataFrame  # FACT_COLUMNS plus time_key (hour of the sale + 1)
+    """A star over the flat export, built lazily: each dimension is numbered on first use.
+
+    Every export line matches exactly one member of each dimension (members
+    are taken from the same lines), so a report that reads one dimension
+    needs only that dimension's keys on the fact.
+    """
+
+    DIMENSIONS = ("store", "product", "customer", "payment")
+
+    def __init__(self, sales: DataFrame):
+        self.sales = sales
+        self._dims: dict[str, DataFrame] = {}
+
+    def _dim(self, name: str) -> DataFrame:
+        if name not in self._dims:
+            build = {"store": store_dimension, "product": product_dimension, "customer": customer_dimension,
+                     "payment": payment_dimension, "date": sales_date_dimension}[name]
+            self._dims[name] = build(self.sales)
+        return self._dims[name]
+
+    @property
+    def dates(self) -> DataFrame:
+        return self._dim("date")
+
+    @property
+    def stores(self) -> DataFrame:
+        return self._dim("store")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._dim("product")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._dim("customer")
+
+    @property
+    def payments(self) -> DataFrame:
+        return self._dim("payment")
+
+    def fact_with(self, *dims: str) -> DataFrame:
+        """Fact rows carrying the surrogate keys of ``dims`` (plus date and time keys)."""
+        lines = self.sales.select(
+            date_key("order_date").alias("date_key"), (F.hour("order_ts") + 1).alias("time_key"),
+            *STORE_KEY, *PRODUCT_KEY, "customer_id", "payment_type", "order_id", "quantity", "unit_price",
+            line_total().alias("total_amount"))
+        if "store" in dims:
+            lines = lines.join(self.stores, STORE_KEY)
+        if "product" in dims:
+            lines = lines.join(self.products.select("product_key", *PRODUCT_KEY), PRODUCT_KEY)
+        if "customer" in dims:
+            lines = lines.join(self.customers.select("customer_key", "customer_id"), "customer_id")
+        if "payment" in dims:
+            known = self.payments.where(F.col("payment_key") != UNKNOWN_PAYMENT_KEY)
+            lines = lines.join(known, "payment_type", "left").withColumn(
+                "payment_key", F.coalesce("payment_key", F.lit(UNKNOWN_PAYMENT_KEY)).cast("long"))
+        keys = [f"{d}_key" for d in self.DIMENSIONS if d in dims]
+        return lines.select("date_key", "time_key", *keys, "order_id", "quantity", "unit_price", "total_amount")
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.fact_with(*self.DIMENSIONS).select(*FACT_COLUMNS, "time_key")
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_date": self.dates, "dim_store": self.stores, "dim_product": self.products,
@@ -109,20 +162,7 @@ def sales_date_dimension(sales: DataFrame) -> DataFrame:
 
 def build_star(sales: DataFrame) -> Star:
     """Dimensions and fact of the export; repeated lines stay separate facts."""
-    sales = sales.checkpoint()
-    stores, products = store_dimension(sales), product_dimension(sales)
-    customers, payments = customer_dimension(sales), payment_dimension(sales)
-    lines = sales.select(
-        date_key("order_date").alias("date_key"), (F.hour("order_ts") + 1).alias("time_key"),
-        *STORE_KEY, *PRODUCT_KEY, "customer_id", "payment_type", "order_id", "quantity", "unit_price",
-        line_total().alias("total_amount"),
-    )
-    fact = (lines.join(stores, STORE_KEY).join(products.select("product_key", *PRODUCT_KEY), PRODUCT_KEY)
-            .join(customers.select("customer_key", "customer_id"), "customer_id")
-            .join(payments.where(F.col("payment_key") != UNKNOWN_PAYMENT_KEY), "payment_type", "left")
-            .withColumn("payment_key", F.coalesce("payment_key", F.lit(UNKNOWN_PAYMENT_KEY)).cast("long")))
-    return Star(sales_date_dimension(sales), stores, products, customers, payments,
-                fact.select(*FACT_COLUMNS, "time_key"))
+    return Star(sales)
 
 
 def snowflake_products(products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -143,14 +183,14 @@ def _sum_money(c="total_amount", t=SUM_MONEY):
 
 
 def category_sales(star: Star) -> DataFrame:
-    f = star.fact.join(star.products.select("product_key", "product_category"), "product_key")
+    f = star.fact_with("product").join(star.products.select("product_key", "product_category"), "product_key")
     return f.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("quantity").cast("long").alias("total_quantity"),
         _sum_money().alias("total_sales"), mean_half_up("total_amount", 2).cast(MONEY).alias("avg_sale"))
 
 
 def daily_store_sales(star: Star) -> DataFrame:
-    f = (star.fact.join(star.dates.select("date_key", "full_date"), "date_key")
+    f = (star.fact_with("store").join(star.dates.select("date_key", "full_date"), "date_key")
          .join(star.stores.select("store_key", "store_name", "store_city"), "store_key"))
     return f.groupBy(F.col("full_date").alias("sales_date"), "store_name", "store_city").agg(
         F.count_distinct("order_id").alias("sale_count"), F.count(F.lit(1)).alias("line_count"),
@@ -160,7 +200,7 @@ def daily_store_sales(star: Star) -> DataFrame:
 
 
 def product_revenue(star: Star) -> DataFrame:
-    f = star.fact.groupBy("product_key").agg(_sum_money().alias("revenue"),
+    f = star.fact_with("product").groupBy("product_key").agg(_sum_money().alias("revenue"),
                                              F.sum("quantity").cast("long").alias("total_quantity"))
     return f.join(star.products, "product_key")
 
@@ -174,14 +214,14 @@ def top_products(star: Star, k: int = 10) -> DataFrame:
 
 
 def payment_mix(star: Star) -> DataFrame:
-    f = star.fact.join(star.payments, "payment_key")
+    f = star.fact_with("payment").join(star.payments, "payment_key")
     g = f.groupBy("payment_type").agg(F.count(F.lit(1)).alias("sale_count"), _sum_money().alias("total_sales"))
     grand = F.sum("total_sales").over(Window.partitionBy())
     return g.withColumn("share_pct", F.round(F.lit(100) * F.col("total_sales") / grand, 1).cast(T.DecimalType(5, 1)))
 
 
 def segment_summary(star: Star) -> DataFrame:
-    f = star.fact.join(star.customers.select("customer_key", "customer_segment"), "customer_key")
+    f = star.fact_with("customer").join(star.customers.select("customer_key", "customer_segment"), "customer_key")
     g = f.groupBy("customer_segment").agg(
         F.count_distinct("customer_key").alias("customers"), F.count(F.lit(1)).alias("sale_count"),
         _sum_money().alias("total_sales"), mean_half_up("total_amount", 2).cast(MONEY).alias("avg_sale"))
@@ -190,7 +230,7 @@ def segment_summary(star: Star) -> DataFrame:
 
 
 def segment_category_sales(star: Star) -> DataFrame:
-    f = (star.fact.join(star.customers.select("customer_key", "customer_segment"), "customer_key")
+    f = (star.fact_with("customer", "product").join(star.customers.select("customer_key", "customer_segment"), "customer_key")
          .join(star.products.select("product_key", "product_category"), "product_key"))
     return f.groupBy("customer_segment", "product_category").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("long").alias("total_quantity"),
@@ -199,8 +239,8 @@ def segment_category_sales(star: Star) -> DataFrame:
 
 def time_of_day_sales(star: Star) -> DataFrame:
     """Sales per store and part of day, with each part's share of the store."""
-    hours = F.broadcast(time_dimension(star.fact.sparkSession))  # 24 rows
-    f = (star.fact.join(hours, "time_key")
+    hours = F.broadcast(time_dimension(star.sales.sparkSession))  # 24 rows
+    f = (star.fact_with("store").join(hours, "time_key")
          .join(star.stores.select("store_key", "store_name"), "store_key"))
     g = f.groupBy("store_name", "day_part").agg(
         F.count(F.lit(1)).alias("line_count"), _sum_money().alias("total_sales"),
@@ -213,7 +253,7 @@ def time_of_day_sales(star: Star) -> DataFrame:
 
 def running_region_sales(star: Star) -> DataFrame:
     """Daily sales per region with the cumulative total; one window row per region and day."""
-    f = (star.fact.join(star.dates.select("date_key", "full_date"), "date_key")
+    f = (star.fact_with("store").join(star.dates.select("date_key", "full_date"), "date_key")
          .join(star.stores.select("store_key", "store_region"), "store_key"))
     daily = f.groupBy("store_region", F.col("full_date").alias("sales_date")).agg(_sum_money().alias("daily_sales"))
     w = Window.partitionBy("store_region").orderBy("sales_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -228,7 +268,7 @@ def product_revenue_rank(star: Star) -> DataFrame:
 
 def sales_rollup(star: Star) -> DataFrame:
     """Category x region cells, category subtotals and a grand total, by grouping level."""
-    f = (star.fact.join(star.products.select("product_key", "product_category"), "product_key")
+    f = (star.fact_with("product", "store").join(star.products.select("product_key", "product_category"), "product_key")
          .join(star.stores.select("store_key", "store_region"), "store_key"))
     g = f.rollup("product_category", "store_region").agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("line_count"),
@@ -299,7 +339,6 @@ def customer_city_scd3(sales: DataFrame) -> DataFrame:
 def normalize_export(sales: DataFrame) -> dict[str, DataFrame]:
     """Split the export into operational tables: category, product, customer,
     address, store, payment method, order header, order line and payment."""
-    sales = sales.checkpoint()
     categories = build_dimension(sales.select(F.col("product_category").alias("category_name")),
                                  ["category_name"], "category_id")
     products = (build_dimension(sales.select(*PRODUCT_KEY, "product_brand"), PRODUCT_KEY, "product_id",
