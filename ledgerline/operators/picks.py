@@ -1,7 +1,7 @@
 """Pick one row per key.
 
-A pick is written as a grouped ``max_by`` / ``min_by`` over a struct of the
-row, not as ``row_number() == 1`` over a window: the aggregate is computed
+A pick is written as a grouped ``max`` / ``min`` over a struct of the row,
+not as ``row_number() == 1`` over a window: the aggregate is computed
 partially on the map side, so a key holding a large share of the rows is
 reduced before the shuffle instead of landing whole in one task.
 
@@ -17,31 +17,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _ordering(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    rest = [F.col(c) for c in df.columns if c not in keys]
-    return F.struct(*order_cols, *rest)
-
-
-def _pick(df: DataFrame, keys: Sequence[str], order, fn) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], fn) -> DataFrame:
+    """``fn`` (``max`` or ``min``) of one struct per row: the order fields first, then every
+    other column, so each column travels through the shuffle once and ties are broken
+    on the whole row."""
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
     if not values:
         return df.select(*keys).distinct()
-    picked = df.groupBy(*keys).agg(fn(F.struct(*values), _ordering(df, keys, order)).alias("_row"))
+    order_cols = [(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)]
+    row = F.struct(*order_cols, *[F.col(v) for v in values])
+    picked = df.groupBy(*keys).agg(fn(row).alias("_row"))
     return picked.select(*[F.col(k) for k in keys], *[F.col(f"_row.{v}").alias(v) for v in values]).select(
-        *df.columns
-    )
+        *df.columns)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the greatest ``order`` per key (NULL order fields lose)."""
-    return _pick(df, keys, order, F.max_by)
+    return _pick(df, keys, order, F.max)
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the smallest ``order`` per key (NULL order fields win; guard them)."""
-    return _pick(df, keys, order, F.min_by)
+    return _pick(df, keys, order, F.min)
 
 
 def lookup_one(df: DataFrame, other: DataFrame, on: Sequence[str], order: Sequence[str],
