@@ -131,7 +131,8 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col
     rows = rows.where(F.col(part_col).isin(list(values))) if values else rows.limit(0)
     present = {_part_text(r[0]) for r in rows.select(part_col).distinct().collect()}
     if present:
-        (rows.repartition(part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        (rows.repartition(tasks, part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part_col).parquet(path))
     data_schema = T.StructType([f for f in rows.schema.fields if f.name != part_col])
     for value in sorted(wanted - present):

@@ -23,6 +23,7 @@ from ledgerline.operators.joins import duplicated_keys, normalized_lookup_join
 from ledgerline.operators.loading import append_rows, read_partitioned, replace_partitions, upsert
 from ledgerline.operators.quality import QualityGateError
 from ledgerline.session import new_work_dir
+from ledgerline.sources.files import write_partitioned
 from ledgerline.sources.tables import read_table
 
 # Declared schema of a successful order API response body.
@@ -265,7 +266,7 @@ def build_daily_sales(payloads: DataFrame, products: DataFrame, stores: DataFram
 
 
 def write_daily_sales(sales: DataFrame, path: str) -> None:
-    sales.repartition("sales_date").write.mode("overwrite").partitionBy("sales_date").parquet(path)
+    write_partitioned(sales, path, ["sales_date"])
 
 
 def read_daily_sales(spark: SparkSession, path: str) -> DataFrame:

@@ -19,21 +19,29 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, making sure the context uses it."""
+    """Return the shared checkpoint folder, making sure the context checkpoints there.
+
+    ``spark.checkpoint.dir`` is read from the session's configuration.  Only a
+    local-mode session without it gets a fresh folder of its own, set on the
+    context (the configuration key is fixed once the context runs).
+    """
     sc = spark.sparkContext
-    root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
+    root = sc.getConf().get(_CONF_KEY, None)
+    if not root:
+        try:
+            root = spark.conf.get(_CONF_KEY, None)
+        except Exception:  # the key is not readable as a session setting
+            root = None
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
+        root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "so that checkpoints and written tables survive executor loss"
             )
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set(_CONF_KEY, root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

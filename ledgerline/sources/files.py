@@ -50,9 +50,18 @@ def json_load(spark: SparkSession, path: str, schema: T.StructType, multiline: b
     return df.dropna(how="all")
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Number of tasks for a partitioned write: the session's shuffle parallelism.
+
+    An explicit count keeps adaptive execution from folding a small shuffle
+    into one task that would then write every partition directory in turn.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """One directory per partition value; rows of a value are gathered into few files."""
-    df.repartition(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    """One directory per partition value; each value's rows are written by one task."""
+    df.repartition(writer_tasks(df.sparkSession), *by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def partition_stats(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:
