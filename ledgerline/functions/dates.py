@@ -76,3 +76,8 @@ def utc_iso_text(ts) -> Column:
     """ISO-8601 text of an instant in UTC with a ``Z`` suffix, whatever the session zone."""
     wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
     return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+def date_text(d, pattern: str = "yyyyMMdd") -> Column:
+    """A date as text in a Spark datetime pattern (``yyyyMMdd``, ``EEEE``, ``MMMM``)."""
+    return F.date_format(_c(d), pattern)

@@ -54,3 +54,13 @@ def word_remainder(col) -> Column:
 def unsafe_to_underscore(col) -> Column:
     """Replace every character outside letters, digits and ``_`` by ``_``."""
     return F.regexp_replace(_c(col), r"[^\p{L}\p{N}_]", "_")
+
+
+def hash_code(*cols, length: int = 8) -> Column:
+    """First ``length`` hex digits of the MD5 of the values joined by ``|``, upper-cased."""
+    return F.upper(F.substring(F.md5(F.concat_ws("|", *[_c(c) for c in cols])), 1, length))
+
+
+def sequence_code(number, prefix: str, width: int) -> Column:
+    """A numbered code such as ``SKU-0001`` from a dense key."""
+    return F.concat(F.lit(prefix), F.lpad(_c(number).cast("string"), width, "0"))
