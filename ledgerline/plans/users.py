@@ -30,11 +30,12 @@ USER_COLUMNS = ["uuid", "user_id", "first_name", "last_name", "email", "street",
 ADDRESS = ["city", "street", "state", "country"]
 SNAPSHOT_COLUMNS = ["uuid", "version_no", "first_name", "last_name", "email", "street", "city", "state", "country",
                     "registered_at", "valid_from", "valid_to"]
-OPEN_END = "9999-12-31 00:00:00"
+OPEN_END = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 POST_COLUMNS = ["post_id", "user_id", "title", "body", "loaded_at"]
 
 
 def _open_end():
+    """The validity end of an open version, 9999-12-31 00:00 UTC, whatever the session zone."""
     return F.lit(OPEN_END).cast("timestamp")
 
 

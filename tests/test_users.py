@@ -76,7 +76,7 @@ def test_snapshot_extended_load_by_load_equals_full_and_rerun_adds_nothing(spark
     full = users.extend_snapshot(None, p)
     assert _same(history, full)
     assert _same(users.extend_snapshot(full, p), full)
-    assert full.groupBy("uuid").agg(F.count_if(F.col("valid_to") == F.lit("9999-12-31 00:00:00").cast("timestamp"))
+    assert full.groupBy("uuid").agg(F.count_if(F.col("valid_to") == F.lit(users.OPEN_END))
                                     .alias("n")).where("n != 1").isEmpty()
 
 
