@@ -236,7 +236,10 @@ def write_version(df: DataFrame, table_path: str, version: int) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def read_version(spark: SparkSession, table_path: str, version: int) -> DataFrame:
+def read_version(spark: SparkSession, table_path: str, version: int, base: DataFrame | None = None) -> DataFrame:
+    """One version of a table; version 0 is the untouched ``base`` when one is given."""
+    if version == 0 and base is not None:
+        return base
     return spark.read.parquet(f"{table_path}/version={version}")
 
 
@@ -350,44 +353,43 @@ def compact_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return compact_files(spark, src, dst, ["pickup_ts"], columns=TRIP_COLUMNS).select(*TRIP_COLUMNS)
 
 
+def _record(spark: SparkSession, table: str, version: int, operation: str, rows: int) -> None:
+    spark.createDataFrame([(version, operation, rows)], "version int, operation string, rows_affected long") \
+        .write.mode("append").parquet(f"{table}_history")
+
+
 def fare_floor_update(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fare floor written as version 1 of the trip table; the changed-row count is recorded."""
+    """Fare floor written as version 1 of the trip table (version 0 is the source); changed rows recorded."""
     trips = _trips(spark, source_dir)
     table = f"{new_work_dir(spark, 'trip_versions')}/trips"
-    write_version(trips, table, 0)
-    updated = write_version(fare_floor(read_version(spark, table, 0)), table, 1)
-    changed = read_version(spark, table, 0).where(F.col("fare_amount") < FARE_FLOOR).count()
-    spark.createDataFrame([(1, "fare_floor_update", changed)], "version int, operation string, rows_affected long") \
-        .write.mode("append").parquet(f"{table}_history")
+    updated = write_version(fare_floor(trips), table, 1)
+    _record(spark, table, 1, "fare_floor_update", trips.where(F.col("fare_amount") < FARE_FLOOR).count())
     return updated
 
 
 def delete_long_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long trips deleted as version 1 (version 0 is the source); deleted rows recorded."""
     trips = _trips(spark, source_dir)
     table = f"{new_work_dir(spark, 'trip_versions')}/trips"
-    write_version(trips, table, 0)
-    kept = write_version(drop_long_trips(read_version(spark, table, 0)), table, 1)
-    deleted = read_version(spark, table, 0).where(F.col("trip_distance") > MAX_TRIP_MILES).count()
-    spark.createDataFrame([(1, "delete_long_trips", deleted)], "version int, operation string, rows_affected long") \
-        .write.mode("append").parquet(f"{table}_history")
+    kept = write_version(drop_long_trips(trips), table, 1)
+    _record(spark, table, 1, "delete_long_trips", trips.where(F.col("trip_distance") > MAX_TRIP_MILES).count())
     return kept
 
 
 def trip_versions(spark: SparkSession, trips: DataFrame, batch_of, table: str) -> None:
-    """Versions 0..3: raw, fare floor, long trips deleted, fare corrections merged.
+    """Versions 1..3 after the source (version 0): fare floor, long trips deleted, corrections merged.
 
     ``batch_of`` builds the correction batch from version 2's trips.
     """
-    write_version(trips, table, 0)
-    write_version(fare_floor(read_version(spark, table, 0)), table, 1)
+    write_version(fare_floor(trips), table, 1)
     write_version(drop_long_trips(read_version(spark, table, 1)), table, 2)
     v2 = read_version(spark, table, 2)
     write_version(merge_fares(v2, batch_of(v2)), table, 3)
 
 
-def as_of_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+def as_of_version(spark: SparkSession, table: str, version: int, base: DataFrame | None = None) -> DataFrame:
     """Rows of one version with that version's row count on every row."""
-    rows = read_version(spark, table, version)
+    rows = read_version(spark, table, version, base)
     n = rows.count()
     return rows.select("trip_id", "pickup_ts", "fare_amount", "trip_distance", F.lit(n).cast("long").alias("version_rows"))
 

@@ -211,7 +211,7 @@ def weather_country_run(spark: SparkSession, source_dir: str, warehouse: str | N
     bounds = [None]
     if batches > 1:
         ts = weather.select(F.unix_micros("loaded_at").alias("_us"))
-        bounds = ts.approxQuantile("_us", [i / batches for i in range(1, batches)], 0.0) + [None]
+        bounds = ts.approxQuantile("_us", [i / batches for i in range(1, batches)], 0.001) + [None]
     lo = None
     for step, hi in enumerate(bounds):
         part = weather
