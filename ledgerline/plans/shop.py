@@ -432,6 +432,8 @@ def daily_order_load(spark: SparkSession, source_dir: str, start: dt.date = dt.d
         days.append(business_date)
     run_id, next_id = uuid.uuid4().hex, _next_log_id(spark, log_path)
     if not days:
+        if log.isEmpty():
+            return spark.createDataFrame([], DAILY_SALES_SCHEMA)
         return read_daily_sales(spark, sales_path).where(F.col("sales_date").between(start, last_day))
 
     started = dt.datetime.now(dt.timezone.utc)

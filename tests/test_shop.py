@@ -136,3 +136,21 @@ def test_pending_dates_edge_cases(spark):
     got = [r[0] for r in pending_dates(spark, done, dt.date(2023, 1, 1), dt.date(2023, 1, 10), dt.date(2023, 1, 5)).collect()]
     assert got == [dt.date(2023, 1, 5)]
     assert pending_dates(spark, done, dt.date(2023, 1, 1), dt.date(2023, 1, 3), dt.date(2023, 1, 5)).isEmpty()
+
+
+def test_daily_order_load_resumes_after_a_stop(spark, data, tmp_path):
+    folder, _ = data
+    s, e = dt.date(2023, 1, 1), dt.date(2023, 1, 10)
+    stopped = str(tmp_path / "stopped")
+    shop.daily_order_load(spark, folder, s, e, dt.date(2023, 1, 4), warehouse=stopped)
+    resumed = shop.daily_order_load(spark, folder, s, e, dt.date(2023, 1, 8), warehouse=stopped).drop("rebuilt_at")
+    once = shop.daily_order_load(spark, folder, s, e, dt.date(2023, 1, 8), warehouse=str(tmp_path / "once"))
+    assert sorted(resumed.collect()) == sorted(once.drop("rebuilt_at").collect())
+    log = spark.read.parquet(f"{stopped}/run_log").where("step_name = 'build_analytics'")
+    assert {r[0] for r in log.select("logical_date").distinct().collect()} == {s + dt.timedelta(days=i) for i in range(8)}
+
+
+def test_daily_order_load_with_nothing_to_build(spark, root, tmp_path):
+    out = shop.daily_order_load(spark, os.path.join(root, "sf0.001"), dt.date(2023, 1, 5), dt.date(2023, 1, 6),
+                                dt.date(2023, 1, 1), warehouse=str(tmp_path / "wh"))
+    assert out.isEmpty() and out.columns == [f.name for f in shop.DAILY_SALES_SCHEMA.fields]
