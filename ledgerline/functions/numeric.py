@@ -24,3 +24,23 @@ def mean_half_up(col, places: int) -> Column:
 def safe_ratio(num, den, places: int = 2) -> Column:
     """``round(num / den, places)``, and 0 when the denominator is not positive."""
     return F.when(_c(den) > 0, F.round(_c(num) / _c(den), places)).otherwise(F.lit(0))
+
+
+def bucketize(col, edges, labels) -> Column:
+    """Bands with exclusive upper edges: ``labels[i]`` below ``edges[i]``, the last label otherwise.
+
+    NULL falls in the last band, as a missing measure is treated as out of range.
+    """
+    c = _c(col)
+    out = F.lit(labels[-1])
+    for edge, label in reversed(list(zip(edges, labels))):
+        out = F.when(c < edge, F.lit(label)).otherwise(out)
+    return out
+
+
+def flag_missing(*cols) -> Column:
+    """True when any of ``cols`` is NULL (an enrichment that did not arrive)."""
+    out = F.lit(False)
+    for c in cols:
+        out = out | _c(c).isNull()
+    return out

@@ -94,3 +94,37 @@ def closed_history(points: DataFrame, key: Sequence[str], at: str, value: str) -
         "is_current": nxt.isNull(),
     })
     return versions, numbered.select(*key, at, "version_no")
+
+
+def scd2_apply(dim: DataFrame, changes: DataFrame, key: Sequence[str], attrs: Sequence[str], effective: str,
+               surrogate: str) -> DataFrame:
+    """Apply a batch of changes to a type-2 dimension with closed date intervals.
+
+    ``dim`` holds ``surrogate``, ``key``, ``attrs``, ``valid_from``, ``valid_to``
+    and ``is_current``; ``changes`` holds ``key``, ``attrs`` and an
+    ``effective`` date.  Per key the batch's last change on its latest date
+    counts.  When its attributes differ from the current row (NULLs equal),
+    the current row closes the day before and a new current row opens under a
+    new surrogate key; unknown keys are inserted.  Keys continue from the
+    dimension's largest surrogate key.
+    """
+    key, attrs = list(key), list(attrs)
+    latest = changes.groupBy(*key).agg(F.max(F.struct(effective, *attrs)).alias("_c")).select(
+        *key, *[F.col(f"_c.{a}").alias(a) for a in [effective, *attrs]])
+    current = dim.where("is_current")
+    same = F.lit(True)
+    for a in attrs:
+        same = same & current[a].eqNullSafe(latest[a])
+    cond = [current[k] == latest[k] for k in key]
+    moved = latest.join(current, cond, "left").where(current[surrogate].isNull() | ~same).select(
+        *[latest[k] for k in key], *[latest[a] for a in attrs], latest[effective])
+    closing = moved.join(current.select(*key, surrogate), key).select(surrogate, F.col(effective).alias("_eff"))
+    closed = (dim.join(closing, surrogate, "left")
+              .withColumn("valid_to", F.when(F.col("_eff").isNotNull(), F.date_sub("_eff", 1)).otherwise(F.col("valid_to")))
+              .withColumn("is_current", F.col("is_current") & F.col("_eff").isNull())
+              .drop("_eff"))
+    top = dim.agg(F.max(surrogate)).first()[0] or 0
+    opened = dense_keys(moved, [*key], surrogate, start=top + 1).select(
+        surrogate, *key, *attrs, F.col(effective).alias("valid_from"),
+        F.lit(OPEN_END_DATE).cast("date").alias("valid_to"), F.lit(True).alias("is_current"))
+    return closed.unionByName(opened.select(*closed.columns))

@@ -148,3 +148,10 @@ def append_rows(spark: SparkSession, rows: list[dict], schema: T.StructType, pat
     """Append a few metadata rows (run log entries) to a Parquet table."""
     spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema).write.mode(
         "append").parquet(path)
+
+
+def full_refresh(df: DataFrame, path: str, loaded_at) -> DataFrame:
+    """Truncate and reload with one load stamp; a rerun leaves the same rows."""
+    stamped = df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    stamped.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -178,6 +178,22 @@ def snowflake_products(products: DataFrame) -> tuple[DataFrame, DataFrame, DataF
 
 # ---------------------------------------------------------------- reports
 
+def sales_by_attributes(star: Star, attrs: list[str]) -> DataFrame:
+    """Lines, quantity and sales by any dimension attributes (category, segment, weekday, ...)."""
+    owners = {"product": ["product_category", "product_name", "brand"], "store": STORE_KEY,
+              "customer": ["customer_segment", "customer_city", "first_name", "last_name"],
+              "payment": ["payment_type"], "date": ["full_date", "year", "quarter", "month", "day_name", "is_weekend"]}
+    needed = [d for d, cols in owners.items() if d != "date" and any(a in cols for a in attrs)]
+    f = star.fact_with(*needed)
+    for d in needed:
+        dim = {"product": star.products, "store": star.stores, "customer": star.customers, "payment": star.payments}[d]
+        f = f.join(dim.select(f"{d}_key", *[a for a in attrs if a in dim.columns]), f"{d}_key")
+    if any(a in owners["date"] for a in attrs):
+        f = f.join(star.dates.select("date_key", *[a for a in attrs if a in owners["date"]]), "date_key")
+    return f.groupBy(*attrs).agg(F.count(F.lit(1)).alias("line_count"),
+                                 F.sum("quantity").cast("long").alias("total_quantity"), _sum_money().alias("total_sales"))
+
+
 def _sum_money(c="total_amount", t=SUM_MONEY):
     return F.sum(c).cast(t)
 

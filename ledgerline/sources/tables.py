@@ -13,3 +13,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the session catalog."""
     return spark.table(name)
+
+
+def save_table(df: DataFrame, layer: str, name: str, path: str | None = None) -> DataFrame:
+    """Materialise a query as ``layer.name`` in the session catalog (the layer is a schema).
+
+    With ``path`` the table's files live there (an external table), otherwise in
+    the catalog's warehouse folder.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+    writer = df.write.mode("overwrite").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(f"{layer}.{name}")
+    return spark.table(f"{layer}.{name}")
