@@ -155,3 +155,15 @@ def full_refresh(df: DataFrame, path: str, loaded_at) -> DataFrame:
     stamped = df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
     stamped.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> int:
+    """Write Parquet and return the number of rows written, observed during the write itself."""
+    from pyspark.sql import Observation
+
+    seen = Observation()
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(seen.get["rows"])

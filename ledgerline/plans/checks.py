@@ -9,6 +9,7 @@ from ledgerline.operators.quality import (
     column_profile, describe_columns, null_counts, outside_values, quarantine_split, range_violations,
     violation_counts, with_status,
 )
+from ledgerline.operators.loading import write_counted
 from ledgerline.plans import shop, users
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import read_table
@@ -71,12 +72,11 @@ def quarantine_bad_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     trips = read_table(spark, source_dir, "taxi_trips")
     work = new_work_dir(spark, "trip_quarantine")
     clean, bad = quarantine_split(trips, trip_rules())
-    clean.write.mode("overwrite").parquet(f"{work}/silver")
-    bad.write.mode("overwrite").parquet(f"{work}/quarantine")
-    n_in, n_clean = trips.count(), spark.read.parquet(f"{work}/silver").count()
-    quarantined = spark.read.parquet(f"{work}/quarantine")
-    if n_clean + quarantined.count() != n_in:
+    n_clean = write_counted(clean, f"{work}/silver")
+    n_bad = write_counted(bad, f"{work}/quarantine")
+    if n_clean + n_bad != trips.count():
         raise AssertionError("clean and quarantined rows do not add up to the input")
+    quarantined = spark.read.parquet(f"{work}/quarantine")
     return quarantined.select("trip_id", "pickup_ts", "dropoff_ts", "trip_distance", "fare_amount", "pickup_zip",
                               "passenger_count", "broken_rules")
 

@@ -21,6 +21,7 @@ from ledgerline.operators.dimensional import (
     build_dimension, closed_history, date_dimension_of, time_dimension,
 )
 from ledgerline.operators.keys import dense_keys
+from ledgerline.operators.loading import write_counted
 from ledgerline.plans.reference_sql import cents_sql, half_up_sql
 from ledgerline.session import new_work_dir
 from ledgerline.sources.files import csv_load, csv_write
@@ -429,10 +430,7 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the five dimensions and the fact, record their row counts, return the fact."""
     star = _star(spark, source_dir)
     work = new_work_dir(spark, "star")
-    counts = []
-    for name, df in star.tables().items():
-        df.write.mode("overwrite").parquet(f"{work}/{name}")
-        counts.append((name, spark.read.parquet(f"{work}/{name}").count()))
+    counts = [(name, write_counted(df, f"{work}/{name}")) for name, df in star.tables().items()]
     spark.createDataFrame(counts, "table_name string, row_count bigint").write.mode("overwrite").parquet(
         f"{work}/row_counts")
     return spark.read.parquet(f"{work}/fact_sales").select(*FACT_COLUMNS)
@@ -518,10 +516,7 @@ def normalize_sales_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the operational tables and return their row counts."""
     tables = normalize_export(_sales(spark, source_dir))
     work = new_work_dir(spark, "oltp")
-    counts = []
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{work}/{name}")
-        counts.append((name, spark.read.parquet(f"{work}/{name}").count()))
+    counts = [(name, write_counted(df, f"{work}/{name}")) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

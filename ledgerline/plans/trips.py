@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import whole_seconds
-from ledgerline.operators.loading import delete_where, merge_rows, update_where
+from ledgerline.operators.loading import delete_where, merge_rows, update_where, write_counted
 from ledgerline.operators.windows import sequential_lag, top_n_per_group
 from ledgerline.plans.reference_sql import half_up_sql
 from ledgerline.session import new_work_dir
@@ -83,11 +83,10 @@ def gold_daily(silver_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
 def write_layers(spark: SparkSession, trips: DataFrame, year: int) -> tuple[str, DataFrame, DataFrame, dict]:
     """Write bronze and silver for one year; return their paths' folder, frames and row counts."""
     work = new_work_dir(spark, f"trips_{year}")
-    bronze(trips, year).write.mode("overwrite").parquet(f"{work}/bronze")
+    nb = write_counted(bronze(trips, year), f"{work}/bronze")
     b = spark.read.parquet(f"{work}/bronze")
-    silver(b).write.mode("overwrite").parquet(f"{work}/silver")
+    ns = write_counted(silver(b), f"{work}/silver")
     s = spark.read.parquet(f"{work}/silver")
-    nb, ns = b.count(), s.count()
     return work, b, s, {"bronze_rows": nb, "silver_rows": ns, "rows_dropped": nb - ns}
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.dates import utc_date
 from ledgerline.functions.text import normalized, title_case
 from ledgerline.operators.joins import key_overlap
-from ledgerline.operators.loading import change_summary, insert_if_absent, upsert
+from ledgerline.operators.loading import change_summary, insert_if_absent, upsert, write_counted
 from ledgerline.operators.picks import latest_per_key
 from ledgerline.plans.reference_sql import title_case_sql
 from ledgerline.session import new_work_dir
@@ -285,11 +285,10 @@ def _marts(spark, source_dir):
 def stage_users_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage every load; write the table and one load-log row with its row count."""
     work = new_work_dir(spark, "users")
-    stage_users(_profiles(spark, source_dir)).write.mode("overwrite").parquet(f"{work}/stage_users")
-    staged = spark.read.parquet(f"{work}/stage_users")
-    spark.createDataFrame([("stage_users", staged.count())], "table_name string, row_count bigint").withColumn(
+    rows = write_counted(stage_users(_profiles(spark, source_dir)), f"{work}/stage_users")
+    spark.createDataFrame([("stage_users", rows)], "table_name string, row_count bigint").withColumn(
         "logged_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/load_log")
-    return staged
+    return spark.read.parquet(f"{work}/stage_users")
 
 
 def stage_posts_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -420,9 +419,8 @@ def user_integration_run(spark: SparkSession, source_dir: str, warehouse: str |
 
     def save(name, df, step):
         path = f"{warehouse}/{name}/step={step}"
-        df.write.mode("overwrite").parquet(path)
+        log.append((name, step, write_counted(df, path)))
         tables[name] = spark.read.parquet(path)
-        log.append((name, step, tables[name].count()))
 
     for step, (lo, hi) in enumerate(batches):
         p, q = window(profiles_all, lo, hi), window(posts_all, lo, hi)
