@@ -336,10 +336,16 @@ def orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flagship mart, written partitioned by ``sales_date`` and read back."""
+    """Flagship mart, written partitioned by ``sales_date``.
+
+    The mart is materialised once with a reliable checkpoint; the day layout
+    is written from it and the same rows are returned, so one build serves
+    both without listing every day directory again.
+    """
     path = new_work_dir(spark, "daily_product_sales")
-    write_daily_sales(build_daily_sales(*_inputs(spark, source_dir)), path)
-    return read_daily_sales(spark, path)
+    sales = build_daily_sales(*_inputs(spark, source_dir)).checkpoint()
+    write_daily_sales(sales, path)
+    return sales.select(*[f.name for f in DAILY_SALES_SCHEMA.fields])
 
 
 def rebuild_sales_day(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2023, 1, 3),
