@@ -347,34 +347,43 @@ def load_days(posts: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in posts.select(utc_date("loaded_at").alias("d")).distinct().collect())
 
 
+def _staged_post_runs(spark: SparkSession, raw: DataFrame, work: str):
+    """Yield (run index, staged posts after that run), staging each load run into the stored table.
+
+    Each run reads only its own batch and the previous stored version, so a
+    run costs its batch plus the stored table, not every post loaded so far.
+    """
+    staged = None
+    for i, day in enumerate(load_days(raw)):
+        batch = raw.where(utc_date("loaded_at") == F.lit(day))
+        stage_posts(batch, staged).write.mode("overwrite").parquet(f"{work}/stage_posts/run={i}")
+        staged = spark.read.parquet(f"{work}/stage_posts/run={i}")
+        yield i, staged
+
+
 def user_post_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build on the first load run, then apply each later run incrementally to the stored summary."""
-    staged, dim, _ = _marts(spark, source_dir)
-    raw = _posts(spark, source_dir)
+    _, dim, _ = _marts(spark, source_dir)
     work = new_work_dir(spark, "post_summary")
-    days = load_days(raw)
     stored = None
-    for i, day in enumerate(days):
-        upto = raw.where(utc_date("loaded_at") <= F.lit(day))
-        posts = fct_posts(stage_posts(upto), dim)
+    for i, staged in _staged_post_runs(spark, _posts(spark, source_dir), work):
+        posts = fct_posts(staged, dim)
         nxt = post_summary(dim, posts) if stored is None else incremental_post_summary(stored, dim, posts)
-        nxt.write.mode("overwrite").parquet(f"{work}/run={i}")
-        stored = spark.read.parquet(f"{work}/run={i}")
-    return stored if stored is not None else post_summary(dim, fct_posts(stage_posts(raw), dim))
+        nxt.write.mode("overwrite").parquet(f"{work}/summary/run={i}")
+        stored = spark.read.parquet(f"{work}/summary/run={i}")
+    return stored if stored is not None else post_summary(dim, fct_posts(stage_posts(_posts(spark, source_dir)), dim))
 
 
 def post_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintained run by run: each run upserts the dates at or after the stored maximum."""
-    staged = stage_users(_profiles(spark, source_dir))
-    raw = _posts(spark, source_dir)
+    staged_users = stage_users(_profiles(spark, source_dir))
     work = new_work_dir(spark, "post_activity")
     stored = None
-    for i, day in enumerate(load_days(raw)):
-        posts = stage_posts(raw.where(utc_date("loaded_at") <= F.lit(day)))
-        nxt = incremental_post_activity(stored, posts, staged)
-        nxt.write.mode("overwrite").parquet(f"{work}/run={i}")
-        stored = spark.read.parquet(f"{work}/run={i}")
-    return stored if stored is not None else post_activity(stage_posts(raw), staged)
+    for i, staged in _staged_post_runs(spark, _posts(spark, source_dir), work):
+        nxt = incremental_post_activity(stored, staged, staged_users)
+        nxt.write.mode("overwrite").parquet(f"{work}/activity/run={i}")
+        stored = spark.read.parquet(f"{work}/activity/run={i}")
+    return stored if stored is not None else post_activity(stage_posts(_posts(spark, source_dir)), staged_users)
 
 
 def user_activity_report(spark, source_dir):
