@@ -34,7 +34,7 @@ from ledgerline.llm.storage import stored
 from ledgerline.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 STOPS = '.,;:!?"#$%&*()-'  # punctuation that may end a word
 FIT_STEPS = 300
 BLEND = 24      # partner lengths tried for the second and third place of a pattern

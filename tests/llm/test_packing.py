@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -16,9 +17,13 @@ ODD = [None, "", " ", "one", "Don't STOP!! it's", "a\x1cb \x85 c", "İ. ẞ, x́
        "word " * 5000, "9" * 3000, "ﬁ ﬀ. ½ Ⅷ", "same text", "same text", "a.b,c;d e*** f,***"]
 
 
+@lru_cache
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+
+
 def reference_ids(text):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return [*tokenizer().encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def check_layout(rows, length):
