@@ -87,8 +87,7 @@ def disclosing_words(contexts: DataFrame, texts: DataFrame, text_col: str) -> Da
     entities = contexts.join(often.select("entity").distinct(), "entity", "left_semi").groupBy("entity").agg(
         F.count_distinct("context").alias("entity_count"))
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower(text_col), SPACE))).alias("word"))
-    words = words.join(often.select("word").distinct(), "word", "left_semi").groupBy("word").agg(
-        F.count("*").alias("word_count"))
+    words = words.groupBy("word").agg(F.count("*").alias("word_count"))
     total = texts.count()
     shared = F.log(F.col("together") * total / (F.col("entity_count") * F.greatest("word_count", "together")))
     content = F.log(F.lit(total) / F.col("entity_count"))
