@@ -24,7 +24,7 @@ from ledgerline.operators.loading import append_rows, read_partitioned, replace_
 from ledgerline.operators.quality import QualityGateError
 from ledgerline.session import new_work_dir
 from ledgerline.sources.files import write_partitioned
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import path_exists, read_table
 
 # Declared schema of a successful order API response body.
 ORDER_BODY_SCHEMA = T.StructType([
@@ -303,11 +303,23 @@ def _log_rows(run_id: str, step: str, counts: dict, started: dt.datetime, status
 
 
 def _next_log_id(spark: SparkSession, log_path: str) -> int:
-    try:
-        m = spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path).agg(F.max("id")).first()[0]
-    except Exception:  # no log written yet
-        m = None
-    return (m or 0) + 1
+    return (_read_log(spark, log_path).agg(F.max("id")).first()[0] or 0) + 1
+
+
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The run log, empty before the first run; an unreadable log is an error."""
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], RUN_LOG_SCHEMA)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
+
+
+def _changed_days(staged: DataFrame, before: DataFrame) -> DataFrame:
+    """Order dates, old and new, of staged orders that are new or differ from the state before."""
+    facts = [c for c in STAGED_COLUMNS if c not in ("order_id", "loaded_at", "source_updated_at")]
+    old = before.select("order_id", F.col("order_date").alias("old_date"), F.struct(*facts).alias("old"))
+    new = staged.select("order_id", "order_date", F.struct(*facts).alias("new"))
+    changed = new.join(old, "order_id", "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    return changed.select(F.explode(F.array("order_date", "old_date")).alias("day")).where("day is not null").distinct()
 
 
 def _day_counts(df: DataFrame, day_col: str) -> dict:
@@ -418,7 +430,9 @@ def daily_order_load(spark: SparkSession, source_dir: str, start: dt.date = dt.d
     """The whole daily job over every pending day, in one build.
 
     Pending days come from this job's own run log, so a rerun after a stop
-    resumes with the days not yet built.  Staged orders are upserted into a
+    resumes with the days not yet built.  The open business day is built too but
+    logged apart, so it stays pending until it closes; days of orders that a
+    late response changed are built again.  Staged orders are upserted into a
     new version of the staging table each run; built days are replaced in
     the partitioned sales table.  ``gate='stop'`` fails the build when staged
     orders reference unknown members; ``'warn'`` logs their count and builds
@@ -427,20 +441,14 @@ def daily_order_load(spark: SparkSession, source_dir: str, start: dt.date = dt.d
     warehouse = warehouse or new_work_dir(spark, "shop_warehouse")
     log_path, sales_path = f"{warehouse}/run_log", f"{warehouse}/daily_product_sales"
     payloads, products, stores = _inputs(spark, source_dir)
-    try:
-        log = spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
-        log.limit(1).collect()
-    except Exception:  # first run: no log yet
-        log = spark.createDataFrame([], RUN_LOG_SCHEMA)
+    log = _read_log(spark, log_path)
     days = sorted(r[0] for r in pending_dates(spark, log, start, end, business_date).collect())
     last_day = min(end, business_date)
     if start <= business_date <= end and business_date not in days:
         days.append(business_date)
     run_id, next_id = uuid.uuid4().hex, _next_log_id(spark, log_path)
-    if not days:
-        if log.isEmpty():
-            return spark.createDataFrame([], DAILY_SALES_SCHEMA)
-        return read_daily_sales(spark, sales_path).where(F.col("sales_date").between(start, last_day))
+    if not days and log.isEmpty():
+        return spark.createDataFrame([], DAILY_SALES_SCHEMA)
 
     started = dt.datetime.now(dt.timezone.utc)
     batch = payloads.where(F.col("request_date").between(start, last_day))
@@ -453,6 +461,8 @@ def daily_order_load(spark: SparkSession, source_dir: str, start: dt.date = dt.d
     staged_path = f"{warehouse}/staged_orders/{run_id}"
     stage_orders(versions, staged_prev).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    if staged_prev is not None:
+        days = sorted({*days, *(r[0] for r in _changed_days(staged, staged_prev).collect())})
     rows += _log_rows(run_id, "load_orders", _day_counts(staged.where(F.col("order_date").isin(days)), "order_date"),
                       started, message=staged_path, first_id=next_id + len(rows))
 
@@ -468,7 +478,10 @@ def daily_order_load(spark: SparkSession, source_dir: str, start: dt.date = dt.d
     built = {d: 0 for d in days}
     built.update(_day_counts(read_daily_sales(spark, sales_path).where(F.col("sales_date").isin(days)), "sales_date"))
     note = f"{missing} orders with unknown members" if missing else None
-    rows += _log_rows(run_id, "build_analytics", built, started, message=note, first_id=next_id + len(rows))
+    closed = {d: n for d, n in built.items() if d < business_date}
+    rows += _log_rows(run_id, "build_analytics", closed, started, message=note, first_id=next_id + len(rows))
+    rows += _log_rows(run_id, "build_open_day", {d: n for d, n in built.items() if d not in closed}, started,
+                      message=note, first_id=next_id + len(rows))
     append_rows(spark, rows, RUN_LOG_SCHEMA, log_path)
     return read_daily_sales(spark, sales_path)
 

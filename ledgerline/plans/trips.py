@@ -119,9 +119,14 @@ GROUP BY to_date(pickup_ts)
 """
 
 
+SMALL_LIST = 10_000  # dates that are sent to every task; longer lists are joined by shuffle
+
+
 def holiday_comparison(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     """Trips and mean fare on holidays against other days; ``holidays`` has ``holiday_date``."""
     days = holidays.select(F.col("holiday_date").alias("_d")).distinct().withColumn("_h", F.lit(True))
+    if days.count() <= SMALL_LIST:
+        days = F.broadcast(days)
     flagged = trips.join(days, pickup_date() == F.col("_d"), "left")
     return flagged.groupBy(F.coalesce("_h", F.lit(False)).alias("is_holiday")).agg(
         F.count(F.lit(1)).alias("trips"), _round(F.avg("fare_amount"), 2).alias("avg_fare"))

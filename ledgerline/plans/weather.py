@@ -79,7 +79,7 @@ def density_ranking(payloads: DataFrame, k: int = 20) -> DataFrame:
         F.coalesce(c.getField("name").getField("common"), F.lit("Unknown")).alias("name"),
         F.get(c.getField("capital"), 0).alias("capital"),
         F.coalesce(c.getField("population"), F.lit(0)).cast("long").alias("population"),
-        F.coalesce(c.getField("area").cast(T.DecimalType(20, 4)).cast("long"), F.lit(0)).alias("area"),
+        F.coalesce(c.getField("area").cast("long"), F.lit(0)).alias("area"),
         capitalize_first(c.getField("region")).alias("region"))
     density = F.when(F.col("area") > 0, F.round(F.col("population").cast(T.DecimalType(20, 0)) / F.col("area"), 2)) \
         .otherwise(F.lit(0)).cast(T.DecimalType(18, 2))
@@ -287,7 +287,7 @@ e AS (SELECT unnest(CAST(json(body) AS JSON[])) AS c FROM ok),
 r AS (
   SELECT coalesce(c->>'$.name.common', 'Unknown') AS name, c->>'$.capital[0]' AS capital,
          coalesce(CAST(c->>'$.population' AS BIGINT), 0) AS population,
-         coalesce(CAST(trunc(CAST(c->>'$.area' AS DECIMAL(20,4))) AS BIGINT), 0) AS area,
+         coalesce(CAST(trunc(CAST(c->>'$.area' AS DOUBLE)) AS BIGINT), 0) AS area,
          upper(substr(c->>'$.region', 1, 1)) || lower(substr(c->>'$.region', 2)) AS region
   FROM e
 ), d AS (

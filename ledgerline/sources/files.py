@@ -60,8 +60,12 @@ def writer_tasks(spark: SparkSession) -> int:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """One directory per partition value; each value's rows are written by one task."""
-    df.repartition(writer_tasks(df.sparkSession), *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    """One directory per partition value; a value with many rows is written by several tasks.
+
+    Rows are dealt in ranges of partition value and row hash, so tasks get equal
+    shares however unequal the partitions are.
+    """
+    df.repartitionByRange(writer_tasks(df.sparkSession), *by, F.xxhash64(*df.columns)).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def partition_stats(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:

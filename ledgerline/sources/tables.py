@@ -10,6 +10,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whichever store the path names; other errors are raised."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the session catalog."""
     return spark.table(name)

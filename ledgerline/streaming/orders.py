@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators.joins import normalized_lookup_join
 from ledgerline.operators.loading import replace_partitions
+from ledgerline.sources.tables import path_exists
 from ledgerline.plans import shop
 
 PAYLOAD_SCHEMA = T.StructType([
@@ -126,11 +127,10 @@ class OpenDayRefresh:
         self.commits = f"{warehouse}/staging_commits"
 
     def _previous(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        try:
-            prior = (spark.read.parquet(self.commits).where(F.col("epoch") < epoch)
-                     .orderBy(F.col("epoch").desc()).limit(1).collect())
-        except Exception:  # no commit yet
+        if not path_exists(spark, self.commits):  # no commit yet
             return None
+        prior = (spark.read.parquet(self.commits).where(F.col("epoch") < epoch)
+                 .orderBy(F.col("epoch").desc()).limit(1).collect())
         return spark.read.parquet(prior[0]["path"]) if prior else None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:

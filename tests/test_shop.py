@@ -103,8 +103,42 @@ def test_daily_order_load_is_idempotent_and_matches_the_mart(spark, data, tmp_pa
     second = shop.daily_order_load(spark, folder, s, e, b, warehouse=wh).drop("rebuilt_at")
     assert sorted(second.collect()) == first_rows
     log = spark.read.parquet(f"{wh}/run_log")
-    built = log.where("step_name = 'build_analytics' AND status = 'success'").select("logical_date").distinct()
-    assert built.count() == 8
+    def built(step):
+        return {r[0].day for r in log.where(f"step_name = '{step}' AND status = 'success'").select("logical_date").collect()}
+    assert built("build_analytics") == set(range(1, 8)) and built("build_open_day") == {8}
+
+
+def test_daily_order_load_rebuilds_open_and_late_changed_days(spark, root, tmp_path):
+    folder = os.path.join(root, "sf0.001")
+    s, e = dt.date(2023, 1, 1), dt.date(2023, 1, 10)
+    part = str(tmp_path / "part")
+    os.makedirs(part)
+    for table in ("shop_products", "shop_stores"):
+        os.symlink(f"{folder}/{table}.parquet", f"{part}/{table}.parquet")
+    payloads = spark.read.parquet(f"{folder}/order_payloads.parquet")
+    noon = F.lit(dt.datetime(2023, 1, 4, 12, tzinfo=dt.timezone.utc))
+    payloads.where(F.col("fetched_at") < noon).write.parquet(f"{part}/order_payloads.parquet")
+    wh = str(tmp_path / "wh")
+    early = shop.daily_order_load(spark, part, s, e, dt.date(2023, 1, 4), warehouse=wh).agg(F.sum("order_count")).first()[0]
+    late = shop.daily_order_load(spark, folder, s, e, dt.date(2023, 1, 6), warehouse=wh).drop("rebuilt_at")
+    once = shop.daily_order_load(spark, folder, s, e, dt.date(2023, 1, 6), warehouse=str(tmp_path / "once")).drop("rebuilt_at")
+    assert sorted(late.collect()) == sorted(once.collect()) and late.agg(F.sum("order_count")).first()[0] > early
+
+
+def test_unreadable_log_stops_the_job(spark, root, tmp_path):
+    wh = tmp_path / "wh"
+    (wh / "run_log").mkdir(parents=True)
+    (wh / "run_log" / "part-0.parquet").write_bytes(b"not a table")  # made-up damage
+    with pytest.raises(Exception):
+        shop.daily_order_load(spark, os.path.join(root, "sf0.001"), warehouse=str(wh))
+    assert not (wh / "daily_product_sales").exists()
+
+
+def test_missing_members_stop_the_build_when_asked(spark, root, tmp_path):
+    wh = str(tmp_path / "wh")
+    with pytest.raises(shop.QualityGateError):
+        shop.daily_order_load(spark, os.path.join(root, "sf0.01"), warehouse=wh, gate="stop")
+    assert spark.read.parquet(f"{wh}/run_log").where("status = 'error'").count() > 0
 
 
 def test_staging_is_order_independent(spark, data):
@@ -147,7 +181,7 @@ def test_daily_order_load_resumes_after_a_stop(spark, data, tmp_path):
     once = shop.daily_order_load(spark, folder, s, e, dt.date(2023, 1, 8), warehouse=str(tmp_path / "once"))
     assert sorted(resumed.collect()) == sorted(once.drop("rebuilt_at").collect())
     log = spark.read.parquet(f"{stopped}/run_log").where("step_name = 'build_analytics'")
-    assert {r[0] for r in log.select("logical_date").distinct().collect()} == {s + dt.timedelta(days=i) for i in range(8)}
+    assert {r[0] for r in log.select("logical_date").distinct().collect()} == {s + dt.timedelta(days=i) for i in range(7)}
 
 
 def test_daily_order_load_with_nothing_to_build(spark, root, tmp_path):
