@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -302,6 +303,43 @@ def _log_rows(run_id: str, step: str, counts: dict, started: dt.datetime, status
             for i, (day, n) in enumerate(sorted(counts.items(), key=lambda kv: (kv[0] is None, kv[0])))]
 
 
+class StepLog:
+    """Appends the rows of each step to the run log as soon as the step ends, well or not."""
+
+    def __init__(self, spark: SparkSession, path: str, run_id: str, next_id: int):
+        self.spark, self.path, self.run_id, self.next_id = spark, path, run_id, next_id
+        self.started = dt.datetime.now(dt.timezone.utc)
+
+    def done(self, step: str, counts: dict, message: str | None = None, status: str = "success") -> None:
+        rows = _log_rows(self.run_id, step, counts, self.started, status, message, self.next_id)
+        if rows:
+            append_rows(self.spark, rows, RUN_LOG_SCHEMA, self.path)
+        self.next_id += len(rows)
+
+    @contextmanager
+    def attempt(self, step: str, days: Sequence[dt.date]) -> Iterator[None]:
+        """Log an error for every day of the step if it fails, and let the error through."""
+        self.started = dt.datetime.now(dt.timezone.utc)
+        try:
+            yield
+        except Exception as error:
+            self.done(step, dict.fromkeys(days, 0), str(error)[:500], "error")
+            raise
+
+
+def _last_built_staging(spark: SparkSession, log: DataFrame) -> DataFrame | None:
+    """Staged orders of the last run that also built its days.
+
+    A run that failed after staging is passed over, so that the days its
+    responses changed still count as changed.
+    """
+    good = log.where(F.col("status") == "success")
+    built = good.where(F.col("step_name").isin("build_analytics", "build_open_day")).select("run_id").distinct()
+    last = (good.where(F.col("step_name") == "load_orders").join(built, "run_id", "left_semi")
+            .orderBy(F.col("finished_at").desc(), F.col("id").desc()).select("message").limit(1).collect())
+    return spark.read.parquet(last[0][0]) if last else None
+
+
 def _next_log_id(spark: SparkSession, log_path: str) -> int:
     return (_read_log(spark, log_path).agg(F.max("id")).first()[0] or 0) + 1
 
@@ -450,39 +488,32 @@ def daily_order_load(spark: SparkSession, source_dir: str, start: dt.date = dt.d
     if not days and log.isEmpty():
         return spark.createDataFrame([], DAILY_SALES_SCHEMA)
 
-    started = dt.datetime.now(dt.timezone.utc)
-    batch = payloads.where(F.col("request_date").between(start, last_day))
-    versions = order_versions(flatten_orders(batch, distinct=False)).checkpoint()
-    rows = _log_rows(run_id, "extract_orders", _day_counts(versions, "order_date"), started, first_id=next_id)
-
-    prior = [r for r in log.where((F.col("step_name") == "load_orders") & (F.col("status") == "success"))
-             .orderBy(F.col("finished_at").desc(), F.col("id").desc()).select("message").limit(1).collect()]
-    staged_prev = spark.read.parquet(prior[0][0]) if prior else None
-    staged_path = f"{warehouse}/staged_orders/{run_id}"
-    stage_orders(versions, staged_prev).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    if staged_prev is not None:
-        days = sorted({*days, *(r[0] for r in _changed_days(staged, staged_prev).collect())})
-    rows += _log_rows(run_id, "load_orders", _day_counts(staged.where(F.col("order_date").isin(days)), "order_date"),
-                      started, message=staged_path, first_id=next_id + len(rows))
-
-    missing = missing_members(staged.select(*STAGED_COLUMNS), products, stores).count()
-    if missing and gate == "stop":
-        rows += _log_rows(run_id, "build_analytics", {d: missing for d in days}, started, status="error",
-                          message=f"{missing} staged orders reference unknown members", first_id=next_id + len(rows))
-        append_rows(spark, rows, RUN_LOG_SCHEMA, log_path)
-        raise QualityGateError(f"{missing} staged orders reference unknown stores or products")
-
-    fresh = daily_sales(enrich_orders(staged.select(*STAGED_COLUMNS), products, stores))
-    replace_partitions(spark, fresh.where(F.col("sales_date").isin(days)), sales_path, "sales_date", days)
-    built = {d: 0 for d in days}
-    built.update(_day_counts(read_daily_sales(spark, sales_path).where(F.col("sales_date").isin(days)), "sales_date"))
-    note = f"{missing} orders with unknown members" if missing else None
-    closed = {d: n for d, n in built.items() if d < business_date}
-    rows += _log_rows(run_id, "build_analytics", closed, started, message=note, first_id=next_id + len(rows))
-    rows += _log_rows(run_id, "build_open_day", {d: n for d, n in built.items() if d not in closed}, started,
-                      message=note, first_id=next_id + len(rows))
-    append_rows(spark, rows, RUN_LOG_SCHEMA, log_path)
+    steps = StepLog(spark, log_path, run_id, next_id)
+    with steps.attempt("extract_orders", days):
+        batch = payloads.where(F.col("request_date").between(start, last_day))
+        versions = order_versions(flatten_orders(batch, distinct=False)).checkpoint()
+        steps.done("extract_orders", _day_counts(versions, "order_date"))
+
+    with steps.attempt("load_orders", days):
+        staged_prev = _last_built_staging(spark, log)
+        staged_path = f"{warehouse}/staged_orders/{run_id}"
+        stage_orders(versions, staged_prev).write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        if staged_prev is not None:
+            days = sorted({*days, *(r[0] for r in _changed_days(staged, staged_prev).collect())})
+        steps.done("load_orders", _day_counts(staged.where(F.col("order_date").isin(days)), "order_date"), staged_path)
+
+    with steps.attempt("build_analytics", days):
+        missing = missing_members(staged.select(*STAGED_COLUMNS), products, stores).count()
+        if missing and gate == "stop":
+            raise QualityGateError(f"{missing} staged orders reference unknown stores or products")
+        fresh = daily_sales(enrich_orders(staged.select(*STAGED_COLUMNS), products, stores))
+        replace_partitions(spark, fresh.where(F.col("sales_date").isin(days)), sales_path, "sales_date", days)
+        built = {d: 0 for d in days}
+        built.update(_day_counts(read_daily_sales(spark, sales_path).where(F.col("sales_date").isin(days)), "sales_date"))
+        note = f"{missing} orders with unknown members" if missing else None
+        steps.done("build_analytics", {d: n for d, n in built.items() if d < business_date}, note)
+        steps.done("build_open_day", {d: n for d, n in built.items() if d >= business_date}, note)
     return read_daily_sales(spark, sales_path)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,7 @@ from ledgerline.operators.loading import upsert
 from ledgerline.operators.windows import top_n_per_group
 from ledgerline.plans.reference_sql import half_up_sql, title_case_sql
 from ledgerline.session import new_work_dir
+from ledgerline.sources.files import json_load
 from ledgerline.sources.tables import read_table
 
 # Declared schema of one element of a country API response (the body is an array of these).
@@ -43,6 +44,15 @@ WEATHER_MEASURES = ["temp_max_c", "temp_min_c", "precipitation_mm", "wind_speed_
 WEATHER_COLUMNS = ["city_name", "country_code", "latitude", "longitude", "observation_date", *WEATHER_MEASURES,
                    "loaded_at"]
 
+# Declared schema of one object of a landed daily weather file.
+WEATHER_FILE_SCHEMA = T.StructType([
+    T.StructField("city_name", T.StringType()), T.StructField("country_code", T.StringType()),
+    T.StructField("latitude", T.DecimalType(7, 4)), T.StructField("longitude", T.DecimalType(7, 4)),
+    T.StructField("observation_date", T.DateType()), T.StructField("temp_max_c", T.DecimalType(5, 1)),
+    T.StructField("temp_min_c", T.DecimalType(5, 1)), T.StructField("precipitation_mm", T.DecimalType(7, 1)),
+    T.StructField("wind_speed_max_kmh", T.DecimalType(5, 1)), T.StructField("loaded_at", T.TimestampType()),
+])
+
 
 def country_elements(payloads: DataFrame) -> DataFrame:
     """One row per country element of every successful response, with the fetch time."""
@@ -94,6 +104,39 @@ def stage_weather(rows: DataFrame, staged: DataFrame | None = None) -> DataFrame
     return upsert(staged, rows.select(*WEATHER_COLUMNS), ["city_name", "observation_date"], order)
 
 
+def load_weather_files(spark: SparkSession, folder: str, table: str, staged: DataFrame | None = None) -> DataFrame:
+    """Load all JSON files of ``folder/load_date=.../`` into ``table`` and report what each date changed.
+
+    The result equals loading the dates one after another with
+    :func:`stage_weather`, but takes one job however many files have landed:
+    the staged row of a city and day after each load is the greatest version
+    seen so far.  ``staged`` holds rows of earlier loads.  Per ``load_date``:
+    ``file_rows`` counts objects; ``inserted``, ``updated`` and ``unchanged``
+    count distinct city and day pairs, a pair being updated when its staged row
+    changed in any column but ``loaded_at``.  Files that hold only ``null`` add
+    nothing; unreadable JSON fails the load.
+    """
+    keys = ["city_name", "observation_date"]
+    values = [c for c in WEATHER_COLUMNS if c not in (*keys, "loaded_at", *WEATHER_MEASURES)]
+    version = F.struct("loaded_at", *WEATHER_MEASURES, *values)
+    rows = json_load(spark, folder, WEATHER_FILE_SCHEMA).withColumn("load_date", F.col("load_date").cast("date"))
+    loads = rows.groupBy(*keys, "load_date").agg(F.count(F.lit(1)).alias("objects"), F.max(version).alias("version"))
+    if staged is not None:
+        loads = loads.unionByName(staged.select(*keys, F.lit(None).cast("date").alias("load_date"),
+                                                F.lit(0).cast("long").alias("objects"), version.alias("version")))
+    by_load = Window.partitionBy(*keys).orderBy(F.col("load_date").asc_nulls_first())
+    states = loads.withColumn("after", F.max("version").over(by_load)).withColumn(
+        "before", F.lag("after").over(by_load)).checkpoint()
+
+    latest = states.groupBy(*keys).agg(F.max("after").alias("row")).select(*keys, "row.*")
+    latest.select(*WEATHER_COLUMNS).write.parquet(table)
+    new = F.col("before").isNull()
+    same = F.col("after").dropFields("loaded_at").eqNullSafe(F.col("before").dropFields("loaded_at"))
+    return states.where(F.col("load_date").isNotNull()).groupBy("load_date").agg(
+        F.sum("objects").alias("file_rows"), F.count_if(new).alias("inserted"),
+        F.count_if(~new & ~same).alias("updated"), F.count_if(~new & same).alias("unchanged"))
+
+
 def daily_weather_obt(staged: DataFrame, countries: DataFrame) -> DataFrame:
     """One big table: zero-filled rain and wind, mean temperature, country attributes on the exact code."""
     w = staged.where(F.col("temp_max_c").isNotNull())

@@ -45,9 +45,16 @@ def csv_infer_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 
 def json_load(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
-    """JSON files holding one object or an array of objects; all-NULL rows (``null`` files) dropped."""
-    df = spark.read.schema(schema).option("multiLine", multiline).json(path)
-    return df.dropna(how="all")
+    """JSON files holding one object or an array of objects; all-NULL rows (``null`` files) dropped.
+
+    Partition columns named by the folders are added; unreadable JSON fails the load.
+    """
+    broken = F.col("_unread")
+    df = (spark.read.schema(T.StructType([*schema.fields, T.StructField("_unread", T.StringType())]))
+          .option("multiLine", multiline).option("columnNameOfCorruptRecord", "_unread").json(path))
+    readable = F.when(broken.isNull(), True).when(broken.rlike(r"^\s*(null)?\s*$"), False).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable JSON: "), F.left(broken, F.lit(200)))).cast("boolean"))
+    return df.where(readable).drop("_unread").dropna(how="all", subset=schema.fieldNames())
 
 
 def writer_tasks(spark: SparkSession) -> int:

@@ -7,17 +7,15 @@ with a checkpoint, so a stopped query resumes where it left off.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators.joins import normalized_lookup_join
 from ledgerline.operators.loading import replace_partitions
+from ledgerline.operators.picks import earliest_per_key
 from ledgerline.sources.tables import path_exists
 from ledgerline.plans import shop
 
@@ -32,6 +30,7 @@ PAYLOAD_SCHEMA = T.StructType([
 
 VERSION_COLUMNS = ["payload_id", "position", "request_date", "fetched_at", "order_id", "store_id", "product_id",
                    "quantity", "unit_price_eur", "source_updated_at"]
+VERSION_KEY = ["order_id", "source_updated_at"]
 DEDUP_COLUMNS = ["order_id", "source_updated_at", "payload_id", "position", "fetched_at", "request_date", "store_id",
                  "product_id", "quantity", "unit_price_eur"]
 DEDUP_SCHEMA = T.StructType([
@@ -82,34 +81,46 @@ def to_table(df: DataFrame, path: str, checkpoint: str, available_now: bool = Tr
     return writer.start()
 
 
-def _first_copy(delay_ms: int):
-    def pick(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches if not b.empty]
-        if state.exists or not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        first = rows.sort_values(["fetched_at", "payload_id", "position"], kind="mergesort").head(1)
-        fetched_ms = int(pd.Timestamp(first["fetched_at"].iloc[0]).value // 1_000_000)
-        state.update((fetched_ms,))
-        state.setTimeoutTimestamp(fetched_ms + delay_ms)
-        yield first[DEDUP_COLUMNS]
-    return pick
+class FirstCopies:
+    """``foreachBatch`` handler: append each version's earliest copy, unless one was stored before.
+
+    The table is partitioned by epoch and fetch day and is itself the memory
+    of what was seen: a batch is compared only with days that lie within
+    ``delay`` before its first fetch, so older ones drop out of every later
+    lookup.  A retried epoch writes its own folder again and looks only at
+    earlier epochs.
+    """
 
+    def __init__(self, path: str, delay: dt.timedelta):
+        self.path, self.delay = path, delay
 
-def dedup_versions(versions: DataFrame, delay: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
-    """One row per (order_id, source_updated_at): its earliest-fetched copy.
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        first = earliest_per_key(batch.select(*DEDUP_COLUMNS), VERSION_KEY, ["fetched_at", "payload_id", "position"])
+        if epoch and path_exists(spark, self.path):
+            since = batch.agg(F.to_date(F.min("fetched_at") - F.lit(self.delay))).first()[0]
+            seen = read_first_copies(spark, self.path, DEDUP_COLUMNS + ["epoch", "fetched_on"]).where(
+                (F.col("epoch") < epoch) & (F.col("fetched_on") >= F.lit(since)))
+            same = [first[k].eqNullSafe(seen[k]) for k in VERSION_KEY]
+            first = first.join(seen, same, "left_anti")
+        first.withColumn("fetched_on", F.to_date("fetched_at")).write.mode("overwrite").partitionBy("fetched_on").parquet(
+            f"{self.path}/epoch={epoch}")
 
-    ``versions`` comes from :func:`raw_versions` (no watermark yet).  A key's state holds only the fact that it was emitted and expires, by
-    event-time timeout, once the watermark is ``delay`` past its first fetch.
+
+def read_first_copies(spark: SparkSession, path: str, columns: list[str] = DEDUP_COLUMNS) -> DataFrame:
+    schema = T.StructType([*DEDUP_SCHEMA.fields, T.StructField("epoch", T.LongType()), T.StructField("fetched_on", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
+def dedup_to_table(versions: DataFrame, path: str, checkpoint: str,
+                   delay: dt.timedelta = dt.timedelta(days=30)) -> StreamingQuery:
+    """Store one row per (order_id, source_updated_at): its earliest-fetched copy.
+
+    ``versions`` comes from :func:`raw_versions`; copies arrive in fetch order,
+    at most ``delay`` after the first.  Read with :func:`read_first_copies`.
     """
-    delay_ms = int(delay.total_seconds() * 1000)
-    watermarked = versions.withWatermark("fetched_at", f"{int(delay.total_seconds())} seconds")
-    return watermarked.groupBy("order_id", "source_updated_at").applyInPandasWithState(
-        _first_copy(delay_ms), DEDUP_SCHEMA, T.StructType([T.StructField("first_fetched_ms", T.LongType())]),
-        "append", GroupStateTimeout.EventTimeTimeout)
+    return (versions.writeStream.foreachBatch(FirstCopies(path, delay)).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 class OpenDayRefresh:

@@ -64,3 +64,40 @@ def test_country_edge_cases(spark):
     r = {x["name"]: x for x in weather.density_ranking(df).collect()}
     assert r["Alfa"]["area"] == 0 and float(r["Alfa"]["density"]) == 0 and r["Alfa"]["region"] == "Europe"
     assert r["Beta"]["population"] == 0 and r["Beta"]["region"] == "Asia"
+
+
+def _file(folder, day, text):
+    target = folder / f"load_date={day}"
+    target.mkdir(parents=True)
+    (target / "weather.json").write_text(text)
+
+
+def _day(date, high, loaded):
+    return (f'{{"city_name":"Tartu","country_code":"EST","latitude":58.3801,"observation_date":"{date}",'
+            f'"temp_max_c":{high},"loaded_at":"{loaded}T06:00:00Z"}}')
+
+
+def test_weather_files_are_loaded_in_date_order_and_reported(spark, tmp_path):
+    files = tmp_path / "files"
+    _file(files, "2024-01-02", _day("2024-01-01", 1.5, "2024-01-02"))
+    _file(files, "2024-01-03", f'[{_day("2024-01-01", 2.5, "2024-01-03")},\n{_day("2024-01-02", 0.1, "2024-01-03")}]')
+    repeat = _day("2024-01-02", 0.1, "2024-01-04")
+    _file(files, "2024-01-04", f"[{repeat},{repeat}]")
+    _file(files, "2024-01-05", "null\n")
+    report = weather.load_weather_files(spark, str(files), str(tmp_path / "staged"))
+    assert [tuple(r)[1:] for r in report.orderBy("load_date").collect()] == [(1, 1, 0, 0), (2, 1, 1, 0), (2, 0, 0, 1)]
+    staged = spark.read.parquet(str(tmp_path / "staged"))
+    assert [(str(r[0]), str(r[1])) for r in staged.orderBy("observation_date").select("observation_date", "temp_max_c").collect()] \
+        == [("2024-01-01", "2.5"), ("2024-01-02", "0.1")]
+
+    last = tmp_path / "last"
+    _file(last, "2024-01-04", f"[{repeat},{repeat}]")
+    again = weather.load_weather_files(spark, str(last), str(tmp_path / "again"), staged)
+    assert [tuple(r)[1:] for r in again.collect()] == [(2, 0, 0, 1)]
+    assert sorted(spark.read.parquet(str(tmp_path / "again")).collect()) == sorted(staged.collect())
+
+
+def test_broken_weather_file_fails_the_load(spark, tmp_path):
+    _file(tmp_path / "files", "2024-01-02", '[{"city_name":"Tartu","observa')  # cut off on purpose
+    with pytest.raises(Exception, match="unreadable JSON"):
+        weather.load_weather_files(spark, str(tmp_path / "files"), str(tmp_path / "staged"))
