@@ -1,10 +1,9 @@
 """Find documents that contain benchmark items, even with their numbers and names changed.
 
 Texts become templates: numbers, names and units turn into typed placeholders
-and other words into lower case.  Every window of a benchmark template is
-hashed; a document contributes each ``WINDOW``-th window only, which still
-meets any shared run of two windows.  The hashes are joined, and places where
-at least ``HITS`` windows line up are checked word by word: enough words must
+and other words into lower case.  Every window of the templates of items and
+documents is hashed.  The hashes are joined, and places where at least
+``HITS`` windows line up are checked word by word: enough words must
 agree, and the values behind the placeholders must translate consistently (one
 value of the item always becomes the same value in the document).
 """
@@ -24,6 +23,10 @@ SPACE = r"[\x20\x09-\x0D]+"
 UNITS = ("mm cm m km g kg mg l ml s sec min h hr hrs day days hour hours minute minutes second seconds week weeks month "
          "months year years km/h mph mile miles foot feet inch inches pound pounds ounce ounces dollar dollars euro euros "
          "cent cents percent meter meters litre litres liter liters gram grams degree degrees")
+OPENERS = ("A An The This That These Those There Here I You He She It We They My Your His Her Its Our Their If When While "
+           "After Before Since Because Then Now How What Which Who Whose Where Why In On At By For From To Of With And Or But "
+           "So As Each Every All Both Some Many Most One Two Three Is Are Was Were Do Does Did Can Could Will Would Should "
+           "Has Have Had Find Calculate Given Suppose Let Not No")     # begin sentences without being names
 
 
 def words_of(text: Column) -> Column:
@@ -34,18 +37,21 @@ def words_of(text: Column) -> Column:
 def template_of(text: Column) -> Column:
     """The words of a text with numbers, names and units as ``<n>``, ``<name>`` and ``<unit>``, others in lower case.
 
-    A name is a capitalised word after a word that does not end a sentence; a
-    unit counts only after a number.
+    A name is a capitalised word after a word that does not end a sentence, or
+    one that begins a sentence and is no common opener; a unit counts only after
+    a number.
     """
     numbers = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\S)[^\s\p{L}0-9]*+[0-9][^\s\p{L}]*+(?!\S)", "<n>")
-    names = F.regexp_replace(numbers, r"(?<=[\p{Ll}>,;]\x20)\p{Lu}[\p{L}'-]*+", "<name>")
+    opener = rf"(?:{'|'.join(OPENERS.split())})(?![\p{{L}}'-])"
+    names = F.regexp_replace(numbers, rf"(?=\p{{Lu}})(?:(?<=[\p{{Ll}}>,;]\x20)|(?<![^\x20\x09-\x0D])(?<!\p{{Lu}}\x20)(?!{opener}))"
+                                      r"\p{Lu}[\p{L}'-]*+", "<name>")
     units = F.regexp_replace(F.lower(names), rf"(?<=<n>\x20)(?:{'|'.join(UNITS.split())})(?![\p{{L}}/])", "<unit>")
     return F.filter(F.split(units, SPACE), lambda w: w != "")
 
 
-def _windows(template: Column, step: int) -> Column:
+def _windows(template: Column) -> Column:
     """Hashes of the windows of a stored ``template`` column (an expression would be worked out anew per window)."""
-    starts = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(1), F.size(template) - WINDOW + 1, F.lit(step)))
+    starts = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(1), F.size(template) - WINDOW + 1))
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(template, i, WINDOW)).alias("hash")))
 
 
@@ -62,10 +68,10 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, id_col: s
     items = benchmark.where(F.col(item_text_col).isNotNull()).select(
         F.col(item_col).alias("item"), template_of(F.col(item_text_col)).alias("item_template"),
         words_of(F.col(item_text_col)).alias("item_words")).where(F.size("item_template") >= AGREEING)
-    theirs = items.select("item", F.explode(_windows(F.col("item_template"), 1)).alias("w")).select(
+    theirs = items.select("item", F.explode(_windows(F.col("item_template"))).alias("w")).select(
         "item", F.col("w.at").alias("item_at"), "w.hash")
     templates = keyed.select("id", "text_hash", template_of(F.col("text")).alias("template"))
-    ours = templates.select("id", "text_hash", F.explode(_windows(F.col("template"), WINDOW)).alias("w")).select(
+    ours = templates.select("id", "text_hash", F.explode(_windows(F.col("template"))).alias("w")).select(
         "id", "text_hash", F.col("w.at").alias("at"), "w.hash")
     lines = ours.join(theirs, "hash").groupBy("id", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.count_distinct("at").alias("hits")).where(F.col("hits") >= HITS)

@@ -23,6 +23,17 @@ def test_leaks_with_consistent_values_are_found(spark):
     assert dc.drop_contaminated(docs, items.limit(0)).count() == len(texts)
 
 
+def test_short_sentences_with_other_names_and_numbers_are_found(spark):
+    item = "Anna has 12 apples. Boris has 5 apples. Clara has 3 apples. How many are there?"
+    renamed = "David has 31 apples. Edgar has 8 apples. Fiona has 4 apples. How many are there?"
+    short = "we count red and blue stones here"
+    docs = spark.createDataFrame([(i, f"{'x ' * i}{renamed}") for i in range(4)] + [(4 + i, f"{'x ' * i}{short} today") for i in range(4)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, f"{short} today")], "item_id long, text string")
+    got = {(r["id"], r["item"]) for r in dc.contaminated_documents(docs, items).collect()}
+    assert got == {(i, 1 + i // 4) for i in range(8)}
+
+
 def test_every_passage_of_the_benchmark_is_found(spark, root):
     folder = f"{root}/sf0.01"
     clean = lambda t: " ".join((t or "").lower().split())
