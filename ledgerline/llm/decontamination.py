@@ -5,7 +5,8 @@ and other words into lower case.  Every window of the templates of items and
 documents is hashed.  The hashes are joined, and places where at least
 ``HITS`` windows line up are checked word by word: enough words must
 agree, and the values behind the placeholders must translate consistently (one
-value of the item always becomes the same value in the document).
+value of the item always becomes the same value in the document, and two names
+never become one; numbers and units may coincide).
 """
 
 from __future__ import annotations
@@ -83,12 +84,12 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, id_col: s
     both = F.sequence(F.greatest(F.lit(1), 1 - F.col("shift")),
                       F.least(F.size("item_template"), F.size("template") - F.col("shift")))
     same = F.filter(both, lambda i: F.get("item_template", i - 1) == F.get("template", i + F.col("shift") - 1))
-    slots = F.array_distinct(F.transform(
-        F.filter("same", lambda i: F.get("item_template", i - 1).startswith("<")),
+    values = lambda placeholder: F.array_distinct(F.transform(
+        F.filter("same", lambda i: F.get("item_template", i - 1).startswith(placeholder)),
         lambda i: F.struct(F.get("item_words", i - 1).alias("item"), F.get("words", i + F.col("shift") - 1).alias("here"))))
-    checked = found.withColumn("same", same).withColumn("slots", slots)
+    checked = found.withColumn("same", same).withColumn("slots", values("<")).withColumn("names", values("<name>"))
     consistent = (F.size(F.array_distinct("slots.item")) == F.size("slots")) & (
-        F.size(F.array_distinct("slots.here")) == F.size("slots"))
+        F.size(F.array_distinct("names.here")) == F.size("names"))
     return checked.where((F.size("same") >= AGREEING) & consistent).groupBy("id", "text_hash", "item").agg(
         F.max(F.size("same")).alias("words"), F.min(F.size(F.filter("slots", lambda s: s["item"] != s["here"]))).alias("changed"))
 

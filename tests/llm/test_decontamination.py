@@ -34,6 +34,15 @@ def test_short_sentences_with_other_names_and_numbers_are_found(spark):
     assert got == {(i, 1 + i // 4) for i in range(8)}
 
 
+def test_numbers_may_coincide_but_names_may_not(spark):
+    item = "Then Anna puts 3 apples and 5 pears into the basket that Boris has brought along"
+    texts = ["Then Clara puts 4 apples and 4 pears into the basket that David has brought along",
+             "Then Clara puts 4 apples and 6 pears into the basket that Clara has brought along"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r["id"] for r in dc.contaminated_documents(docs, items).collect()] == [0]
+
+
 def test_every_passage_of_the_benchmark_is_found(spark, root):
     folder = f"{root}/sf0.01"
     clean = lambda t: " ".join((t or "").lower().split())
