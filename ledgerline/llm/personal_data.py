@@ -1,12 +1,12 @@
 """Find personal data, and the words that would give it away, and remove both.
 
 E-mail and IP addresses, card and phone numbers are protected entities.  A
-word beside an entity can reveal it too.  How much it reveals is measured over
-the whole corpus: the pointwise mutual information of word and entity, as a
-share of the entity's information content.  A word that occurs with one entity
-and hardly anywhere else discloses nearly all of it; common words disclose
-nothing.  Entities are replaced by their kind, disclosing words by a general
-placeholder.
+word that shares documents with an entity can reveal it too.  How much it
+reveals is measured over the whole corpus: the pointwise mutual information of
+word and entity, as a share of the entity's information content.  A word that
+occurs with one entity and hardly anywhere else discloses nearly all of it;
+common words disclose nothing.  Entities are replaced by their kind, disclosing
+words by a general placeholder, wherever they stand in the entity's documents.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-WORD = r"[^\x20\x09-\x0D]++"
 SPACE = r"[\x20\x09-\x0D]++"
-CONTEXT = 60        # characters on either side of an entity whose whole words are its context
-SUPPORT = 3         # distinct contexts in which a word must accompany an entity
+SUPPORT = 3         # distinct texts in which a word must accompany an entity
 DISCLOSED = 0.8     # share of an entity's information from which a word is removed
 
 
@@ -59,47 +57,56 @@ def personal_spans(text: Column) -> Column:
                                           F.contains(text, F.lit("+")))))
 
 
-def _context_words(text: Column, entity: Column) -> Column:
-    """Words that lie whole within ``CONTEXT`` characters before or after an entity, with their places."""
-    left_from = F.greatest(entity["start"] - CONTEXT, F.lit(0))
-    before = F.substring(text, (left_from + 1).cast("int"), (entity["start"] - left_from).cast("int"))
-    after = F.substring(text, (entity["end"] + 1).cast("int"), F.lit(CONTEXT))
-    shifted = lambda spans, by: F.transform(spans, lambda s: F.struct(
-        (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.lower(s["value"]).alias("word")))
-    left = F.filter(shifted(pattern_spans(before, WORD), left_from),
-                    lambda w: ((w["start"] > left_from) | (left_from == 0)) & (w["end"] < entity["start"]))
-    right = F.filter(shifted(pattern_spans(after, WORD), entity["end"]),
-                     lambda w: (w["start"] > entity["end"]) & ((w["end"] < entity["end"] + CONTEXT) | (w["end"] == F.length(text))))
-    return F.concat(left, right)
+def _distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.filter(F.split(F.lower(text), SPACE), lambda w: w != ""))
 
 
-def disclosing_words(contexts: DataFrame, texts: DataFrame, text_col: str) -> DataFrame:
-    """Pairs ``entity``, ``word`` where the word discloses the entity.
+def disclosing_words(mentions: DataFrame, texts: DataFrame, text_col: str) -> DataFrame:
+    """Rows ``number``, ``word``: words that disclose an entity of that document.
 
-    ``contexts`` has ``entity``, ``context`` (a hash of the surroundings, so that
-    copies of one passage count once) and ``word``.
+    ``mentions`` has ``number``, ``text`` and ``entities`` (distinct hashes) of
+    every document that holds entities.  Copies of a text count once where word
+    and entity meet.
     """
-    pairs = contexts.groupBy("entity", "word", "context").agg(F.lit(1).alias("one")).groupBy("entity", "word").agg(
-        F.count("*").alias("together"))
-    often = stored(pairs.where(F.col("together") >= SUPPORT), "companions")
-    if often.isEmpty():
-        return often.select("entity", "word")
-    entities = contexts.join(often.select("entity").distinct(), "entity", "left_semi").groupBy("entity").agg(
-        F.count_distinct("context").alias("entity_count"))
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower(text_col), SPACE))).alias("word"))
-    words = words.groupBy("word").agg(F.count("*").alias("word_count"))
+    keyed = mentions.select("number", F.xxhash64("text").alias("copy"), F.explode("entities").alias("entity"))
+    entities = keyed.groupBy("entity", "copy").agg(F.count("*").alias("rows")).groupBy("entity").agg(
+        F.count("*").alias("entity_count"), F.sum("rows").alias("entity_rows")).where(F.col("entity_count") >= SUPPORT)
     total = texts.count()
-    shared = F.log(F.col("together") * total / (F.col("entity_count") * F.greatest("word_count", "together")))
+    # A word can disclose an entity only if at most so many documents hold it: those of the entity, and a few others.
     content = F.log(F.lit(total) / F.col("entity_count"))
-    return often.join(entities, "entity").join(words, "word").where(
-        (content > 0) & (shared >= DISCLOSED * content)).select("entity", "word")
+    most = F.col("entity_rows") + F.col("entity_count") * F.exp((1 - DISCLOSED) * content)
+    known = stored(keyed.join(entities.where(content > 0).withColumn("most", most), "entity"), "known_entities")
+    limit = known.agg(F.max("most")).first()[0]
+    if limit is None:
+        return known.select("number", F.col("entity").alias("word"))
+    words = texts.select(F.explode(_distinct_words(F.col(text_col))).alias("word")).groupBy("word").agg(
+        F.count("*").alias("word_rows")).where(F.col("word_rows").between(SUPPORT, limit))
+    held = mentions.join(known.select("number").distinct(), "number", "left_semi").select(
+        "number", F.explode(_distinct_words(F.col("text"))).alias("word"))
+    pairs = stored(held.join(words, "word").join(known, "number").where(F.col("word_rows") <= F.col("most")).select(
+        "number", "copy", "entity", "entity_count", "word", "word_rows"), "companions")
+    counted = pairs.groupBy("entity", "word", "copy").agg(
+        F.count("*").alias("rows"), F.first("entity_count").alias("entity_count"), F.first("word_rows").alias("word_rows")).groupBy(
+        "entity", "word").agg(F.count("*").alias("together"), F.sum("rows").alias("rows"),
+                              F.first("entity_count").alias("entity_count"), F.first("word_rows").alias("word_rows"))
+    word_count = F.greatest("word_rows", "together")
+    shared = F.log(F.col("together") * total / (F.col("entity_count") * word_count))
+    disclosing = counted.where((F.col("together") >= SUPPORT) & (shared >= DISCLOSED * content)).select("entity", "word")
+    return pairs.join(disclosing, ["entity", "word"], "left_semi").select("number", "word").distinct()
+
+
+def _term_pattern(text: Column, terms: Column) -> Column:
+    """Pattern of all whole words of ``text`` whose lower case is among ``terms``."""
+    found = F.filter(F.array_distinct(F.split(text, SPACE)), lambda w: F.array_contains(terms, F.lower(w)))
+    quoted = F.transform(found, lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    return F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
 
 
 def find_personal_data(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Personal data of every row: ``row`` (a struct of the input's columns), ``base`` and ``spans``.
 
-    ``base`` holds the entities and ``spans`` adds the disclosing words beside
-    them (kind ``term``), both by kind, then start.  Rows keep their number; a
+    ``base`` holds the entities and ``spans`` adds the disclosing words of the
+    document (kind ``term``), both by kind, then start.  Rows keep their number; a
     null or empty text has no spans.
     """
     text = F.col(text_col)
@@ -107,18 +114,14 @@ def find_personal_data(df: DataFrame, text_col: str = "text") -> DataFrame:
     marked = df.select(row, personal_spans(text).alias("base"))
     clean = marked.where(F.size("base") == 0)
     held = stored(marked.where(F.size("base") > 0).withColumn("number", F.monotonically_increasing_id()), "entities")
-    beside = held.select("number", "base", F.explode("base").alias("found"), F.col(f"row.{text_col}").alias("text")).select(
-        "number", F.sha2("found.value", 256).alias("entity"), _context_words(F.col("text"), F.col("found")).alias("words"),
-        "base")
-    beside = stored(beside.withColumn("context", F.xxhash64(F.col("words.word"))).select(
-        "number", "entity", "context", "base", F.explode("words").alias("word")).where(
-        ~F.exists("base", lambda b: (F.col("word.start") < b["end"]) & (b["start"] < F.col("word.end")))).select(
-        "number", "entity", "context", "word.word", "word.start", "word.end"), "contexts")
-    terms = beside.join(disclosing_words(beside, df, text_col), ["entity", "word"]).groupBy("number").agg(
-        F.array_sort(F.collect_set(F.struct(F.lit(len(KINDS)).alias("rank"), "start", "end", F.lit("term").alias("kind"),
-                                            F.col("word").alias("value")))).alias("terms"))
-    found = held.join(terms, "number", "left").select(
-        "row", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.concat("base", "terms")).alias("spans"))
+    mentions = held.select("number", F.col(f"row.{text_col}").alias("text"), F.array_distinct(
+        F.transform("base", lambda b: F.sha2(b["value"], 256))).alias("entities"))
+    terms = disclosing_words(mentions, df, text_col).groupBy("number").agg(F.collect_set("word").alias("terms"))
+    inner = F.col(f"row.{text_col}")
+    places = F.filter(of_kind("term", len(KINDS), pattern_spans(inner, F.col("pattern"))),
+                      lambda w: ~F.exists("base", lambda b: (w["start"] < b["end"]) & (b["start"] < w["end"])))
+    found = held.join(terms, "number", "left").withColumn("pattern", _term_pattern(inner, F.col("terms"))).select(
+        "row", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.concat("base", places)).alias("spans"))
     return found.unionByName(clean.withColumn("spans", F.col("base")))
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 SPAN = "struct<start:bigint,end:bigint,value:string>"
 
 
-def pattern_spans(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None,
+def pattern_spans(text: Column, pattern: str | Column, keep: Callable[[Column], Column] | None = None,
                   hint: Column | None = None) -> Column:
     """Leftmost non-overlapping matches of a Java pattern: ``start``, ``end`` (exclusive, code points), ``value``.
 
+    A column as ``pattern`` gives every row its own.
     ``keep`` drops matches after they were found, so a dropped match still uses
     up its text.  ``hint`` is a cheap test without which no match can exist.
     The text between matches and the matches themselves alternate, so their
@@ -32,7 +33,8 @@ def pattern_spans(text: Column, pattern: str, keep: Callable[[Column], Column] |
 
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
     spans = F.aggregate(found, start, step, lambda state: state["spans"])
-    possible = text.rlike(pattern) if hint is None else hint & text.rlike(pattern)
+    matches = F.rlike(text, F.lit(pattern))
+    possible = matches if hint is None else hint & matches
     return F.coalesce(F.when(possible, spans).otherwise(none), F.array().cast(f"array<{SPAN}>"))
 
 

@@ -57,6 +57,15 @@ def test_words_that_disclose_an_entity_go_with_it(spark):
     assert personal_data.sanitise(df.limit(0)).count() == 0
 
 
+def test_disclosing_words_go_from_the_whole_document(spark):
+    far = " ".join(["the list of day on wrote"] * 10)
+    rows = [(i, f"Zorbla+\\E day {i} {far} a@mail.example.com {far} zorbla+\\e on") for i in range(4)]
+    rows += [(20 + i, f"the {i} list of day on wrote") for i in range(60)]
+    got = dict(personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {i: t.replace("Zorbla+\\E", "[TERM]").replace("zorbla+\\e", "[TERM]").replace("a@mail.example.com", "[EMAIL]")
+                   for i, t in rows}
+
+
 def test_overlapping_spans_leave_one_mark(spark):
     spans = F.array(*[F.struct(F.lit(s).cast("long").alias("start"), F.lit(e).cast("long").alias("end"), F.lit(k).alias("kind"))
                       for s, e, k in ((4, 8, "phone"), (2, 6, "card"), (9, 10, "ip"))])
