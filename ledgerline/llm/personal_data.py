@@ -66,7 +66,8 @@ def disclosing_words(mentions: DataFrame, texts: DataFrame, text_col: str) -> Da
 
     ``mentions`` has ``number``, ``text`` and ``entities`` (distinct hashes) of
     every document that holds entities.  Copies of a text count once where word
-    and entity meet.
+    and entity meet, and so never against the word; elsewhere every document
+    that holds the word counts.
     """
     keyed = mentions.select("number", F.xxhash64("text").alias("copy"), F.explode("entities").alias("entity"))
     entities = keyed.groupBy("entity", "copy").agg(F.count("*").alias("rows")).groupBy("entity").agg(
@@ -89,7 +90,7 @@ def disclosing_words(mentions: DataFrame, texts: DataFrame, text_col: str) -> Da
         F.count("*").alias("rows"), F.first("entity_count").alias("entity_count"), F.first("word_rows").alias("word_rows")).groupBy(
         "entity", "word").agg(F.count("*").alias("together"), F.sum("rows").alias("rows"),
                               F.first("entity_count").alias("entity_count"), F.first("word_rows").alias("word_rows"))
-    word_count = F.greatest("word_rows", "together")
+    word_count = F.col("together") + F.col("word_rows") - F.col("rows")
     shared = F.log(F.col("together") * total / (F.col("entity_count") * word_count))
     disclosing = counted.where((F.col("together") >= SUPPORT) & (shared >= DISCLOSED * content)).select("entity", "word")
     return pairs.join(disclosing, ["entity", "word"], "left_semi").select("number", "word").distinct()

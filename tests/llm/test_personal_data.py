@@ -66,6 +66,13 @@ def test_disclosing_words_go_from_the_whole_document(spark):
                    for i, t in rows}
 
 
+def test_copies_do_not_count_against_a_disclosing_word(spark):
+    rows = [(i, f"Zorbla a@mail.example.com wrote {i}") for i in [0, 1, *[2] * 100]]
+    rows += [(200 + i, f"somebody wrote {i % 7} today") for i in range(900)]
+    got = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("text like '[TERM] [EMAIL] wrote%'").count() == 102
+
+
 def test_overlapping_spans_leave_one_mark(spark):
     spans = F.array(*[F.struct(F.lit(s).cast("long").alias("start"), F.lit(e).cast("long").alias("end"), F.lit(k).alias("kind"))
                       for s, e, k in ((4, 8, "phone"), (2, 6, "card"), (9, 10, "ip"))])
