@@ -74,34 +74,39 @@ def fingerprint(text: bytes) -> bytes:
     return np.packbits(np.unpackbits(low[:, None], axis=1, count=BITS, bitorder="little")).tobytes()
 
 
-def with_fingerprints(df: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+def likeness(a: bytes, b: bytes) -> float:
+    """Estimated share of common shingles (Jaccard similarity) of two fingerprints, 0 to 1."""
+    differing = np.unpackbits(np.frombuffer(a, np.uint8) ^ np.frombuffer(b, np.uint8)).reshape(-1, BITS).any(1)
+    chance = 2.0 ** -BITS
+    return max(0.0, float(1 - differing.mean() - chance) / (1 - chance))
+
+
+def with_fingerprints(df: DataFrame, texts: Mapping[str, str], alike: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add a binary fingerprint per entry of ``texts`` (new column: text column); text columns are dropped.
 
-    A null text counts as empty.  Rows and their order stay, and so do all
-    other columns; a new column replaces one of the same name.
+    An entry of ``alike`` (new column: two fingerprint columns) adds the
+    likeness of two of them.  A null text counts as empty.  Rows and their
+    order stay, and so do all other columns; a new column replaces one of the
+    same name.
     """
-    kept = [c for c in df.columns if c not in texts and c not in texts.values()]
-    schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(c, T.BinaryType()) for c in texts])
+    alike = alike or {}
+    new, places = [*texts, *alike], [[list(texts).index(c) for c in pair] for pair in alike.values()]
+    kept = [c for c in df.columns if c not in new and c not in texts.values()]
+    schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(c, T.BinaryType()) for c in texts]
+                          + [T.StructField(c, T.DoubleType()) for c in alike])
     inputs = [F.coalesce(F.col(c), F.lit("")).cast("binary").alias(f"text {i}") for i, c in enumerate(texts.values())]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sources = batch.columns[len(kept):]
-            prints = [[fingerprint(text.as_py()) for text in row] for row in zip(*sources)]
-            new = [pa.array([p[i] for p in prints], pa.binary()) for i in range(len(texts))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *new], [*kept, *texts])
+            prints = [[fingerprint(text.as_py()) for text in row] for row in zip(*batch.columns[len(kept):])]
+            columns = [pa.array([p[i] for p in prints], pa.binary()) for i in range(len(texts))]
+            columns += [pa.array([likeness(p[i], p[j]) for p in prints], pa.float64()) for i, j in places]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *columns], [*kept, *new])
 
     return df.select(*kept, *inputs).mapInArrow(add, schema)
 
 
-def _matches(a: bytes, b: bytes) -> float:
-    differing = np.unpackbits(np.frombuffer(a, np.uint8) ^ np.frombuffer(b, np.uint8)).reshape(-1, BITS).any(1)
-    return 1 - differing.mean()
-
-
 @F.pandas_udf(T.DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Estimated share of common shingles (Jaccard similarity) of two fingerprints, 0 to 1; null if one is null."""
-    chance = 2.0 ** -BITS
-    return pd.Series([None if x is None or y is None else max(0.0, (_matches(x, y) - chance) / (1 - chance))
-                      for x, y in zip(a, b)], dtype="float64")
+def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    """:func:`likeness` of two stored fingerprint columns; null if one is null."""
+    return pd.Series([None if x is None or y is None else likeness(x, y) for x, y in zip(a, b)], dtype="float64")

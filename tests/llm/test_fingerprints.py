@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerline.llm.fingerprints import BINS, BITS, fingerprint, likeness, with_fingerprints
+from ledgerline.llm.fingerprints import BINS, BITS, fingerprint, fingerprint_likeness, with_fingerprints
 
 
 def shared(a: str, b: str) -> float:
@@ -26,9 +26,10 @@ def test_estimates_follow_the_true_similarity(spark):
         base = words(size)
         pairs.append((" ".join(base), " ".join(base[:round(size * rng.random())] + words(size // 3))))
     df = with_fingerprints(spark.createDataFrame([(i, a, b, "x") for i, (a, b) in enumerate(pairs)], "id int, a string, b string, text string"),
-                           {"fa": "a", "fb": "b"})
-    assert df.columns == ["id", "text", "fa", "fb"]
-    found = {r[0]: r[1] for r in df.select("id", likeness("fa", "fb")).collect()}
+                           {"fa": "a", "fb": "b"}, {"near": ("fa", "fb")})
+    assert df.columns == ["id", "text", "fa", "fb", "near"]
+    found = {r["id"]: r["near"] for r in df.collect()}
+    assert found == {r[0]: r[1] for r in df.select("id", fingerprint_likeness("fa", "fb")).collect()}
     errors = np.array([found[i] - shared(a, b) for i, (a, b) in enumerate(pairs)])
     assert abs(errors).max() < 0.15 and abs(errors.mean()) < 0.01
 
@@ -47,4 +48,4 @@ def test_odd_texts(spark):
     assert found[1] == found[2] == found[3] != found[4] == found[5]
     assert {len(f) for f in found.values()} == {BINS * BITS // 8}
     assert df.limit(0).count() == 0
-    assert df.select(likeness("text", F.lit(None).cast("binary")).alias("l")).where("l IS NOT NULL").isEmpty()
+    assert df.select(fingerprint_likeness("text", F.lit(None).cast("binary")).alias("l")).where("l IS NOT NULL").isEmpty()
