@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import date_key, date_parts, date_series
-from ledgerline.operators.keys import dense_keys
+from ledgerline.operators.keys import dense_keys, next_keys
 
 # Day parts by hour of day: morning 6-11, noon 12-13, afternoon 14-17,
 # evening 18-22, night otherwise; business hours are 8-17.
@@ -128,3 +128,32 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, key: Sequence[str], attrs: Se
         surrogate, *key, *attrs, F.col(effective).alias("valid_from"),
         F.lit(OPEN_END_DATE).cast("date").alias("valid_to"), F.lit(True).alias("is_current"))
     return closed.unionByName(opened.select(*closed.columns))
+
+
+def new_members(stored: DataFrame, batch: DataFrame, natural_key: Sequence[str], key_name: str) -> DataFrame:
+    """Members of ``batch`` that ``stored`` lacks, numbered above its greatest key.
+
+    Stored members keep their keys, and a key is never given twice, so loading
+    a batch again finds nothing new.  ``batch`` holds one row per member.
+    Append the result before reading keys from it (see :func:`next_keys`).
+    """
+    return next_keys(batch.join(stored.select(*natural_key), list(natural_key), "left_anti"), stored, key_name)
+
+
+def extend_history(stored: DataFrame, points: DataFrame, key: Sequence[str], at: str, value: str,
+                   surrogate: str) -> DataFrame:
+    """Extend a stored type-2 history by dated observations, several per key if need be.
+
+    ``stored`` has ``surrogate``, ``key``, ``version_no``, ``value``,
+    ``valid_from``, ``valid_to`` and ``is_current``.  Where an observation
+    differs from the open version, that version ends the day before and the
+    next one opens under a new surrogate key.  Versions keep their keys, and
+    repeated observations change nothing.  Returns all versions of the observed
+    keys, to be written before use; other keys stay as stored.
+    """
+    key = list(key)
+    known = stored.join(points.select(*key).distinct(), key, "left_semi")
+    seen = known.select(*key, F.col("valid_from").alias(at), value).unionByName(points.select(*key, at, value))
+    versions, _ = closed_history(seen.groupBy(*key, at).agg(F.max(value).alias(value)), key, at, value)
+    versions = versions.join(known.select(*key, "valid_from", F.col(surrogate).alias("_kept")), [*key, "valid_from"], "left")
+    return next_keys(versions, stored, surrogate).withColumn(surrogate, F.coalesce("_kept", surrogate)).drop("_kept")

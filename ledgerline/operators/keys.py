@@ -61,3 +61,13 @@ def dense_rank_keys(df: DataFrame, order: Sequence[str], key_name: str, partitio
     """Dense rank within each partition group; for groups known to be small."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(key_name, F.dense_rank().over(w).cast("long"))
+
+
+def next_keys(df: DataFrame, stored: DataFrame, key_name: str) -> DataFrame:
+    """Number rows above the greatest key of ``stored``, in one pass and with gaps.
+
+    Tasks number their rows on their own, so a recomputation may number them
+    otherwise: write the result once and read the keys from there.
+    """
+    top = F.coalesce(stored.agg(F.max(key_name)).scalar(), F.lit(0))
+    return df.withColumn(key_name, top + 1 + F.monotonically_increasing_id())

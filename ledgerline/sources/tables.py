@@ -34,3 +34,27 @@ def save_table(df: DataFrame, layer: str, name: str, path: str | None = None) ->
         writer = writer.option("path", path)
     writer.saveAsTable(f"{layer}.{name}")
     return spark.table(f"{layer}.{name}")
+
+
+class VersionedTable:
+    """A Parquet table whose every state has a folder of its own.
+
+    The next state can be computed from the one it replaces, readers keep the
+    state they opened, and a state counts only once it is completely written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema, self.version = spark, path, schema, 0
+        while path_exists(spark, f"{path}/{self.version + 1}/_SUCCESS"):
+            self.version += 1
+
+    def read(self) -> DataFrame:
+        """The newest state; no rows before the first write."""
+        if not self.version:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self.version}")
+
+    def replace(self, df: DataFrame) -> None:
+        columns = self.spark.createDataFrame([], self.schema).columns
+        df.select(*columns).write.mode("overwrite").parquet(f"{self.path}/{self.version + 1}")
+        self.version += 1
