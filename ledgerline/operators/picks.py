@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,24 @@ def lookup_one(df: DataFrame, other: DataFrame, on: Sequence[str], order: Sequen
     pick = latest_per_key if latest else earliest_per_key
     picked = pick(other.select(*cols), on, order).select(*on, *take)
     return df.join(picked, list(on), "left")
+
+
+def latest_earlier(df: DataFrame, other: DataFrame, on: Sequence[str], at: str, other_at: str, take: Sequence[str],
+                   name: str = "earlier") -> DataFrame:
+    """Attach the last row of ``other`` at or before each row's time (a correlated ``ORDER BY .. LIMIT 1``).
+
+    Rows of both sides are merged in time order per key, and every row of ``df``
+    takes the last one of ``other`` before it, so no row is paired with all
+    rows of its key.  Adds the struct ``name`` with ``other_at`` and ``take``
+    (null when there is none; ties go to the greatest ``take``), and
+    ``later_<name>``, the number of rows of ``other`` that come after.
+    """
+    found = F.struct(F.col(other_at), *take)
+    rows = df.select(*on, F.col(at).alias("_at"), F.lit(1).alias("_asks"), F.struct(*df.columns).alias("_row")).unionByName(
+        other.where(F.col(other_at).isNotNull()).select(*on, F.col(other_at).alias("_at"), F.lit(0).alias("_asks"), found.alias(name)),
+        allowMissingColumns=True)
+    key = Window.partitionBy(*on)
+    so_far = key.orderBy("_at", "_asks", name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far),
+                             f"later_{name}": F.count_if(F.col("_asks") == 0).over(key) - F.count_if(F.col("_asks") == 0).over(so_far)})
+    return rows.where("_asks = 1").select("_row.*", name, f"later_{name}")

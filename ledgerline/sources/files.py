@@ -40,8 +40,9 @@ def csv_load(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
 
 
 def csv_infer_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Query a CSV in place with inferred types (exploration only: it reads the file twice)."""
-    return spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
+    """Query a CSV with a header and doubled inner quotes; types are found from the values in a first pass."""
+    return (spark.read.option("header", True).option("sep", sep).option("inferSchema", True)
+            .option("quote", '"').option("escape", '"').csv(path))
 
 
 def json_load(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:

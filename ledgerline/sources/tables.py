@@ -21,21 +21,33 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def save_table(df: DataFrame, layer: str, name: str, path: str | None = None) -> DataFrame:
+def save_table(df: DataFrame, layer: str, name: str, path: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Materialise a query as ``layer.name`` in the session catalog (the layer is a schema).
 
     With ``path`` the table's files live there (an external table), otherwise in
-    the catalog's warehouse folder.
+    the catalog's warehouse folder.  ``mode="append"`` adds rows to a table.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode(mode).format("parquet")
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(f"{layer}.{name}")
     return spark.table(f"{layer}.{name}")
 
 
+def add_table_column(spark: SparkSession, table: str, name: str, kind: str, default: str) -> bool:
+    """Add a column to a stored table; False if it is there already.
+
+    No file is rewritten: rows stored before show ``default`` (a SQL literal),
+    and appended rows bring their own value.
+    """
+    if name in spark.table(table).columns:
+        return False
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({name} {kind} DEFAULT {default})")
+    return True
+
+
 class VersionedTable:
     """A Parquet table whose every state has a folder of its own.
 
