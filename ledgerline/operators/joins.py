@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import normalized
 
 
+BROADCAST_BYTES = 8 << 20  # a side of a join is sent to all tasks up to this measured size
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Size of a row: the bytes of its texts, and 16 for every column."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    return sum(texts, F.lit(16 * len(df.columns)))
+
+
+def broadcast_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for a broadcast join if its measured size allows it, and leave it as it is otherwise."""
+    size = df.agg(F.sum(row_bytes(df))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
+
+
 class DuplicateKeyError(ValueError):
     """A lookup key matches more than one row, so a join would multiply rows."""
 

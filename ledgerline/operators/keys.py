@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.joins import BROADCAST_BYTES, row_bytes
 from ledgerline.session import checkpoint_root
 
 
@@ -28,6 +29,8 @@ def dense_keys(df: DataFrame, order: Sequence[Column | str], key_name: str, star
     after ``distinct``); ties would get arbitrary but distinct numbers.
     ``conflict`` is an optional boolean column; if it is true on any row,
     :class:`ValueError` is raised, from the same job that counts partitions.
+    That job also measures the rows: few enough are marked for broadcast joins,
+    since Spark cannot see that a checkpointed dimension is small.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -40,21 +43,22 @@ def dense_keys(df: DataFrame, order: Sequence[Column | str], key_name: str, star
     })
     positioned = positioned.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33))
     flag = F.count_if("_conflict") if conflict is not None else F.lit(0)
-    stats = sorted((r["_pid"], r["n"], r["bad"]) for r in
-                   positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), flag.alias("bad")).collect())
-    if any(bad for _, _, bad in stats):
+    stats = sorted(tuple(r) for r in positioned.groupBy("_pid").agg(
+        F.count(F.lit(1)), flag, F.sum(row_bytes(df))).collect())
+    if any(bad for _, _, bad, _ in stats):
         raise ValueError(f"conflicting rows while numbering {key_name}")
     offsets, running = [], 0
-    for pid, n, _ in stats:
+    for pid, n, _, _ in stats:
         offsets.append((pid, running))
         running += n
     schema = T.StructType([T.StructField("_pid", T.IntegerType()), T.StructField("_offset", T.LongType())])
     offset_df = spark.createDataFrame(offsets, schema)
     keyed = positioned.join(F.broadcast(offset_df), "_pid")  # one row per partition
-    return keyed.select(
+    keyed = keyed.select(
         (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(key_name),
         *[F.col(c) for c in df.columns],
     )
+    return F.broadcast(keyed) if sum(size for *_, size in stats) <= BROADCAST_BYTES else keyed
 
 
 def dense_rank_keys(df: DataFrame, order: Sequence[str], key_name: str, partition: Sequence[str]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 :func:`build_star` models ``sales_export`` (one row per product line of a
 sale) as five dimensions with dense surrogate keys and a fact table.  The
-reports join the fact back to the dimensions it needs; every dimension is
-far smaller than the fact, so Catalyst broadcasts those under the broadcast
-threshold and shuffles the rest, and AQE splits a skewed customer partition
-(one guest account holds a large share of the lines).
+reports join the fact back to the dimensions it needs.  Dimensions are measured
+as they are numbered: small ones are broadcast, so the fact is not shuffled on
+keys with few values; the rest are shuffled, and AQE splits a skewed customer
+partition (one guest account holds a large share of the lines).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from ledgerline.functions.text import collapse_spaces, first_word, word_remainde
 from ledgerline.operators.dimensional import (
     build_dimension, closed_history, date_dimension_of, time_dimension,
 )
+from ledgerline.operators.joins import broadcast_small
 from ledgerline.operators.keys import dense_keys
 from ledgerline.operators.loading import write_counted
 from ledgerline.plans.reference_sql import cents_sql, half_up_sql
@@ -150,7 +151,7 @@ def payment_dimension(sales: DataFrame) -> DataFrame:
     spark = sales.sparkSession
     known = build_dimension(sales.where(F.col("payment_type").isNotNull()), ["payment_type"], "payment_key")
     unknown = spark.createDataFrame([(UNKNOWN_PAYMENT_KEY, UNKNOWN_PAYMENT)], "payment_key bigint, payment_type string")
-    return known.unionByName(unknown)
+    return broadcast_small(known.unionByName(unknown))
 
 
 def sales_date_dimension(sales: DataFrame) -> DataFrame:
@@ -448,6 +449,16 @@ def customer_dimension_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_dimension(_sales(spark, source_dir))
 
 
+def time_dimension_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hours of the day with their attributes; a sale whose hour has no row fails the job."""
+    hours = time_dimension(spark)
+    lost = _sales(spark, source_dir).select(F.hour("order_ts").alias("hour")).join(F.broadcast(hours), "hour", "left_anti")
+    if not lost.isEmpty():
+        raise ValueError("sales outside the time dimension")
+    return hours.select("time_key", "hour", F.lit("00-59").alias("minute_block"), "day_part",
+                        F.col("is_business_hours").alias("is_business_hour"))
+
+
 def snowflake_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     snow, categories, brands = snowflake_products(product_dimension(_sales(spark, source_dir)))
     work = new_work_dir(spark, "snowflake")

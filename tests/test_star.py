@@ -118,3 +118,16 @@ def test_customer_names_split_and_collapse(spark):
         ("Mari", "Anne Kask", "Premium", "Pärnu")
     assert (got[11]["first_name"], got[11]["last_name"], got[11]["customer_segment"]) == ("Guest", None, None)
     assert [got[10]["customer_key"], got[11]["customer_key"]] == [1, 2]
+
+
+def test_fact_is_not_shuffled_to_small_dimensions(spark, data, monkeypatch):
+    folder, _ = data
+    sales = spark.read.parquet(f"{folder}/sales_export.parquet")
+
+    def joins(df):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        return plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin")
+
+    assert joins(star.build_star(sales).fact) == 0
+    monkeypatch.setattr("ledgerline.operators.keys.BROADCAST_BYTES", 0)
+    assert joins(star.build_star(sales).fact_with("store", "product", "customer")) > 0
