@@ -164,10 +164,11 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
 def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle_words: int = 4,
                           max_bits: int = 4) -> DataFrame:
-    """Group near-duplicate documents: ``id``, ``text_hash``, ``fingerprint`` and ``component_id`` per row.
+    """Group near-duplicate documents: ``id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``root`` per row.
 
     ``component_id`` is the smallest id of the group, null only if every id in
-    it is null.  Rows keep their number: repeated rows, null ids and null texts
+    it is null.  ``root``, the group's smallest fingerprint, tells groups apart
+    even if ids repeat.  Rows keep their number: repeated rows, null ids and null texts
     (fingerprint zero) are grouped like any other.  An empty table gives no rows.
     """
     rows = stored(fingerprints(df, id_col, text_col, shingle_words), "fingerprints")
@@ -176,9 +177,9 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     rooted = prints.join(roots, prints["print"] == roots["node"], "left").select(
         "print", F.coalesce("root", "print").alias("root"), "first_id")
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(components, "root").select("print", "component_id")
+    groups = rooted.join(components, "root").select("print", "component_id", "root")
     return rows.join(groups, "print").select(
-        "id", "text_hash", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+        "id", "text_hash", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "root")
 
 
 def drop_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle_words: int = 4,
@@ -189,11 +190,9 @@ def drop_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     with the smallest text hash.  Rows equal in id and text count as one.
     """
     groups = stored(near_duplicate_groups(df, id_col, text_col, shingle_words=shingle_words, max_bits=max_bits)
-                    .groupBy("id", "text_hash", "component_id", "fingerprint").agg(F.count("*").alias("copies")), "groups")
+                    .groupBy("id", "text_hash", "root").agg(F.count("*").alias("copies")), "groups")
     first = F.min(F.struct(F.col("id").isNull(), "id", "text_hash"))
-    # without any id, a group is named by its fingerprint alone: rows of other fingerprints stay apart
-    group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("name")]
-    kept = groups.groupBy(*group).agg(first.alias("kept")).select("kept.id", "kept.text_hash")
+    kept = groups.groupBy("root").agg(first.alias("kept")).select("kept.id", "kept.text_hash")
     kept = kept.join(groups.select("id", "text_hash", "copies"),
                      kept["id"].eqNullSafe(groups["id"]) & (kept["text_hash"] == groups["text_hash"])).select(
         kept["id"].alias("_kept_id"), kept["text_hash"].alias("_kept_text"), F.col("copies").alias("_kept_copies"))

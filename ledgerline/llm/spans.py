@@ -18,7 +18,9 @@ def pattern_spans(text: Column, pattern: str | Column, keep: Callable[[Column],
     ``keep`` drops matches after they were found, so a dropped match still uses
     up its text.  ``hint`` is a cheap test without which no match can exist.
     The text between matches and the matches themselves alternate, so their
-    lengths add up to the places.  A null text has no spans.
+    lengths add up to the places.  Adding to a list copies it, so matches are
+    taken in runs of about the square root of their number.  A null text has
+    no spans.
     """
     found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
@@ -31,8 +33,16 @@ def pattern_spans(text: Column, pattern: str | Column, keep: Callable[[Column],
         kept = part["value"].isNotNull() & (keep(part["value"]) if keep else F.lit(True))
         return F.struct(end.alias("at"), F.when(kept, F.concat(state["spans"], new)).otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    spans = F.aggregate(found, start, step, lambda state: state["spans"])
+    def placed(parts: Column) -> Column:
+        run = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        runs = F.transform(F.sequence(F.lit(1), F.size(parts), run), lambda first: F.slice(parts, first, run))
+        start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("runs"))
+        return F.aggregate(runs, start, lambda state, some: F.aggregate(
+            some, F.struct(state["at"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")), step,
+            lambda end: F.struct(end["at"].alias("at"), F.concat(state["runs"], F.array(end["spans"])).alias("runs"))),
+            lambda state: F.flatten(state["runs"]))
+
+    spans = F.transform(F.array(found), placed)[0]  # names the matches, so that they are searched for once
     matches = F.rlike(text, F.lit(pattern))
     possible = matches if hint is None else hint & matches
     return F.coalesce(F.when(possible, spans).otherwise(none), F.array().cast(f"array<{SPAN}>"))

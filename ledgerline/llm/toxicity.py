@@ -48,14 +48,14 @@ def terms_of(word: str) -> list[str]:
 class ExampleIndex:
     """Block-max inverted index over labelled TF-IDF vectors."""
 
-    def __init__(self, terms: list[str], ids: list, labels: np.ndarray, counts: list[dict[int, int]]):
+    def __init__(self, terms: list[str], ids: list, labels: np.ndarray, counts: list[dict[int, int]], texts: list[int]):
         held = Counter(t for c in counts for t in c)
         self.terms = {t: k for k, t in enumerate(terms)}
         self.idf = np.array([math.log((len(counts) + 1) / (held[k] + 1)) + 1 for k in range(len(terms))])
         bare = np.array([not c for c in counts], bool)
         self.base = (labels[bare].sum() + 0.5) / (bare.sum() + 10)
         filled = sorted(np.flatnonzero(~bare), key=lambda k: (max(counts[k], key=lambda t: (counts[k][t] * self.idf[t], t)), k))
-        self.ids, self.labels = [ids[k] for k in filled], labels[filled]
+        self.ids, self.texts, self.labels = [ids[k] for k in filled], [texts[k] for k in filled], labels[filled]
         self.blocks = -(-len(filled) // BLOCK)
         self.weights = np.zeros((len(terms), self.blocks * BLOCK), np.float32)
         for place, k in enumerate(filled):
@@ -68,8 +68,8 @@ class ExampleIndex:
         values = np.array([1 + math.log(counts[k]) for k in index]) * self.idf[index]
         return index, values / np.sqrt((values**2).sum())
 
-    def nearest(self, counts: dict[int, int], own_id) -> list[tuple[float, int]]:
-        """(similarity, example) of the nearest examples other than ``own_id``; ties go to the earlier example."""
+    def nearest(self, counts: dict[int, int], own_text: int) -> list[tuple[float, int]]:
+        """(similarity, example) of the nearest examples of another text; ties go to the earlier example."""
         index, values = self.vector(counts)
         bounds = values @ self.maxima[index] + 1e-6
         best: list[tuple[float, int]] = []
@@ -78,12 +78,12 @@ class ExampleIndex:
                 break
             start = int(block) * BLOCK
             near = values @ self.weights[index, start:start + BLOCK]
-            new = [(-float(near[k]), start + int(k)) for k in np.flatnonzero(near > 0) if self.ids[start + k] != own_id]
+            new = [(-float(near[k]), start + int(k)) for k in np.flatnonzero(near > 0) if self.texts[start + k] != own_text]
             best = sorted(best + new)[:NEIGHBOURS]
         return [(-s, k) for s, k in best]
 
-    def score(self, counts: dict[int, int], own_id) -> tuple[float, list[dict]]:
-        near = self.nearest(counts, own_id) if counts else []
+    def score(self, counts: dict[int, int], own_text: int) -> tuple[float, list[dict]]:
+        near = self.nearest(counts, own_text) if counts else []
         weights = np.array([s * s for s, _ in near])
         toxic = self.labels[[k for _, k in near]] if near else np.zeros(0)
         score = (float(weights @ toxic) + self.base) / (float(weights.sum()) + 1)
@@ -145,21 +145,22 @@ def fit_examples(examples: DataFrame) -> ExampleIndex:
             found = [count(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([list(c) for c in found], pa.list_(pa.int32())),
-                 pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], ["id", "toxic", "terms", "counts"])
+                 pa.array([list(c.values()) for c in found], pa.list_(pa.int32())), batch.column(3)],
+                ["id", "toxic", "terms", "counts", "own_text"])
 
-    rows = examples.select("id", "text", "toxic").mapInArrow(
-        vectors, f"id {examples.schema['id'].dataType.simpleString()}, toxic int, terms array<int>, counts array<int>").collect()
-    rows.sort(key=lambda r: r["id"])
+    rows = examples.select("id", "text", "toxic", F.xxhash64("text")).mapInArrow(
+        vectors, f"id {examples.schema['id'].dataType.simpleString()}, toxic int, terms array<int>, counts array<int>, own_text long").collect()
+    rows.sort(key=lambda r: (r["own_text"], r["toxic"], r["id"]))
     return ExampleIndex(terms, [r["id"] for r in rows], np.array([r["toxic"] for r in rows], float),
-                        [dict(zip(r["terms"], r["counts"])) for r in rows])
+                        [dict(zip(r["terms"], r["counts"])) for r in rows], [r["own_text"] for r in rows])
 
 
 def score_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every row: ``row`` (a struct of its columns), ``score`` from 0 to 1 and ``evidence``.
 
     ``labels`` has ``id`` and ``toxic`` (0 or 1); at most ``EXAMPLES`` of the
-    labelled texts, chosen by a hash of their id, are used.  A row's own label
-    is never part of its score.  Null and empty texts get the score of texts
+    labelled texts, chosen by a hash of their id, are used.  The labels of a text
+    and its copies are never part of its score, so equal texts score alike.  Null and empty texts get the score of texts
     without any telling term, and so does every text if no labels are given.
     """
     marks = labels.where("id is not null and toxic is not null").groupBy("id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -172,12 +173,12 @@ def score_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         fitted = shared.value
         count = TermCounter(fitted.terms)
-        for ids, texts in batches:
-            found = [fitted.score(count(t), i) for i, t in zip(ids, texts)]
+        for own, texts in batches:
+            found = [fitted.score(count(t), i) for i, t in zip(own, texts)]
             yield pd.DataFrame({"score": [s for s, _ in found], "evidence": [e for _, e in found]})
 
     judge = F.pandas_udf(score, f"score double, evidence array<struct<id:{kind},similarity:double,toxic:int>>")
-    return df.select(F.struct(*[df[c] for c in df.columns]).alias("row"), judge(F.col(id_col), F.col(text_col)).alias("judged")).select(
+    return df.select(F.struct(*[df[c] for c in df.columns]).alias("row"), judge(F.xxhash64(text_col), F.col(text_col)).alias("judged")).select(
         "row", "judged.score", "judged.evidence")
 
 

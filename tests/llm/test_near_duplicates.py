@@ -91,3 +91,9 @@ def test_one_document_of_each_group_stays(spark):
     kept = sorted((r["component_id"] for r in nd.drop_near_duplicates(df).collect()))
     assert kept[:2] == ["b", "c"] and kept[-1] == "f" and len(kept) == 4
     assert nd.drop_near_duplicates(df.limit(0)).columns == df.columns and nd.drop_near_duplicates(df.limit(0)).count() == 0
+
+
+def test_groups_that_share_an_id_stay_apart(spark):
+    one, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    df = spark.createDataFrame([(1, one), (1, other), (2, one), (3, other)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in nd.drop_near_duplicates(df).collect()) == sorted([(1, one), (1, other)])

@@ -46,7 +46,7 @@ def test_block_maxima_lose_no_neighbour():
     rng = np.random.default_rng(6)
     terms = [f"t{k}" for k in range(30)]
     counts = [{int(t): int(rng.integers(1, 4)) for t in rng.choice(30, int(rng.integers(0, 6)), replace=False)} for _ in range(700)]
-    index = toxicity.ExampleIndex(terms, list(range(700)), rng.integers(0, 2, 700).astype(float), counts)
+    index = toxicity.ExampleIndex(terms, list(range(700)), rng.integers(0, 2, 700).astype(float), counts, list(range(700)))
 
     def cosine(a, b):
         va, vb = (dict(zip(*index.vector(c))) for c in (a, b))
@@ -57,3 +57,11 @@ def test_block_maxima_lose_no_neighbour():
             want = sorted((cosine(counts[own], c) for k, c in enumerate(counts) if c and k != own), reverse=True)[:toxicity.NEIGHBOURS]
             got = [s for s, _ in index.nearest(counts[own], own)]
             assert all(math.isclose(a, b, abs_tol=1e-5) for a, b in zip(got, want)) and len(got) == len(want)
+
+
+def test_equal_texts_score_alike(spark):
+    rows = made_up_texts(200)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(1000 + i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "id long, toxic int")
+    scores = {r["row"]["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert all(scores[i] == scores[1000 + i] for i, _, _ in rows)
