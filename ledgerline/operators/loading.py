@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from ledgerline.operators.joins import DuplicateKeyError, duplicated_keys
 from ledgerline.operators.picks import earliest_per_key, latest_per_key
+from ledgerline.session import checkpoint_root
+from ledgerline.sources.files import writer_tasks
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -125,14 +127,15 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col
     Partitions that receive rows are rewritten by one dynamic-overwrite job.
     A named partition that receives no rows is overwritten with an empty
     file set, so a day whose orders vanished ends with no rows (a dynamic
-    overwrite alone would keep its old files).
+    overwrite alone would keep its old files).  The rows are computed once,
+    and a partition with many rows is written by several tasks.
     """
+    checkpoint_root(spark)
     wanted = {_part_text(v) for v in values}
-    rows = rows.where(F.col(part_col).isin(list(values))) if values else rows.limit(0)
+    rows = (rows.where(F.col(part_col).isin(list(values))) if values else rows.limit(0)).checkpoint()
     present = {_part_text(r[0]) for r in rows.select(part_col).distinct().collect()}
     if present:
-        tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        (rows.repartition(tasks, part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.repartitionByRange(writer_tasks(spark), part_col, F.xxhash64(*rows.columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part_col).parquet(path))
     data_schema = T.StructType([f for f in rows.schema.fields if f.name != part_col])
     for value in sorted(wanted - present):

@@ -10,7 +10,7 @@ its open versions, so a rerun over the same loads adds no versions.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,18 +168,21 @@ def post_summary(dim: DataFrame, posts: DataFrame) -> DataFrame:
                       F.col("_last").alias("last_post_loaded_at"))
 
 
-def incremental_post_summary(stored: DataFrame, dim: DataFrame, posts: DataFrame) -> DataFrame:
-    """One incremental run: posts past the stored watermark touch users, who are
-    recomputed from all their posts; new users without posts get 0."""
-    watermark = stored.agg(F.max("last_post_loaded_at")).first()[0]
-    fresh = posts if watermark is None else posts.where(F.col("loaded_at") > F.lit(watermark))
-    touched = fresh.select("user_id").distinct()
-    touched_dim = dim.join(touched, "user_id", "left_semi")
-    recomputed = post_summary(touched_dim, posts.join(touched, "user_id", "left_semi"))
-    kept = stored.join(recomputed.select("user_key"), "user_key", "left_anti")
-    new_users = post_summary(dim.join(kept.select("user_key").unionByName(recomputed.select("user_key")),
-                                      "user_key", "left_anti"), posts.limit(0))
-    return kept.unionByName(recomputed).unionByName(new_users)
+def add_post_counts(stored: DataFrame | None, posts: DataFrame) -> DataFrame:
+    """Posts, characters and last load per user id: the stored totals plus those of newly staged posts."""
+    fresh = posts.groupBy("user_id").agg(F.count("*").alias("posts"), F.coalesce(F.sum("body_length"), F.lit(0)).alias("chars"),
+                                         F.count("body_length").alias("bodies"), F.max("loaded_at").alias("last_post_loaded_at"))
+    if stored is None:
+        return fresh
+    return stored.unionByName(fresh).groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in ("posts", "chars", "bodies")], F.max("last_post_loaded_at").alias("last_post_loaded_at"))
+
+
+def summary_of_counts(dim: DataFrame, counts: DataFrame) -> DataFrame:
+    """The summary of :func:`post_summary` from stored totals."""
+    return dim.join(counts, "user_id", "left").select(
+        "user_key", "first_name", "last_name", F.coalesce("posts", F.lit(0)).alias("total_posts"),
+        (F.col("chars").cast("double") / F.when(F.col("bodies") > 0, F.col("bodies"))).alias("avg_post_length"), "last_post_loaded_at")
 
 
 def post_activity(posts: DataFrame, staged_users: DataFrame) -> DataFrame:
@@ -193,17 +196,6 @@ def post_activity(posts: DataFrame, staged_users: DataFrame) -> DataFrame:
         F.sum("_len").cast("long").alias("total_body_chars"))
 
 
-def incremental_post_activity(stored: DataFrame | None, posts: DataFrame, staged_users: DataFrame) -> DataFrame:
-    """Recompute every (user, date) at or after the stored maximum date and upsert it."""
-    if stored is None:
-        return post_activity(posts, staged_users)
-    since = stored.agg(F.max("load_date")).first()[0]
-    if since is None:
-        return post_activity(posts, staged_users)
-    fresh = post_activity(posts.where(utc_date("loaded_at") >= F.lit(since)), staged_users)
-    return stored.where(F.col("load_date") < F.lit(since)).unionByName(fresh)
-
-
 def activity_report(dim: DataFrame, history: DataFrame, posts: DataFrame) -> DataFrame:
     """Current and previous address with post metrics per user."""
     is_open = F.col("valid_to") == _open_end()
@@ -347,43 +339,45 @@ def load_days(posts: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in posts.select(utc_date("loaded_at").alias("d")).distinct().collect())
 
 
-def _staged_post_runs(spark: SparkSession, raw: DataFrame, work: str):
-    """Yield (run index, staged posts after that run), staging each load run into the stored table.
+def _new_posts_by_run(spark: SparkSession, raw: DataFrame, work: str) -> Iterator[tuple[int, DataFrame]]:
+    """Yield (run index, posts that run brought), appending each run's new posts to the stored ones.
 
-    Each run reads only its own batch and the previous stored version, so a
-    run costs its batch plus the stored table, not every post loaded so far.
+    A run reads its own batch and the ids stored so far; posts that were
+    landed before are left out, and nothing stored is written again.
     """
-    staged = None
+    path = f"{work}/stage_posts"
     for i, day in enumerate(load_days(raw)):
-        batch = raw.where(utc_date("loaded_at") == F.lit(day))
-        stage_posts(batch, staged).write.mode("overwrite").parquet(f"{work}/stage_posts/run={i}")
-        staged = spark.read.parquet(f"{work}/stage_posts/run={i}")
-        yield i, staged
+        fresh = stage_posts(raw.where(utc_date("loaded_at") == F.lit(day)))
+        if i:
+            fresh = fresh.join(spark.read.parquet(path).select("post_id"), "post_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{path}/run={i}")
+        yield i, spark.read.parquet(f"{path}/run={i}")
 
 
 def user_post_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build on the first load run, then apply each later run incrementally to the stored summary."""
-    _, dim, _ = _marts(spark, source_dir)
+    """Keep post totals per user run by run; each run adds only the posts that it brought."""
+    dim = dim_users(stage_users(_profiles(spark, source_dir)))
     work = new_work_dir(spark, "post_summary")
-    stored = None
-    for i, staged in _staged_post_runs(spark, _posts(spark, source_dir), work):
-        posts = fct_posts(staged, dim)
-        nxt = post_summary(dim, posts) if stored is None else incremental_post_summary(stored, dim, posts)
-        nxt.write.mode("overwrite").parquet(f"{work}/summary/run={i}")
-        stored = spark.read.parquet(f"{work}/summary/run={i}")
-    return stored if stored is not None else post_summary(dim, fct_posts(stage_posts(_posts(spark, source_dir)), dim))
+    counts = None
+    for i, fresh in _new_posts_by_run(spark, _posts(spark, source_dir), work):
+        posts = fresh.select("user_id", F.char_length(F.trim("body")).alias("body_length"), "loaded_at")
+        add_post_counts(counts, posts).write.mode("overwrite").parquet(f"{work}/counts/run={i}")
+        counts = spark.read.parquet(f"{work}/counts/run={i}")
+    if counts is None:
+        return post_summary(dim, fct_posts(stage_posts(_posts(spark, source_dir)), dim))
+    return summary_of_counts(dim, counts)
 
 
 def post_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Maintained run by run: each run upserts the dates at or after the stored maximum."""
+    """Maintained run by run: a run adds the rows of its own load date and reads no earlier posts."""
     staged_users = stage_users(_profiles(spark, source_dir))
-    work = new_work_dir(spark, "post_activity")
-    stored = None
-    for i, staged in _staged_post_runs(spark, _posts(spark, source_dir), work):
-        nxt = incremental_post_activity(stored, staged, staged_users)
-        nxt.write.mode("overwrite").parquet(f"{work}/activity/run={i}")
-        stored = spark.read.parquet(f"{work}/activity/run={i}")
-    return stored if stored is not None else post_activity(stage_posts(_posts(spark, source_dir)), staged_users)
+    path = new_work_dir(spark, "post_activity")
+    empty = post_activity(_posts(spark, source_dir).limit(0), staged_users)
+    runs = []
+    for i, fresh in _new_posts_by_run(spark, _posts(spark, source_dir), path):
+        runs.append(f"{path}/activity/run={i}")
+        post_activity(fresh, staged_users).write.mode("overwrite").parquet(runs[-1])
+    return spark.read.schema(empty.schema).parquet(*runs) if runs else empty
 
 
 def user_activity_report(spark, source_dir):

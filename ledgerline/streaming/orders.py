@@ -126,43 +126,53 @@ def dedup_to_table(versions: DataFrame, path: str, checkpoint: str,
 class OpenDayRefresh:
     """``foreachBatch`` handler: upsert a micro-batch into staging, rebuild the days it touched.
 
-    Staging is written as one version per epoch; a retried epoch starts again
-    from the previous epoch's version, so running a micro-batch twice leaves
-    the same tables.  Days are those of the touched orders before and after
-    the upsert, so an order that moved to another day rebuilds both.
+    Staged orders lie in buckets by a hash of their id.  An epoch writes new
+    versions of the buckets it touches and leaves the files of all others.  A
+    retried epoch starts again from the versions before it, so running a
+    micro-batch twice leaves the same tables.  Days are those of the touched
+    orders before and after the upsert, so an order that moved to another day
+    rebuilds both.
     """
 
-    def __init__(self, warehouse: str, products: DataFrame, stores: DataFrame):
-        self.warehouse, self.products, self.stores = warehouse, products, stores
+    def __init__(self, warehouse: str, products: DataFrame, stores: DataFrame, buckets: int = 64):
+        self.warehouse, self.products, self.stores, self.buckets = warehouse, products, stores, buckets
         self.sales_path = f"{warehouse}/daily_product_sales"
         self.commits = f"{warehouse}/staging_commits"
 
-    def _previous(self, spark: SparkSession, epoch: int) -> DataFrame | None:
+    def staged_files(self, spark: SparkSession, epoch: int) -> dict[int, str]:
+        """The folder of every bucket's newest version before ``epoch``."""
         if not path_exists(spark, self.commits):  # no commit yet
-            return None
-        prior = (spark.read.parquet(self.commits).where(F.col("epoch") < epoch)
-                 .orderBy(F.col("epoch").desc()).limit(1).collect())
-        return spark.read.parquet(prior[0]["path"]) if prior else None
+            return {}
+        newest = spark.read.parquet(self.commits).where(F.col("epoch") < epoch).groupBy("bucket").agg(F.max("epoch"))
+        return {bucket: f"{self.warehouse}/staged_orders/epoch={last}/bucket={bucket}" for bucket, last in newest.collect()}
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
         versions = shop.order_versions(shop.flatten_orders(batch, distinct=False)).persist()
-        if versions.isEmpty():
+        touched = sorted(r[0] for r in versions.select(bucket).distinct().collect())
+        if not touched:
             versions.unpersist()
             return
-        prev = self._previous(spark, epoch)
+        files = self.staged_files(spark, epoch)
+
+        def staged(paths: list[str]) -> DataFrame | None:
+            return spark.read.schema(versions.schema).parquet(*paths) if paths else None
+
+        before = staged([files[b] for b in touched if b in files])
         path = f"{self.warehouse}/staged_orders/epoch={epoch}"
-        shop.stage_orders(versions, prev).write.mode("overwrite").parquet(path)
-        staged = spark.read.parquet(path)
-        ids = versions.select("order_id").distinct()
-        touched = staged.join(ids, "order_id", "left_semi").select("order_date")
-        if prev is not None:
-            touched = touched.unionByName(prev.join(ids, "order_id", "left_semi").select("order_date"))
-        days = sorted(r[0] for r in touched.distinct().collect())
+        (shop.stage_orders(versions, before).withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket", "order_date")
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+        files |= {b: f"{path}/bucket={b}" for b in touched}
+        after, ids = staged(list(files.values())), versions.select("order_id").distinct()
+        changed = staged([files[b] for b in touched]).join(ids, "order_id", "left_semi").select("order_date")
+        if before is not None:
+            changed = changed.unionByName(before.join(ids, "order_id", "left_semi").select("order_date"))
+        days = sorted(r[0] for r in changed.distinct().collect())
         fresh = shop.daily_sales(shop.enrich_orders(
-            staged.where(F.col("order_date").isin(days)).select(*shop.STAGED_COLUMNS), self.products, self.stores))
+            after.where(F.col("order_date").isin(days)).select(*shop.STAGED_COLUMNS), self.products, self.stores))
         replace_partitions(spark, fresh, self.sales_path, "sales_date", days)
-        spark.createDataFrame([(epoch, path)], "epoch long, path string").write.mode("append").parquet(self.commits)
+        spark.createDataFrame([(epoch, b) for b in touched], "epoch long, bucket int").write.mode("append").parquet(self.commits)
         versions.unpersist()
 
 

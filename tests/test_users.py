@@ -113,7 +113,8 @@ def test_incremental_summary_counts_every_batch(spark):
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     posts = spark.createDataFrame([(1, 1, 10, t1), (2, 1, 20, t2)],
                                   "post_id long, user_id long, body_length int, loaded_at timestamp")
-    first = users.post_summary(dim, posts.where(F.col("loaded_at") <= F.lit(t1)))
-    final = users.incremental_post_summary(first.checkpoint(), dim, posts)
+    first = users.add_post_counts(None, posts.where(F.col("loaded_at") <= F.lit(t1)))
+    final = users.summary_of_counts(dim, users.add_post_counts(first.checkpoint(), posts.where(F.col("loaded_at") > F.lit(t1))))
+    assert _same(final, users.post_summary(dim, posts))
     got = {r["user_key"]: (r["total_posts"], r["avg_post_length"]) for r in final.collect()}
     assert got == {"u1": (2, 15.0), "u2": (0, None)}
