@@ -4,7 +4,7 @@ Texts become templates: numbers, names and units turn into typed placeholders
 and other words into lower case.  Every window of the templates of items and
 documents is hashed.  The hashes are joined, and places where at least
 ``HITS`` windows line up are checked word by word: enough words must
-agree, and the values behind the placeholders must translate consistently (one
+agree (all of a short item, unchanged), and the values behind the placeholders must translate consistently (one
 value of the item always becomes the same value in the document, and two names
 never become one; numbers and units may coincide).
 """
@@ -19,7 +19,8 @@ from ledgerline.sources.tables import read_table
 
 WINDOW = 4
 HITS = 2            # windows that line up before words are compared
-AGREEING = 8        # words on one line that must agree
+AGREEING = 8        # words on one line that must agree, and
+AGREEING_SHARE = 16  # one word in so many of a long item
 SPACE = r"[\x20\x09-\x0D]+"
 UNITS = ("mm cm m km g kg mg l ml s sec min h hr hrs day days hour hours minute minutes second seconds week weeks month "
          "months year years km/h mph mile miles foot feet inch inches pound pounds ounce ounces dollar dollars euro euros "
@@ -62,20 +63,22 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, id_col: s
 
     Returns ``id``, ``text_hash`` (of the document's text), ``item``, ``words``
     (agreeing words) and ``changed`` (placeholder values that differ).  Items
-    shorter than ``AGREEING`` words are too short to tell from chance and are
-    never found; null and empty texts match nothing; equal rows give one pair.
+    shorter than ``AGREEING`` words are found only where all their words recur
+    unchanged; those shorter than ``WINDOW`` words occur anywhere and are never
+    found.  Null and empty texts match nothing; equal rows give one pair.
     """
     keyed = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     items = benchmark.where(F.col(item_text_col).isNotNull()).select(
         F.col(item_col).alias("item"), template_of(F.col(item_text_col)).alias("item_template"),
-        words_of(F.col(item_text_col)).alias("item_words")).where(F.size("item_template") >= AGREEING)
-    theirs = items.select("item", F.explode(_windows(F.col("item_template"))).alias("w")).select(
-        "item", F.col("w.at").alias("item_at"), "w.hash")
+        words_of(F.col(item_text_col)).alias("item_words")).where(F.size("item_template") >= WINDOW)
+    needed = F.least(F.lit(HITS), F.size("item_template") - WINDOW + 1).alias("needed")
+    theirs = items.select("item", needed, F.explode(_windows(F.col("item_template"))).alias("w")).select(
+        "item", "needed", F.col("w.at").alias("item_at"), "w.hash")
     templates = keyed.select("id", "text_hash", template_of(F.col("text")).alias("template"))
     ours = templates.select("id", "text_hash", F.explode(_windows(F.col("template"))).alias("w")).select(
         "id", "text_hash", F.col("w.at").alias("at"), "w.hash")
-    lines = ours.join(theirs, "hash").groupBy("id", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("at").alias("hits")).where(F.col("hits") >= HITS)
+    lines = ours.join(theirs, "hash").groupBy("id", "text_hash", "item", "needed", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.count_distinct("at").alias("hits")).where(F.col("hits") >= F.col("needed"))
     lines = stored(lines.select(F.col("id").alias("line_id"), F.col("text_hash").alias("line_hash"), "item", "shift"), "lines")
 
     found = keyed.join(lines, F.col("id").eqNullSafe(F.col("line_id")) & (F.col("text_hash") == F.col("line_hash")))
@@ -90,7 +93,11 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, id_col: s
     checked = found.withColumn("same", same).withColumn("slots", values("<")).withColumn("names", values("<name>"))
     consistent = (F.size(F.array_distinct("slots.item")) == F.size("slots")) & (
         F.size(F.array_distinct("names.here")) == F.size("names"))
-    return checked.where((F.size("same") >= AGREEING) & consistent).groupBy("id", "text_hash", "item").agg(
+    changed = F.size(F.filter("slots", lambda s: F.lower(s["item"]) != F.lower(s["here"])))
+    length = F.size("item_template")
+    enough = F.when(length < AGREEING, (F.size("same") == length) & (changed == 0)).otherwise(
+        F.size("same") >= F.greatest(F.lit(AGREEING), length / AGREEING_SHARE))
+    return checked.where(enough & consistent).groupBy("id", "text_hash", "item").agg(
         F.max(F.size("same")).alias("words"), F.min(F.size(F.filter("slots", lambda s: s["item"] != s["here"]))).alias("changed"))
 
 

@@ -52,3 +52,12 @@ def test_every_passage_of_the_benchmark_is_found(spark, root):
             for i, t in items.items() if f" {t} " in f" {clean(r['text'])} "}
     got = {(r["doc_id"], i) for r in dc.leaked_benchmark_items(spark, folder).collect() for i in r["item_ids"]}
     assert want and want <= got and len(got) <= 1.5 * len(want)
+
+
+def test_short_items_are_found_unchanged_only(spark):
+    texts = [f"{FILLER} Name the 7 hills of Rome {FILLER}", "name the 7 hills of Rome", "Name the 9 hills of Rome", "Name the 7 hills near Rome",
+             "Who wrote it?", "so who wrote it? nobody"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Name the 7 hills of Rome"), (2, "Who wrote it?"), (3, "so who wrote it?")], "item_id long, text string")
+    found = dc.contaminated_documents(docs, items)
+    assert {(r["id"], r["item"]) for r in found.collect()} == {(0, 1), (1, 1), (5, 3)}
