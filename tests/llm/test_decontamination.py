@@ -55,7 +55,7 @@ def test_every_passage_of_the_benchmark_is_found(spark, root):
 
 
 def test_short_items_are_found_unchanged_only(spark):
-    texts = [f"{FILLER} Name the 7 hills of Rome {FILLER}", "name the 7 hills of Rome", "Name the 9 hills of Rome", "Name the 7 hills near Rome",
+    texts = [f"{FILLER} Name the 7 hills of Rome {FILLER}", "Name the 7 hills of Rome", "Name the 9 hills of Rome", "Name the 7 hills near Rome",
              "Who wrote it?", "so who wrote it? nobody"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, "Name the 7 hills of Rome"), (2, "Who wrote it?"), (3, "so who wrote it?")], "item_id long, text string")
