@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.bodies import is_complete_json
 from ledgerline.operators.flatten import POSITION_SCHEMA
 from ledgerline.operators.picks import latest_per_key
 from ledgerline.sources.http import Fetcher, http_fetch
@@ -16,7 +17,7 @@ WEATHER = "struct<timezone: string, current: struct<temperature_2m: double, wind
 def located(payloads: DataFrame) -> DataFrame:
     """One row per second with a readable position; a refined answer for the same second replaces the first."""
     body = F.from_json("body", POSITION_SCHEMA)
-    rows = payloads.where("http_status = 200").select("payload_id", "fetched_at", body.alias("b")).select(
+    rows = payloads.where((F.col("http_status") == 200) & is_complete_json(F.col("body"))).select("payload_id", "fetched_at", body.alias("b")).select(
         F.col("payload_id").alias("position_id"), F.timestamp_seconds("b.timestamp").alias("observed_at"),
         *[F.col(f"b.iss_position.{c}").try_cast("decimal(8,4)").alias(c) for c in PLACE], "fetched_at")
     return latest_per_key(rows.dropna(subset=["observed_at", *PLACE]), ["observed_at"], ["fetched_at", "position_id"]).drop("fetched_at")

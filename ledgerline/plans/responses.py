@@ -2,36 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.bodies import NEEDED, unreadable_reason
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import read_table
 
 
-def _has(path: str, kind: str) -> Column:
-    return F.try_variant_get("parsed", path, kind).isNotNull()
-
-
-# What the load of each source needs in a parsed body.
-NEEDED = {
-    "order_payloads": lambda: _has("$.orders", "array<variant>"),
-    "country_payloads": lambda: _has("$", "array<variant>"),
-    "position_payloads": lambda: (_has("$.timestamp", "string") & _has("$.iss_position.latitude", "string")
-                                  & _has("$.iss_position.longitude", "string")),
-    "position_weather_payloads": lambda: _has("$", "map<string,variant>"),
-}
-
-
 def unreadable_responses(payloads: DataFrame, source: str) -> DataFrame:
     """Successful responses of one source that its load cannot read, one row each, with their body and the reason."""
     key = payloads.columns[0]
-    ok = payloads.where("http_status = 200").select(
-        F.col(key).cast("string").alias("response_key"), "fetched_at", "body", F.try_parse_json("body").alias("parsed"))
-    blank = F.coalesce(F.col("body").rlike(r"^\s*$"), F.lit(True))
-    reason = (F.when(blank, "empty").when(F.col("parsed").isNull(), "not_json")
-              .when(~F.coalesce(NEEDED[source](), F.lit(False)), "wrong_shape"))
-    return ok.select(F.lit(source).alias("source_table"), "response_key", "fetched_at", reason.alias("reason"), "body").where(
+    return payloads.where("http_status = 200").select(
+        F.lit(source).alias("source_table"), F.col(key).cast("string").alias("response_key"), "fetched_at",
+        unreadable_reason(F.col("body"), source).alias("reason"), "body").where(
         "reason is not null").dropDuplicates(["response_key"])
 
 

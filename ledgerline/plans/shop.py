@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.bodies import is_complete_json
 from ledgerline.functions.dates import date_series, hours_between
 from ledgerline.functions.text import normalized
 from ledgerline.operators.joins import duplicated_keys, normalized_lookup_join
@@ -87,9 +88,10 @@ def flatten_orders(payloads: DataFrame, distinct: bool = True) -> DataFrame:
     Ids are kept exactly as sent; the order date is the requested business
     day, never a date inside the payload.  ``distinct`` drops landed copies
     of a response (they share ``payload_id``); picks downstream do not need
-    it, because copies are identical.
+    it, because copies are identical.  Bodies that are not one complete JSON
+    value give no rows; the response quarantine lists them.
     """
-    ok = payloads.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    ok = payloads.where((F.col("http_status") == 200) & is_complete_json(F.col("body")))
     exploded = ok.select(
         "payload_id", "request_date", "fetched_at",
         F.posexplode(F.from_json("body", ORDER_BODY_SCHEMA).getField("orders")).alias("position", "o"),

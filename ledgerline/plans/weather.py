@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.bodies import unreadable_reason
 from ledgerline.functions.dates import hours_between
 from ledgerline.functions.text import capitalize_first, title_case
 from ledgerline.operators.loading import upsert
@@ -55,8 +56,8 @@ WEATHER_FILE_SCHEMA = T.StructType([
 
 
 def country_elements(payloads: DataFrame) -> DataFrame:
-    """One row per country element of every successful response, with the fetch time."""
-    ok = payloads.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    """One row per country element of every readable response, with the fetch time."""
+    ok = payloads.where((F.col("http_status") == 200) & unreadable_reason(F.col("body"), "country_payloads").isNull())
     return ok.select("fetched_at", F.explode(F.from_json("body", COUNTRY_SCHEMA)).alias("c"))
 
 

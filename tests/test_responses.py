@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerline.plans import responses
+from ledgerline.plans import responses, shop, weather
 
 AT = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -27,6 +27,34 @@ def test_reasons(spark, source, good, bad):
     assert got == [(i, r) for i, (_, r) in enumerate(bodies) if r]
 
 
+ORDER = '{"order_id": "1", "quantity": 2}'
+
+
+@pytest.mark.parametrize(("body", "loaded"), [
+    (f'{{"orders": [{ORDER}]}}', True),
+    (f' {{"orders": [{ORDER}]}}\n', True),
+    (f'{{"orders": [], "orders": [{ORDER}]}}', True),
+    (f'{{"orders": [{ORDER}]}} {{"or', False),
+    (f'{{"orders": [{ORDER}]}}, 2', False),
+    (f'{{"orders": [{ORDER}]}}] [2', False),
+    (f'{{"orders": [{ORDER}]}}'.replace('"', "'"), False),
+    ('{"orders": [{"order_id": "1", "quantity": NaN}]}', False),
+])
+def test_orders_are_loaded_or_listed(spark, body, loaded):
+    df = spark.createDataFrame([(1, AT.date(), AT, 200, body)],
+                               "payload_id long, request_date date, fetched_at timestamp, http_status int, body string")
+    assert shop.flatten_orders(df).count() == loaded
+    assert responses.unreadable_responses(df, "order_payloads").count() == (not loaded)
+
+
+def test_countries_are_loaded_or_listed(spark):
+    bodies = ['[{"cca3": "EST"}]', '{"cca3": "EST"}', '[{"cca3": "EST"}] [', "null"]
+    df = spark.createDataFrame([(i, AT, 200, b) for i, b in enumerate(bodies)],
+                               "payload_id long, fetched_at timestamp, http_status int, body string")
+    assert weather.country_elements(df).count() == 1
+    assert responses.unreadable_responses(df, "country_payloads").count() == 3
+
+
 def test_quarantine_keeps_bodies_and_counts(spark, root, tmp_path):
     listed = responses.response_quarantine(spark, f"{root}/sf0.01", str(tmp_path / "q"))
     assert listed.columns == ["source_table", "response_key", "fetched_at", "reason"] and listed.count() > 0
