@@ -21,31 +21,36 @@ from pyspark.sql.window import Window
 from ledgerline.llm.storage import stored
 from ledgerline.sources.tables import read_table
 
-BLOCK_ROWS = 2_000       # rows of a shard that one window sorts
-DRAW_ROWS = 500_000_000  # rows that one hypergeometric draw can cover
+BLOCK_ROWS = 2_000  # rows of a shard that one window sorts
+FEW = 8             # rows dealt one by one
 
 
-def exchange_matrix(partition_rows: list[int], shards: int, seed: int) -> np.ndarray:
-    """Rows that each partition sends to each shard; column sums differ by one at most.
+def deal(room: np.ndarray, rows: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of ``rows`` land in each shard when places are drawn from ``room`` without replacement.
 
-    Partitions are dealt in runs of at most ``DRAW_ROWS`` rows (a larger
-    partition makes a run of its own); every run fills the shards evenly.
+    Every place is first taken with the same chance, independently.  Places
+    taken that way are a uniform choice of their number, so what is missing is
+    drawn from the free places, and what is too much from the taken ones.  This
+    follows the multivariate hypergeometric law at every table size.
     """
+    if rows <= FEW:
+        taken = np.zeros_like(room)
+        for _ in range(rows):
+            taken[np.searchsorted((room - taken).cumsum(), rng.integers((room - taken).sum()), side="right")] += 1
+        return taken
+    taken = rng.binomial(room, rows / room.sum())
+    missing = rows - int(taken.sum())
+    return taken + deal(room - taken, missing, rng) if missing >= 0 else taken - deal(taken, -missing, rng)
+
+
+def exchange_matrix(partition_rows: list[int], shards: int, seed: int) -> np.ndarray:
+    """Rows that each partition sends to each shard; column sums differ by one at most."""
     rng = np.random.default_rng(seed)
     matrix = np.zeros((len(partition_rows), shards), np.int64)
-    start = dealt = 0
-    while start < len(partition_rows):
-        end, rows = start + 1, partition_rows[start]
-        while end < len(partition_rows) and rows + partition_rows[end] <= DRAW_ROWS:
-            rows += partition_rows[end]
-            end += 1
-        turns = dealt + rows - np.arange(shards), dealt - np.arange(shards)  # shards take turns, one row each
-        room = -(-turns[0] // shards) + (-turns[1] // shards)
-        for k in range(start, end - 1):
-            matrix[k] = rng.multivariate_hypergeometric(room, partition_rows[k], method="marginals")
-            room -= matrix[k]
-        matrix[end - 1] = room
-        start, dealt = end, dealt + rows
+    room = (sum(partition_rows) + np.arange(shards)[::-1]) // shards
+    for k, rows in enumerate(partition_rows):
+        matrix[k] = deal(room, rows, rng)
+        room = room - matrix[k]
     return matrix
 
 
