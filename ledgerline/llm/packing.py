@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -239,18 +239,22 @@ def place_pieces(plan: list[tuple[tuple[int, ...], int]], length: int):
 
 
 def pack_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, tokenizer_path: str | None = None,
-                   length: int = 2048, end_id: int = 0) -> DataFrame:
+                   length: int = 2048, end_id: int = 0, content: Column | None = None) -> DataFrame:
     """Pack documents into as few sequences of at most ``length`` tokens as the plan finds.
 
     Returns one row per piece: ``id``, ``piece``, ``start`` (the document's ids
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit), and its
     place ``sequence_id``, ``offset``.  A null or empty text is one piece
     holding only ``end_id``; repeated rows are packed each; an empty table
-    gives no rows.  ``tokenizer_path`` defaults to the word-level vocabulary in
+    gives no rows.  ``content``, an expression over ``ids``, is returned in
+    their place (with its own name) and computed before any row moves, so a
+    checksum spares the shuffle of all ids.  ``tokenizer_path`` defaults to the word-level vocabulary in
     the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = stored(token_pieces(df, id_col, text_col, path, length, end_id), "pieces")
+    content = F.col("ids") if content is None else content
+    pieces = stored(token_pieces(df, id_col, text_col, path, length, end_id).select(
+        "id", "piece", "start", "length", F.struct(content).alias("content"), "lane", "lane_rank"), "pieces")
     lanes = pieces.groupBy("length", "lane").count()
     histogram = np.zeros(length + 1, np.int64)
     for row in lanes.groupBy("length").agg(F.sum("count").alias("pieces")).collect():  # at most ``length`` rows
@@ -260,11 +264,10 @@ def pack_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     first = lanes.select("length", "lane", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first_rank"))
     return pieces.join(first, ["length", "lane"]).withColumn(
         "place", place("length", F.col("first_rank") + F.col("lane_rank"))).select(
-        "id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
+        "id", "piece", "start", "length", "content.*", "place.sequence_id", "place.offset")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every document piece in sequences of 2048 tokens, with a checksum of its ids."""
-    packed = pack_documents(read_table(spark, source_dir, "documents"))
-    return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                         "sequence_id", "offset")
+    packed = pack_documents(read_table(spark, source_dir, "documents"), content=F.crc32("ids").alias("ids_crc32"))
+    return packed.withColumnRenamed("id", "doc_id")
