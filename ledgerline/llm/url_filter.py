@@ -14,10 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
 from ledgerline.sources.tables import read_table
 
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
          ("block", "net", "/es/"), ("block", "net", "/fr/"))
+# Suffixes of two labels below which anyone can register a domain.
+SUFFIXES = ("ac.uk", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.hk",
+            "com.mx", "com.sg", "com.tr", "com.tw", "com.ua", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -56,31 +60,38 @@ def _strength(groups: DataFrame) -> tuple[float, float]:
     return share, (1 - alike) / alike
 
 
-def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Posterior share of bad pages for every host of ``hosts``: ``host``, ``bad_share`` and ``evidence``.
+def site_of(host: Column, suffixes: Sequence[str] = SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain and suffix of a host; ``suffixes`` lists those of two labels, all others have one."""
+    last_two = F.substring_index(host, ".", -2)
+    long = last_two.isin(*suffixes)
+    return (F.when(long, F.substring_index(host, ".", -3)).otherwise(last_two),
+            F.when(long, last_two).otherwise(F.substring_index(host, ".", -1)))
 
-    ``outcomes`` has ``host`` and ``bad`` (boolean) per labelled page.  A host
-    without outcomes gets its domain's share, a domain without outcomes its
-    suffix's, a suffix without outcomes the overall share.
+
+def host_reputation(hosts: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
+    """Posterior share of bad pages for every host: ``host``, ``bad_share`` and ``evidence``.
+
+    ``hosts`` has one row per ``host`` with its labelled pages ``n`` and the
+    bad ones among them, ``bad``; it is read once per level.  A host without
+    outcomes gets its domain's share, a domain without outcomes its suffix's, a
+    suffix without outcomes the overall share.
     """
-    labelled = outcomes.groupBy("host").agg(F.count_if("bad").alias("bad"), F.count("*").alias("n"))
-    known = hosts.select("host").distinct().join(labelled, "host", "left").select(
-        "host", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"),
-        F.coalesce("bad", F.lit(0)).alias("bad"), F.coalesce("n", F.lit(0)).alias("n"))
+    domain, suffix = site_of(F.col("host"), suffixes)
+    known = hosts.select("host", domain.alias("domain"), suffix.alias("suffix"), "bad", "n")
 
     def level(*keys: str) -> DataFrame:
         return known.groupBy(*keys).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
 
-    suffixes, domains = level("suffix"), level("suffix", "domain")
-    share, suffix_strength = _strength(suffixes.where("n > 0"))
+    endings, domains = level("suffix"), level("suffix", "domain")
+    share, suffix_strength = _strength(endings.where("n > 0"))
     _, domain_strength = _strength(domains.where("n > 0"))
     _, host_strength = _strength(known.where("n > 0"))
 
     def shrunk(prior, strength: float) -> Column:
         return (F.col("bad") + prior * strength) / (F.col("n") + strength)
 
-    suffixes = suffixes.select("suffix", shrunk(F.lit(share), suffix_strength).alias("suffix_share"))
-    domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("suffix_share"), domain_strength)
+    endings = endings.select("suffix", shrunk(F.lit(share), suffix_strength).alias("suffix_share"))
+    domains = domains.join(endings, "suffix").select("domain", shrunk(F.col("suffix_share"), domain_strength)
                                                       .alias("domain_share"))
     return known.join(domains, "domain").select(
         "host", shrunk(F.col("domain_share"), host_strength).alias("bad_share"),
@@ -88,19 +99,21 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", *,
-               rules: Sequence[tuple[str, str, str]] = RULES, most_bad: float = 0.5, margin: float = 1.64) -> DataFrame:
+               rules: Sequence[tuple[str, str, str]] = RULES, most_bad: float = 0.5, margin: float = 1.64,
+               suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Verdict for every page: ``id``, ``host``, ``path``, ``rule``, ``verdict``, ``bad_share``.
 
     The longest fitting rule decides.  Elsewhere a page is blocked when the
     lower bound of its host's posterior share (``margin`` standard deviations
     below the mean) exceeds ``most_bad``.  Rows keep their number; null and
-    malformed URLs share the empty host.
+    malformed URLs share the empty host.  Pages are read twice: to count the
+    outcomes of each host, which are stored, and to judge.
     """
     host, path = url_parts(F.col(url_col))
     parsed = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")).withColumn(
         "fit", matching_rule(F.col("host"), F.col("path"), rules))
-    outcomes = parsed.where("fit is not null").select("host", (F.col("fit.verdict") == "block").alias("bad"))
-    judged = parsed.join(host_reputation(outcomes, parsed), "host")
+    hosts = stored(parsed.groupBy("host").agg(F.count_if(F.col("fit.verdict") == "block").alias("bad"), F.count("fit").alias("n")), "hosts")
+    judged = parsed.join(host_reputation(hosts, suffixes), "host")
     lower = F.col("bad_share") - margin * F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("evidence") + 1))
     return judged.select("id", "host", "path", "fit.rule",
                          F.coalesce("fit.verdict", F.when(lower > most_bad, "block").otherwise("allow")).alias("verdict"),

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerline.llm import url_filter
 
 URLS = [None, "", "no scheme", "://", "http://EXAMPLE.com/en/x?q", "http://www.example.com/en/#f", "https://a.example.com",
@@ -37,9 +40,48 @@ def test_reputation_borrows_from_the_domain_and_suffix(spark):
     seen = [("a.bad.org", True)] * 60 + [("b.bad.org", True)] * 30 + [("a.good.org", False)] * 80 + [("x.fine.com", False)] * 50
     seen += [("a.bad.org", False)] * 2 + [("once.good.org", True)]
     hosts = sorted({h for h, _ in seen} | {"new.bad.org", "new.good.org", "new.com", "new.zone"})
+    counts = [(h, sum(bad for s, bad in seen if s == h), sum(s == h for s, _ in seen)) for h in hosts]
     got = {r["host"]: r["bad_share"] for r in url_filter.host_reputation(
-        spark.createDataFrame(seen, "host string, bad boolean"), spark.createDataFrame([(h,) for h in hosts], "host string")).collect()}
+        spark.createDataFrame(counts, "host string, bad long, n long")).collect()}
     assert set(got) == set(hosts)
     assert got["a.bad.org"] > 0.9 and got["new.bad.org"] > 0.8 > 0.3 > got["new.good.org"]
     assert got["new.good.org"] < got["once.good.org"] < 1
     assert got["x.fine.com"] < got["new.com"] < got["new.zone"] < got["new.bad.org"]
+
+
+def test_registered_domains(spark):
+    hosts = {"": ("", ""), "com": ("com", "com"), "a.b.com": ("b.com", "com"), "x.shop.co.uk": ("shop.co.uk", "co.uk"),
+             "shop.co.uk": ("shop.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "x.notco.uk": ("notco.uk", "uk")}
+    df = spark.createDataFrame([(h,) for h in hosts], "host string")
+    got = df.select("host", *url_filter.site_of(F.col("host"))).collect()
+    assert {h: (domain, suffix) for h, domain, suffix in got} == hosts
+
+
+def test_equals_a_plain_computation(spark):
+    """Shares of all hosts against the beta-binomial formulas written out over dictionaries."""
+    counts = {"a.x.org": (9, 10), "b.x.org": (0, 4), "a.y.org": (1, 20), "z.com": (0, 7), "q.com": (3, 3), "new.net": (0, 0)}
+
+    def strength(groups):
+        groups = [g for g in groups if g[1]]
+        n, bad = sum(g[1] for g in groups), sum(g[0] for g in groups)
+        share = (bad + 0.5) / (n + 1)
+        noise = share * (1 - share)
+        spread = sum(b * b / m for b, m in groups) - bad * bad / n
+        alike = (spread - (len(groups) - 1) * noise) / ((n - sum(m * m for _, m in groups) / n - (len(groups) - 1)) * noise)
+        alike = min(0.99, max(0.01, alike))
+        return share, (1 - alike) / alike
+
+    def level(labels):
+        names = {h: ".".join(h.split(".")[-labels:]) for h in counts}
+        return {d: tuple(sum(counts[h][k] for h in counts if names[h] == d) for k in (0, 1)) for d in names.values()}
+
+    share, worth = strength(level(1).values())
+    priors = {d: (b + share * worth) / (n + worth) for d, (b, n) in level(1).items()}
+    for labels in (2, 3):
+        groups = level(labels) if labels == 2 else counts
+        _, worth = strength(groups.values())
+        parent = lambda d: ".".join(d.split(".")[-(labels - 1):])
+        priors = {d: (b + priors[parent(d)] * worth) / (n + worth) for d, (b, n) in groups.items()}
+    df = spark.createDataFrame([(h, b, n) for h, (b, n) in counts.items()], "host string, bad long, n long")
+    got = {r["host"]: r["bad_share"] for r in url_filter.host_reputation(df).collect()}
+    assert got == pytest.approx(priors)
