@@ -23,7 +23,7 @@ from ledgerline.operators.loading import change_summary, insert_if_absent, upser
 from ledgerline.operators.picks import latest_per_key
 from ledgerline.plans.reference_sql import title_case_sql
 from ledgerline.session import new_work_dir
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import VersionedTable, read_table
 
 USER_COLUMNS = ["uuid", "user_id", "first_name", "last_name", "email", "street", "city", "state", "country",
                 "postcode", "registered_at", "loaded_at"]
@@ -399,56 +399,72 @@ def user_model_tests_query(spark, source_dir):
     return user_model_tests(dim, posts)
 
 
+LOAD_LOG = "table_name string, version int, row_count bigint, loaded_at timestamp"
+
+
+def _newest_load(*tables: DataFrame) -> int | None:
+    """The latest ``loaded_at`` among all rows of some tables, in microseconds since 1970."""
+    first, *others = [t.select("loaded_at") for t in tables]
+    for other in others:
+        first = first.unionByName(other)
+    return first.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+
+
 def user_integration_run(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                          batches: Sequence[tuple[dt.datetime | None, dt.datetime | None]] | None = None) -> DataFrame:
-    """The whole user job; returns the activity report and writes every product.
+    """The whole user job; returns the activity report and keeps every product below ``warehouse``.
 
-    ``batches`` are (after, up to) load-time windows processed in order; by
-    default all loads form one batch.  Each step reads the tables the
-    previous step wrote, so a restart after a failure resumes from them.
+    A run continues from the stored tables: it reads only loads newer than the
+    newest one in the load log, and without any it changes nothing.  The log is
+    written last, so after a failure the next run repeats the unfinished loads,
+    which leaves the same tables.  ``batches`` are (after, up to) load-time
+    windows to process instead, in order; use them for loads that land late.
     """
     warehouse = warehouse or new_work_dir(spark, "user_warehouse")
-    profiles_all, posts_all = _profiles(spark, source_dir), _posts(spark, source_dir)
-    batches = batches or [(None, None)]
-    tables: dict[str, DataFrame | None] = {"stage_users": None, "stage_posts": None, "snapshot": None}
-    log = []
-
-    def window(df, lo, hi):
-        if lo is not None:
-            df = df.where(F.col("loaded_at") > F.lit(lo).cast("timestamp"))
-        if hi is not None:
-            df = df.where(F.col("loaded_at") <= F.lit(hi).cast("timestamp"))
-        return df
-
-    def save(name, df, step):
-        path = f"{warehouse}/{name}/step={step}"
-        log.append((name, step, write_counted(df, path)))
-        tables[name] = spark.read.parquet(path)
-
-    for step, (lo, hi) in enumerate(batches):
-        p, q = window(profiles_all, lo, hi), window(posts_all, lo, hi)
-        save("stage_users", stage_users(p, tables["stage_users"]), step)
-        save("stage_posts", stage_posts(q, tables["stage_posts"]), step)
-        save("snapshot", extend_snapshot(tables["snapshot"], p), step)
-    dim = dim_users(tables["stage_users"])
-    dim.write.mode("overwrite").parquet(f"{warehouse}/dim_users")
-    dim = spark.read.parquet(f"{warehouse}/dim_users")
-    posts = fct_posts(tables["stage_posts"], dim)
-    posts.write.mode("overwrite").parquet(f"{warehouse}/fct_posts")
-    posts = spark.read.parquet(f"{warehouse}/fct_posts")
-    post_summary(dim, posts).write.mode("overwrite").parquet(f"{warehouse}/user_post_summary")
-    post_activity(tables["stage_posts"], tables["stage_users"]).write.mode("overwrite").parquet(
-        f"{warehouse}/post_activity_daily")
-    tests = user_model_tests(dim, posts).unionByName(spark.createDataFrame(
-        [("dim_users.email valid", dim.where(F.col("email").isNotNull() & ~F.col("email").contains("@")).count())],
-        "test_name string, failures bigint").withColumn("status", F.when(F.col("failures") == 0, "pass")
-                                                      .otherwise("fail")))
-    tests.write.mode("overwrite").parquet(f"{warehouse}/test_results")
-    spark.createDataFrame(log, "table_name string, step int, row_count bigint").write.mode("append").parquet(
-        f"{warehouse}/load_log")
-    report = activity_report(dim, tables["snapshot"], posts)
-    report.write.mode("overwrite").parquet(f"{warehouse}/user_activity_report")
-    return spark.read.parquet(f"{warehouse}/user_activity_report")
+    profiles, posts = _profiles(spark, source_dir), _posts(spark, source_dir)
+    
+    def table(name: str, like: DataFrame) -> VersionedTable:
+        return VersionedTable(spark, f"{warehouse}/{name}", like.schema)
+
+    staged_users, staged_posts = table("stage_users", stage_users(profiles)), table("stage_posts", stage_posts(posts))
+    snapshot = table("snapshot", extend_snapshot(None, profiles))
+    log = VersionedTable(spark, f"{warehouse}/load_log", LOAD_LOG)
+    loads, known = [], _newest_load(log.read())
+    for after, up_to in batches or [(None if known is None else F.timestamp_micros(F.lit(known)), None)]:
+        inside = F.lit(True)
+        if after is not None:
+            inside &= F.col("loaded_at") > F.lit(after).cast("timestamp")
+        if up_to is not None:
+            inside &= F.col("loaded_at") <= F.lit(up_to).cast("timestamp")
+        new_profiles, new_posts = profiles.where(inside), posts.where(inside)
+        newest = _newest_load(new_profiles, new_posts)
+        if newest is None:
+            continue
+        for target, state in ((staged_users, stage_users(new_profiles, staged_users.read())),
+                              (staged_posts, stage_posts(new_posts, staged_posts.read())),
+                              (snapshot, extend_snapshot(snapshot.read(), new_profiles))):
+            target.replace(state)
+            loads.append((target.path.rsplit("/", 1)[-1], target.version, target.read().count(), newest))
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        product = table(name, df)
+        if loads or not product.version:
+            product.replace(df)
+        return product.read()
+
+    dim = keep("dim_users", dim_users(staged_users.read()))
+    facts = keep("fct_posts", fct_posts(staged_posts.read(), dim))
+    keep("user_post_summary", post_summary(dim, facts))
+    keep("post_activity_daily", post_activity(staged_posts.read(), staged_users.read()))
+    bad_emails = dim.agg(F.lit("dim_users.email valid").alias("test_name"),
+                         F.count_if(F.col("email").isNotNull() & ~F.col("email").contains("@")).alias("failures"))
+    keep("test_results", user_model_tests(dim, facts).unionByName(bad_emails.withColumn(
+        "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))))
+    report = keep("user_activity_report", activity_report(dim, snapshot.read(), facts))
+    if loads:
+        done = spark.createDataFrame(loads, "table_name string, version int, row_count bigint, newest bigint")
+        log.replace(log.read().unionByName(done.withColumn("loaded_at", F.timestamp_micros("newest")).drop("newest")))
+    return report
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ledgerline.operators.windows import top_n_per_group
 from ledgerline.plans.reference_sql import half_up_sql, title_case_sql
 from ledgerline.session import new_work_dir
 from ledgerline.sources.files import json_load
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import VersionedTable, read_table
 
 # Declared schema of one element of a country API response (the body is an array of these).
 COUNTRY_SCHEMA = T.ArrayType(T.StructType([
@@ -239,39 +240,48 @@ def weather_freshness(spark: SparkSession, source_dir: str,
     return city_freshness(_weather(spark, source_dir), now, max_age_hours)
 
 
+def _extend(table: VersionedTable, rows: DataFrame, stage: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Upsert the rows loaded after the newest stored one; without any the table stays as it is."""
+    newest = table.read().agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    if newest is not None:
+        rows = rows.where(F.unix_micros("loaded_at") > newest)
+    if not table.version or not rows.isEmpty():
+        table.replace(stage(rows, table.read()))
+
+
 def weather_country_run(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                         batches: int = 1) -> DataFrame:
     """Stage countries and weather by upsert, build and test the mart, write the validation.
 
-    With ``batches`` > 1 the weather rows are loaded in that many slices in
-    ``loaded_at`` order; the tables equal a single load.
+    All tables are kept below ``warehouse``.  A later run upserts only what was
+    loaded since, so rows must land in the order of ``loaded_at``.  With
+    ``batches`` > 1 the weather rows are loaded in that many slices in that
+    order; the tables equal a single load.
     """
     warehouse = warehouse or new_work_dir(spark, "weather_warehouse")
-    details = country_details(_countries(spark, source_dir))
-    stage_countries(details).write.mode("overwrite").parquet(f"{warehouse}/stage_countries")
-    countries = spark.read.parquet(f"{warehouse}/stage_countries")
-    weather = _weather(spark, source_dir)
-    staged = None
-    bounds = [None]
+
+    def table(name: str, like: DataFrame) -> VersionedTable:
+        return VersionedTable(spark, f"{warehouse}/{name}", like.schema)
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        product = table(name, df)
+        product.replace(df)
+        return product.read()
+
+    details, weather = country_details(_countries(spark, source_dir)), _weather(spark, source_dir)
+    staged_countries, staged = table("stage_countries", details), table("stage_weather", stage_weather(weather))
+    _extend(staged_countries, details, stage_countries)
+    bounds = []
     if batches > 1:
         ts = weather.select(F.unix_micros("loaded_at").alias("_us"))
-        bounds = ts.approxQuantile("_us", [i / batches for i in range(1, batches)], 0.001) + [None]
-    lo = None
-    for step, hi in enumerate(bounds):
-        part = weather
-        if lo is not None:
-            part = part.where(F.unix_micros("loaded_at") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.unix_micros("loaded_at") <= F.lit(hi))
-        nxt = stage_weather(part, staged)
-        nxt.write.mode("overwrite").parquet(f"{warehouse}/stage_weather/step={step}")
-        staged = spark.read.parquet(f"{warehouse}/stage_weather/step={step}")
-        lo = hi
-    obt = daily_weather_obt(staged, countries)
-    obt.write.mode("overwrite").parquet(f"{warehouse}/daily_weather_obt")
-    obt = spark.read.parquet(f"{warehouse}/daily_weather_obt")
-    weather_model_tests(obt, countries).write.mode("overwrite").parquet(f"{warehouse}/test_results")
-    validation_summary(staged, countries).write.mode("overwrite").parquet(f"{warehouse}/weather_validation")
+        bounds = ts.approxQuantile("_us", [i / batches for i in range(1, batches)], 0.001)
+    for latest in bounds:
+        _extend(staged, weather.where(F.unix_micros("loaded_at") <= F.lit(latest)), stage_weather)
+    _extend(staged, weather, stage_weather)
+    countries = staged_countries.read()
+    obt = keep("daily_weather_obt", daily_weather_obt(staged.read(), countries))
+    keep("test_results", weather_model_tests(obt, countries))
+    keep("weather_validation", validation_summary(staged.read(), countries))
     return obt
 
 

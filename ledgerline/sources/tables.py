@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -55,7 +56,7 @@ class VersionedTable:
     state they opened, and a state counts only once it is completely written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark, self.path, self.schema, self.version = spark, path, schema, 0
         while path_exists(spark, f"{path}/{self.version + 1}/_SUCCESS"):
             self.version += 1

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import users
+from ledgerline.sources.tables import VersionedTable
 from tests.compare import assert_same, duck
 
 SETS = ["sf0.001", "odd"]
@@ -95,10 +96,26 @@ def test_integration_run_in_batches_equals_one_run(spark, data, tmp_path):
                                          batches=list(zip(edges[:-1], edges[1:])))
     once = users.user_integration_run(spark, folder, warehouse=str(tmp_path / "b"))
     assert _same(batched, once)
-    tests = spark.read.parquet(str(tmp_path / "b" / "test_results"))
+    tests = VersionedTable(spark, str(tmp_path / "b" / "test_results"), "test_name string, failures bigint, status string").read()
     assert tests.count() == 7
 
 
+def test_integration_run_continues_from_its_stored_tables(spark, data, tmp_path):
+    folder, _ = data
+    early, kept = str(tmp_path / "early"), str(tmp_path / "kept")
+    for name in ("user_profiles", "user_posts"):
+        spark.read.parquet(f"{folder}/{name}.parquet").where(
+            F.col("loaded_at") < F.lit("2024-03-01").cast("timestamp")).write.parquet(f"{early}/{name}.parquet")
+    users.user_integration_run(spark, early, warehouse=kept)
+    report = users.user_integration_run(spark, folder, warehouse=kept)
+    assert _same(report, users.user_activity_report(spark, folder))
+    log = VersionedTable(spark, f"{kept}/load_log", users.LOAD_LOG)
+    assert log.version == 2 and log.read().count() == 6
+    again = users.user_integration_run(spark, folder, warehouse=kept)
+    assert again.inputFiles() == report.inputFiles()
+    assert VersionedTable(spark, f"{kept}/load_log", users.LOAD_LOG).version == 2
+
+
 def test_title_case_and_name_cleaning(spark):
     from ledgerline.functions.text import title_case
     df = spark.createDataFrame([("  anna-liisa ",), ("o'CONNELL",), ("õie",), (None,)], "n string")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import weather
+from ledgerline.sources.tables import VersionedTable
 from tests.compare import assert_same, duck
 
 SETS = ["sf0.001", "odd"]
@@ -46,6 +47,22 @@ def test_loading_weather_in_batches_equals_one_load(spark, data, tmp_path):
     assert again.count() == again.select("city_name", "observation_date").distinct().count()
 
 
+def test_weather_run_continues_from_its_stored_tables(spark, data, tmp_path):
+    folder, _ = data
+    early, kept = str(tmp_path / "early"), str(tmp_path / "kept")
+    rows = spark.read.parquet(f"{folder}/weather_daily.parquet")
+    middle = rows.selectExpr("percentile_approx(unix_micros(loaded_at), 0.5)").first()[0]
+    rows.where(F.unix_micros("loaded_at") <= middle).write.parquet(f"{early}/weather_daily.parquet")
+    spark.read.parquet(f"{folder}/country_payloads.parquet").write.parquet(f"{early}/country_payloads.parquet")
+    weather.weather_country_run(spark, early, warehouse=kept)
+    later = weather.weather_country_run(spark, folder, warehouse=kept)
+    full = weather.daily_weather_obt_query(spark, folder)
+    assert later.exceptAll(full).isEmpty() and full.exceptAll(later).isEmpty()
+    weather.weather_country_run(spark, folder, warehouse=kept)
+    versions = {name: VersionedTable(spark, f"{kept}/{name}", rows.schema).version for name in ("stage_countries", "stage_weather")}
+    assert versions == {"stage_countries": 1, "stage_weather": 2}
+
+
 def test_country_edge_cases(spark):
     # Made-up API responses: empty capital, no currencies, two currencies, tiny area, a 404.
     bodies = [
