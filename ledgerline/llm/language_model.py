@@ -1,237 +1,402 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-A word is drawn from the restaurant of its context, the class of the word
-before it; all contexts share the word restaurant as their parent, whose own
-parent is uniform over the vocabulary.  Customers are the words counted in the
-training texts.  Tables are seated by Gibbs sampling: given the sizes of all
-restaurants, the tables of one word depend on no other word, so words are
-sampled in parallel and only the restaurants' totals pass between sweeps.
-Predictive probabilities are averaged over several seatings.
-
-Every distinct word of the corpus is in the model.  For scoring, the most
-frequent words are sent to all tasks; all others are joined.
+A word is drawn from the restaurant of its context, the word before it; the end
+of a text is a word too, and the context of the next text's first word.  All
+contexts share the word restaurant as their parent, whose own parent is uniform
+over the vocabulary.  Customers are the words counted in the training texts, and
+Gibbs sampling seats them at tables.  Every sweep seats the restaurants in
+parallel, given the shares of the words that the sweep before left behind.
+
+Every distinct word is a context of its own.  Spark brings all occurrences of a
+context together, those of very frequent contexts in several groups by the word
+that follows, so one shuffle of the occurrences serves both learning and scoring.
+The most frequent words' shares are sent to all tasks; all others are joined when
+texts are scored, and take tables at their mean share.
 """
 
 from __future__ import annotations
 
-import math
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import stored
 from ledgerline.sources.tables import read_table
 
-CONTEXTS = 8                # classes of the word before, the start of a text among them
 DISCOUNT, STRENGTH = 0.75, 1.0
 FREQUENT = 80_000           # words sent to all tasks
-KNOWN_WORDS = 400_000       # words a task holds at once
+KNOWN_WORDS = 400_000       # words a task holds at once while counting
 SLICE = 500                 # texts a task encodes at once
-SAMPLES = 4                 # seatings averaged, after one that is thrown away
+CHUNK = 3_000_000           # tokens a task groups by context at once
+CHUNK_TEXTS = 1 << 14       # texts of a chunk; their numbers and a mark fit 16 bits
+GROUP = 20_000              # occurrences of a frequent context that share a group, about
+SWEEPS, SAMPLES = 2, 4      # sweeps before the last one; seatings averaged, after one that is thrown away
 END = b"\n"                 # the end of a text as a token; no word can hold it
 
 
 class WordNumbers:
-    """Numbers words in order of appearance and keeps their hash and class by number."""
+    """Numbers words in order of appearance and keeps their hash by number."""
 
     def __init__(self):
         self.clear()
 
     def clear(self) -> None:
         self.number = defaultdict(count().__next__)
-        self.hashes, self.classes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.hashes = np.zeros(0, np.int64)
 
-    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word number, class of the word before, and text number of every token."""
+    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Word number of every token, and tokens of every text."""
         words = [[*(t or b"").lower().split(), END] for t in texts]
         sizes = np.array([len(w) for w in words])
         tokens = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
         new = list(self.number)[len(self.hashes):]
         self.hashes = np.append(self.hashes, np.array([xxhash.xxh64_intdigest(w) for w in new], np.uint64).view(np.int64))
-        self.classes = np.append(self.classes, [zlib.crc32(w[-2:]) % (CONTEXTS - 1) + 1 for w in new]).astype(np.int64)
-        before = np.zeros(len(tokens), np.int64)
-        before[1:] = self.classes[tokens[:-1]]
-        before[np.cumsum(sizes)[:-1]] = 0
-        return tokens, before, np.repeat(np.arange(len(texts)), sizes)
+        return tokens, sizes
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``hash`` and ``counts`` per context class of every distinct token in the binary column ``text``."""
-    fields = [f"c{k}" for k in range(CONTEXTS)]
-
+    """``hash`` and ``seen`` of every distinct token in the binary column ``text``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, totals = WordNumbers(), np.zeros(0, np.int64)
-
-        def result():
-            table = totals.reshape(-1, CONTEXTS)
-            for part in range(0, len(table), 50_000):
-                yield pa.RecordBatch.from_arrays([pa.array(words.hashes[part:part + 50_000]),
-                                                  *(pa.array(c) for c in table[part:part + 50_000].T)], ["hash", *fields])
-
         for batch in batches:
             for part in range(0, len(batch), SLICE):
-                tokens, before, _ = words.encode(batch.column(0).slice(part, SLICE).to_pylist())
-                seen = np.bincount(tokens * CONTEXTS + before, minlength=len(words.hashes) * CONTEXTS)
+                tokens, _ = words.encode(batch.column(0).slice(part, SLICE).to_pylist())
+                seen = np.bincount(tokens, minlength=len(words.hashes))
                 seen[:len(totals)] += totals
                 totals = seen
                 if len(words.hashes) > KNOWN_WORDS:
-                    yield from result()
+                    yield pa.RecordBatch.from_arrays([pa.array(words.hashes), pa.array(totals)], ["hash", "seen"])
                     words.clear()
                     totals = totals[:0]
-        yield from result()
+        yield pa.RecordBatch.from_arrays([pa.array(words.hashes), pa.array(totals)], ["hash", "seen"])
 
-    rows = texts.select("text").mapInArrow(counted, "hash long, " + ", ".join(f"{f} long" for f in fields))
-    return rows.groupBy("hash").agg(*[F.sum(f).alias(f) for f in fields]).select("hash", F.array(*fields).alias("counts"))
+    return texts.select("text").mapInArrow(counted, "hash long, seen long").groupBy("hash").agg(F.sum("seen").alias("seen"))
 
 
-def seat_tables(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables that ``customers`` of one dish take when a new table has weight ``new_table``.
+def word_codes(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """A frequent word's place in the sorted ``frequent``; any other word's hash, made negative."""
+    codes = hashes | np.int64(-2**63)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+        codes = np.where(frequent[at] == hashes, at, codes)
+    return codes
+
+
+def propose_tables(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Tables that ``customers`` of one dish take when a new table has weight ``new_table``, and the proposal's log weight.
 
     Customers sit down one after another; in large restaurants two in a hundred
     at a time, as one more guest hardly changes the odds.
     """
     flat, weight = customers.ravel(), np.broadcast_to(new_table, customers.shape).ravel()
-    tables, seated = np.minimum(flat, 1), np.minimum(flat, 1)
+    tables, seated, odds = np.minimum(flat, 1), np.minimum(flat, 1), np.zeros(len(flat))
     waiting = np.flatnonzero(flat > 1)
     while len(waiting):
         sat, held = seated[waiting], tables[waiting]
         group = np.minimum(flat[waiting] - sat, np.maximum(1, sat // 50))
         fresh = weight[waiting]
-        tables[waiting] += rng.binomial(group, fresh / (fresh + sat - DISCOUNT * held))
+        total = fresh + sat - DISCOUNT * held
+        tables[waiting] += rng.binomial(group, fresh / total)
+        odds[waiting] += group * np.log(total)
         seated[waiting] += group
         waiting = waiting[flat[waiting] > seated[waiting]]
-    return tables.reshape(customers.shape)
+    return tables.reshape(customers.shape), odds.reshape(customers.shape)
 
 
-class Restaurants:
-    """Customers and tables of every context, and of the word restaurant they share."""
+def seat_tables(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Tables of customers who come to an empty restaurant; see :func:`propose_tables`."""
+    return propose_tables(customers, new_table, rng)[0]
+
 
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, word_tables: float, vocabulary: int):
-        self.customers, self.tables, self.word_tables, self.vocabulary = customers, tables, word_tables, vocabulary
-        self.new_in_context = STRENGTH + DISCOUNT * tables
-        self.new_word = (STRENGTH + DISCOUNT * word_tables) / (vocabulary + 1)
+def reseat(before: tuple[np.ndarray, np.ndarray], customers: np.ndarray, new_table: np.ndarray,
+           rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """One Gibbs step: the customers of every dish get up and sit down again, given all other dishes.
 
-    def word_share(self, customers, tables):
-        """Probability of a word in the shared restaurant."""
-        return (customers - DISCOUNT * tables + self.new_word) / (STRENGTH + self.tables.sum())
+    Sitting down one by one is not quite the distribution given all customers;
+    keeping the seating ``before`` at the odds of their weights corrects it.
+    """
+    tables, odds = propose_tables(customers, new_table, rng)
+    moved = np.log1p(-rng.random(customers.shape)) < odds - before[1]
+    return np.where(moved, tables, before[0]), np.where(moved, odds, before[1])
 
-    def sweep(self, counts: np.ndarray, samples: int, rng: np.random.Generator) -> Iterator[tuple]:
-        """Seatings of some words, each given the one before: tables by context, tables in the word restaurant, share."""
-        share = (counts.sum(1) + self.new_word) / (self.customers.sum() + STRENGTH)
-        for _ in range(samples):
-            tables = seat_tables(counts, share[:, None] * self.new_in_context, rng)
-            guests = tables.sum(1)
-            word_tables = seat_tables(guests, np.float64(self.new_word), rng)
-            share = self.word_share(guests, word_tables)
-            yield tables, word_tables, share
 
-    def predict(self, counts, tables, share):
-        return (counts - DISCOUNT * tables + share[:, None] * self.new_in_context) / (STRENGTH + self.customers)
+def occurrences(texts: DataFrame, frequent) -> DataFrame:
+    """Words by context for every chunk of texts, and one row with the chunk's ids and text lengths.
 
-    def unknown(self) -> np.ndarray:
-        """Probability of a word never seen, by context."""
-        return self.predict(np.zeros((1, CONTEXTS)), np.zeros((1, CONTEXTS)), np.array([self.word_share(0, 0)]))[0]
+    ``texts`` has ``id``, ``text`` and ``held``.  A token's text is its number in the
+    chunk, doubled, plus one if the text is held out of the training.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+    schema = (f"context long, part int, chunk long, words array<long>, texts array<smallint>, "
+              f"ids array<{kind}>, sizes array<long>")
 
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, seen = frequent.value
+        chunks = count(TaskContext.get().partitionId() << 24)
+        words, ids, tokens, sizes, held = WordNumbers(), [], [], [], []
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(-1, CONTEXTS)
+        def result():
+            codes = word_codes(words.hashes, hashes)
+            parts = np.where(codes >= 0, seen[np.maximum(codes, 0)] // GROUP + 1, 1) if len(seen) else np.ones(len(codes), np.int64)
+            by_code = np.argsort(codes)
+            rank = np.empty_like(by_code)
+            rank[by_code] = np.arange(len(codes))
+            word, size = np.concatenate(tokens), np.concatenate(sizes)
+            key = np.roll(word, 1) * len(codes) + rank[word]
+            order = np.argsort(key, kind="stable")
+            before, word = np.divmod(key[order], len(codes))
+            text = np.repeat(np.arange(len(size)) * 2 + np.concatenate(held), size)[order]
+            part = rank_part(codes[by_code], len(hashes))[word] * parts[before] // 2**20
+            starts = np.flatnonzero(np.append(True, (np.diff(before) != 0) | (np.diff(part) != 0)))
+            cuts = pa.array(np.append(starts, len(word)).astype(np.int32))
+            chunk, n = next(chunks), len(starts)
+            yield pa.RecordBatch.from_pydict({
+                "context": pa.array(codes[before[starts]]), "part": pa.array(part[starts].astype(np.int32)),
+                "chunk": pa.array(np.full(n, chunk)), "words": pa.ListArray.from_arrays(cuts, pa.array(codes[by_code][word])),
+                "texts": pa.ListArray.from_arrays(cuts, pa.array(text.astype(np.int16))),
+                "ids": pa.nulls(n, pa.list_(ids[0].type)), "sizes": pa.nulls(n, pa.list_(pa.int64()))})
+            yield pa.RecordBatch.from_pydict({
+                "context": pa.nulls(1, pa.int64()), "part": pa.nulls(1, pa.int32()), "chunk": pa.array([chunk]),
+                "words": pa.nulls(1, pa.list_(pa.int64())), "texts": pa.nulls(1, pa.list_(pa.int16())),
+                "ids": pa.ListArray.from_arrays([0, len(size)], pa.concat_arrays(ids)),
+                "sizes": pa.array([size], pa.list_(pa.int64()))})
+            words.clear()
+            for column in (ids, tokens, sizes, held):
+                column.clear()
 
+        for batch in batches:
+            for start in range(0, len(batch), SLICE):
+                name, text, out = (c.slice(start, SLICE) for c in batch.columns)
+                token, size = words.encode(text.to_pylist())
+                for column, values in ((ids, name), (tokens, token), (sizes, size), (held, out.to_numpy(zero_copy_only=False).astype(np.int64))):
+                    column.append(values)
+                if sum(map(len, tokens)) > CHUNK or sum(map(len, sizes)) + SLICE > CHUNK_TEXTS:
+                    yield from result()
+        if tokens:
+            yield from result()
 
-def fit_language_model(texts: DataFrame) -> tuple[DataFrame, Restaurants]:
-    """Model of the binary column ``text``: ``hash``, ``seen`` and ``chances`` (log10, by context) per word."""
-    words = stored(word_counts(texts), "words")
-    size = words.agg(F.count("*"), *[F.coalesce(F.sum(F.col("counts")[k]), F.lit(0)) for k in range(CONTEXTS)]).first()
-    customers = np.array(size[1:], float)
-    house = Restaurants(customers, customers / 2, customers.sum() / 4, size[0])
+    return texts.select("id", "text", "held").mapInArrow(grouped, schema)
 
-    def tables_of(house: Restaurants, sweep: int):
-        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rng = np.random.default_rng([sweep, len(batch), abs(batch.column(0)[0].as_py())] if len(batch) else 0)
-                *_, (tables, word_tables, _) = house.sweep(_matrix(batch.column(1)), 2, rng)
-                yield pa.RecordBatch.from_arrays([pa.array([[*tables.sum(0).tolist(), int(word_tables.sum())]], pa.list_(pa.int64()))], ["t"])
-        return total
 
-    for sweep in range(2):
-        sums = words.mapInArrow(tables_of(house, sweep), "t array<long>").agg(
-            *[F.coalesce(F.sum(F.col("t")[k]), F.lit(0)) for k in range(CONTEXTS + 1)]).first()
-        house = Restaurants(customers, np.array(sums[:-1], float), float(sums[-1]), size[0])
+def rank_part(codes: np.ndarray, frequent: int) -> np.ndarray:
+    """Where sorted word codes lie between 0 and 2**20: rare words in the first half, frequent ones in the second."""
+    return np.where(codes < 0, (codes >> 44) + 2**19, 2**19 + codes * 2**19 // max(frequent, 1))
 
-    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+class Seats:
+    """The pairs of context and word in some groups: their customers, and the texts they occur in."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.context, groups = batch.column(0).to_numpy(), batch.column(1)
+        inner = groups.flatten()
+        chunk, words, texts = (inner.field(k) for k in range(3))
+        sizes = pc.list_value_length(words).to_numpy()
+        row = np.repeat(np.repeat(np.arange(len(batch)), pc.list_value_length(groups).to_numpy()), sizes)
+        word, text = words.flatten().to_numpy(), texts.flatten().to_numpy().astype(np.int64)
+        order = np.lexsort((word, row))
+        row, word, text = row[order], word[order], text[order]
+        new = np.append(True, (np.diff(row) != 0) | (np.diff(word) != 0))[:len(row)]
+        self.pair = np.cumsum(new) - 1
+        self.row, self.word = row[new], word[new]
+        self.text = np.repeat(chunk.to_numpy(), sizes)[order] * CHUNK_TEXTS + text // 2
+        self.customers = np.bincount(self.pair, text % 2 == 0, len(self.row)).astype(np.int64)
+
+
+class Pairs:
+    """The pairs of context and word in some groups, with their customers, as stored for the sweeps."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.context = batch.column(0).to_numpy()
+        self.row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column(1)).to_numpy())
+        self.word, self.customers = (batch.column(k).flatten().to_numpy() for k in (1, 2))
+
+
+def pair_counts(groups: DataFrame) -> DataFrame:
+    """Distinct words and their training customers by group."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _matrix(batch.column(1))
-            rng = np.random.default_rng([9, len(batch), abs(batch.column(0)[0].as_py())] if len(batch) else 0)
-            seatings = list(house.sweep(counts, SAMPLES + 1, rng))[1:]
-            mean = sum(house.predict(counts, tables, share) for tables, _, share in seatings) / SAMPLES
+            seats = Seats(batch)
+            known = seats.customers > 0
+            cuts = pa.array(np.append(0, np.cumsum(np.bincount(seats.row[known], minlength=len(batch)))).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts.sum(1)),
-                 pa.FixedSizeListArray.from_arrays(pa.array(np.log10(mean).astype(np.float32).ravel()), CONTEXTS).cast(pa.list_(pa.float32()))],
-                ["hash", "seen", "chances"])
+                [batch.column(0), *(pa.ListArray.from_arrays(cuts, pa.array(c[known])) for c in (seats.word, seats.customers))],
+                ["context", "words", "customers"])
 
-    return stored(words.mapInArrow(chances, "hash long, seen long, chances array<float>"), "model"), house
+    return groups.mapInArrow(counted, "context long, words array<long>, customers array<long>")
 
 
-def score_texts(df: DataFrame, model: DataFrame, house: Restaurants, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: ``id``, ``n_tokens``, ``n_known``, ``base_score`` (add-one unigram) and ``score`` (the model), both log10."""
-    top = model.orderBy(F.desc("seen"), "hash").limit(FREQUENT).toPandas()
-    frequent = df.sparkSession.sparkContext.broadcast(
-        (top["hash"].to_numpy(), top["seen"].to_numpy(), np.array(top["chances"].to_list(), np.float32).reshape(-1, CONTEXTS)))
-    kind = df.schema[id_col].dataType.simpleString()
+class Restaurants:
+    """The size of the word restaurant, and the frequent words' parts in all restaurants.
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen, chances = frequent.value
-        order = np.argsort(hashes)
-        words, place = WordNumbers(), np.zeros(0, np.int64)
+    ``seen`` counts a frequent word's customers, ``held`` the tables of its context
+    and ``share`` is its probability in the word restaurant; the last share is the
+    mean of all other words.
+    """
+
+    def __init__(self, vocabulary: int, seen: np.ndarray, held: np.ndarray, share: np.ndarray):
+        self.seen, self.held = np.append(seen, 0), np.append(held, 0)
+        self.apart = self.seen >= GROUP
+        self.share = np.append(share, max(1 - share.sum(), 1e-9) / (vocabulary - len(seen) + 1))
+
+    def of_context(self, context: np.ndarray, frequent: np.ndarray, here: np.ndarray) -> np.ndarray:
+        """A context's total: summed up ``here``, or that of all groups where a frequent context has several."""
+        place = np.maximum(context, -1)
+        return np.where(self.apart[place], frequent[place], here)
+
+    def seat(self, pairs: Pairs | Seats, samples: int, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tables by pair and by group, each seating given the one before; the first is thrown away."""
+        share, groups = self.share[np.maximum(pairs.word, -1)], len(pairs.context)
+        here = np.bincount(pairs.row, pairs.customers > 0, groups)
+        seats = None
+        for _ in range(samples + 1):
+            held = self.of_context(pairs.context, self.held, here)
+            new_table = share * (STRENGTH + DISCOUNT * held)[pairs.row]
+            first = seats is None
+            seats = propose_tables(pairs.customers, new_table, rng) if first else reseat(seats, pairs.customers, new_table, rng)
+            here = np.bincount(pairs.row, seats[0], groups)
+            if not first:
+                yield seats[0], here
+
+    def predict(self, pairs: Pairs | Seats, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Customers by group, and the chance of a word: ``kept`` by pair, plus ``fresh`` by group times the word's share."""
+        seatings = list(self.seat(pairs, SAMPLES, rng))
+        tables, here = (sum(s[k] for s in seatings) / SAMPLES for k in (0, 1))
+        customers = self.of_context(pairs.context, self.seen, np.bincount(pairs.row, pairs.customers, len(pairs.context)))
+        kept = (pairs.customers - DISCOUNT * tables) / (STRENGTH + customers)[pairs.row]
+        return customers, kept, (STRENGTH + DISCOUNT * self.of_context(pairs.context, self.held, here)) / (STRENGTH + customers)
+
+
+def _random(sweep: int, batch: pa.RecordBatch) -> np.random.Generator:
+    return np.random.default_rng([sweep, len(batch), batch.column(0)[0].as_py() % 2**62 if len(batch) else 0])
+
+
+def seated(pairs: DataFrame, house: Restaurants, sweep: int, every_word: bool) -> DataFrame:
+    """One sweep: ``guests`` (tables with the word) and ``held`` (tables in its context) by word.
+
+    Without ``every_word`` all infrequent words are summed up as word -1.
+    """
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in range(0, len(batch), SLICE):
-                ids, texts = (c.slice(part, SLICE) for c in batch.columns)
-                tokens, before, owner = words.encode(texts.to_pylist())
-                new = words.hashes[len(place):]
-                if len(order):
-                    at = order[np.minimum(np.searchsorted(hashes, new, sorter=order), len(order) - 1)]
-                    place = np.append(place, np.where(hashes[at] == new, at, -1))
-                else:
-                    place = np.append(place, np.full(len(new), -1))
-                at, n = place[tokens], len(texts)
-                near = at >= 0
-                rare, times = np.unique(np.stack([owner[~near], tokens[~near], before[~near]]), axis=1, return_counts=True)
-                cuts = np.searchsorted(rare[0], np.arange(n + 1))
-                items = pa.StructArray.from_arrays([pa.array(words.hashes[rare[1]]), pa.array(rare[2].astype(np.int32)),
-                                                    pa.array(times.astype(np.int32))], ["hash", "context", "times"])
-                summed = lambda values: pa.array(np.bincount(owner[near], values, n).astype(float))
+            seats = Pairs(batch)
+            (tables, held), = house.seat(seats, 1, _random(sweep, batch))
+            known = seats.context >= 0
+            word = seats.word if every_word else np.maximum(seats.word, -1)
+            word, at = np.unique(np.append(word, seats.context[known]), return_inverse=True)
+            guests = np.bincount(at[:len(tables)], tables, len(word))
+            held = np.bincount(at[len(tables):], held[known], len(word))
+            yield pa.RecordBatch.from_arrays([pa.array(word), *(pa.array(c.astype(np.int64)) for c in (guests, held))],
+                                             ["word", "guests", "held"])
+
+    return pairs.mapInArrow(sums, "word long, guests long, held long").groupBy("word").agg(
+        F.sum("guests").alias("guests"), F.sum("held").alias("held"))
+
+
+def word_restaurant(guests: DataFrame, vocabulary: int) -> DataFrame:
+    """Seat the ``guests`` of every word in the word restaurant and add the word's ``share`` in it."""
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            new_word = np.float64((STRENGTH + DISCOUNT * vocabulary) / (vocabulary + 1))
+            seats = seat_tables(batch.column(1).to_numpy(), new_word, _random(0, batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seats)], ["word", "guests", "held", "tables"])
+
+    return stored(guests.mapInArrow(tables, "word long, guests long, held long, tables long"), "word_restaurant")
+
+
+def word_shares(words: DataFrame, vocabulary: int) -> tuple[DataFrame, float]:
+    """``words`` with each word's probability ``share``, and that of a word never seen."""
+    guests, tables = words.agg(F.coalesce(F.sum("guests"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+    new_word = (STRENGTH + DISCOUNT * tables) / (vocabulary + 1)
+    share = (F.col("guests") - DISCOUNT * F.col("tables") + new_word) / (STRENGTH + guests)
+    return words.withColumn("share", share), new_word / (STRENGTH + guests)
+
+
+class LanguageModel:
+    """A model fitted to the texts of ``texts`` (``id``, ``text``, ``held``) that are not held out."""
+
+    def __init__(self, texts: DataFrame):
+        words = stored(word_counts(texts.where(~F.col("held"))), "words")
+        self.vocabulary, self.tokens = words.agg(F.count("*"), F.coalesce(F.sum("seen"), F.lit(0))).first()
+        top = words.orderBy(F.desc("seen"), "hash").limit(FREQUENT).toPandas().sort_values("hash")
+        seen = top["seen"].to_numpy(np.int64)
+        frequent = texts.sparkSession.sparkContext.broadcast((top["hash"].to_numpy(np.int64), seen))
+        self.chunks = stored(occurrences(texts, frequent), "occurrences")
+        self.groups = stored(
+            self.chunks.where("context IS NOT NULL").select("context", "part", F.struct("chunk", "words", "texts").alias("seats"))
+            .repartition("context", "part").groupBy("context", "part").agg(F.collect_list("seats").alias("seats"))
+            .select("context", "seats"), "contexts")
+        self.pairs = stored(pair_counts(self.groups), "pairs")
+        tables = self.pairs.where("context >= 0").groupBy("context").agg(F.sum(F.size("words")).alias("held")).toPandas()
+        held = tables.set_index("context")["held"].reindex(range(len(seen)), fill_value=0).to_numpy()  # one for every word
+        self.house = Restaurants(self.vocabulary, seen, held, seen / max(self.tokens, 1))
+        for sweep in range(SWEEPS + 1):
+            last = sweep == SWEEPS
+            sums = seated(self.pairs, self.house, sweep, last)
+            if last:
+                self.words, self.unknown = word_shares(word_restaurant(sums, self.vocabulary), self.vocabulary)
+                sums = self.words.where("word >= 0")
+            found = sums.toPandas().set_index("word")
+            total = found["guests"].sum()
+            found = found.reindex(range(len(seen)), fill_value=0)
+            share = found["share"] if last else found["guests"] / max(total, 1)
+            self.house = Restaurants(self.vocabulary, seen, found["held"].to_numpy(), share.to_numpy(float))
+
+    def token_scores(self) -> DataFrame:
+        """Sums by text, and one row per infrequent word whose share is still to be joined."""
+        house = self.house
+
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def summed(parts):
+                text, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+                return text, *(np.bincount(at, np.concatenate([p[k] for p in parts]), len(text)) for k in (1, 2, 3))
+
+            sums = []
+            for batch in batches:
+                seats = Seats(batch)
+                customers, kept, fresh = house.predict(seats, _random(SWEEPS + 1, batch))
+                fresh = fresh[seats.row]
+                near = seats.word >= 0
+                chance = np.log10(np.where(near, kept + fresh * house.share[np.maximum(seats.word, -1)], 1))
+                row = seats.row[seats.pair]
+                sums.append((seats.text, (customers > 0)[row], np.log10(customers + 1.0)[row], chance[seats.pair]))
+                if sum(len(s[0]) for s in sums) > CHUNK:
+                    sums = [summed(sums)]
+                far = np.flatnonzero(~near[seats.pair])
+                pair = seats.pair[far]
+                none = pa.nulls(len(far), pa.float64())
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.bincount(owner, minlength=n)), pa.array(np.bincount(owner[near], minlength=n)),
-                     summed(np.log10(seen[at[near]] + 1.0)), summed(chances[at[near], before[near]]),
-                     pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), items)],
-                    ["id", "n_tokens", "n_known", "base", "score", "rare"])
-                if len(words.hashes) > KNOWN_WORDS:
-                    words.clear()
-                    place = place[:0]
-
-    rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        scored, f"id {kind}, n_tokens long, n_known long, base double, score double, "
-                "rare array<struct<hash:long,context:int,times:int>>")
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored")
-    unknown = F.array(*[F.lit(math.log10(p)) for p in house.unknown()])
-    rare = rows.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(model, "hash", "left")
-    chance = F.coalesce(F.get("chances", F.col("context")).cast("double"), F.get(unknown, F.col("context")))
-    rare = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("seen") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("seen", F.lit(0)) + F.lit(1.0))).alias("more_base"),
-        F.sum(F.col("times") * chance).alias("more_score"))
-    spread = math.log10(house.customers.sum() + house.vocabulary + 1)
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return rows.join(rare, "row", "left").select(
-        "id", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"),
-        (F.col("base") + zero("more_base") - F.col("n_tokens") * spread).alias("base_score"),
-        (F.col("score") + zero("more_score")).alias("score"))
+                    [pa.array(seats.text[far]), pa.nulls(len(far), pa.int64()), none, none, pa.array(seats.word[pair]),
+                     pa.array(kept[pair].astype(np.float32)), pa.array(fresh[pair].astype(np.float32))], fields)
+            if sums:
+                text, known, base, score = summed(sums)
+                none = pa.nulls(len(text), pa.float32())
+                yield pa.RecordBatch.from_arrays([pa.array(text), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score),
+                                                  pa.nulls(len(text), pa.int64()), none, none], fields)
+
+        fields = ["row", "n_known", "base", "score", "word", "kept", "fresh"]
+        return stored(self.groups.mapInArrow(
+            scored, "row long, n_known long, base double, score double, word long, kept float, fresh float"), "scores")
+
+    def score(self) -> DataFrame:
+        """Per text: ``id``, ``n_tokens``, ``n_known``, ``base_score`` (add-one unigram) and ``score`` (the model), both log10."""
+        parts = self.token_scores()
+        share = F.coalesce("share", F.lit(self.unknown))
+        rare = parts.where("word IS NOT NULL").join(self.words.select("word", "share"), "word", "left").select(
+            "row", F.lit(0).alias("n_known"), F.lit(0.0).alias("base"), F.log10(F.col("kept") + F.col("fresh") * share).alias("score"))
+        sums = parts.where("word IS NULL").select("row", "n_known", "base", "score").unionByName(rare).groupBy("row").agg(
+            *[F.sum(c).alias(c) for c in ("n_known", "base", "score")])
+        names = self.chunks.where("context IS NULL").select("chunk", F.posexplode(F.arrays_zip("ids", "sizes"))).select(
+            (F.col("chunk") * CHUNK_TEXTS + F.col("pos")).alias("row"), F.col("col.ids").alias("id"), F.col("col.sizes").alias("n_tokens"))
+        spread = float(np.log10(self.tokens + self.vocabulary + 1))
+        return names.join(sums, "row").select(
+            "id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * spread).alias("base_score"), "score")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -239,13 +404,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def score_corpus(df: DataFrame, held: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Train on the rows outside ``held`` and score all rows; see :func:`score_texts`.
+    """Train on the rows outside ``held`` and score all rows; see :meth:`LanguageModel.score`.
 
     Adds ``train_tokens``.  A null or empty text is its end token alone; repeated
     rows count each time; without training texts every word is unknown.
     """
-    model, house = fit_language_model(df.where(~held).select(F.col(text_col).cast("binary").alias("text")))
-    return score_texts(df, model, house, id_col, text_col).withColumn("train_tokens", F.lit(int(house.customers.sum())))
+    model = LanguageModel(df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), held.alias("held")))
+    return model.score().withColumn("train_tokens", F.lit(int(model.tokens)).cast("long"))
 
 
 def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Language model: counts against a plain version, and better than the add-one baseline on held-out text."""
+"""Language model: counts and seating against plain versions, and better than the add-one baseline on held-out text."""
 
 from __future__ import annotations
 
@@ -35,9 +35,49 @@ def test_counts_and_base_scores(spark, monkeypatch, frequent):
 def test_probabilities_sum_to_one(spark):
     rng = np.random.default_rng(0)
     texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.5, 60) if x < 500) for _ in range(50)]
-    model, house = lm.fit_language_model(spark.createDataFrame([(t.encode(),) for t in texts], "text binary"))
-    chances = np.array([r["chances"] for r in model.collect()])
-    assert np.allclose((10.0**chances).sum(0) + house.unknown(), 1, atol=0.05)
+    rows = [(i, t.encode(), False) for i, t in enumerate(texts)]
+    model = lm.LanguageModel(spark.createDataFrame(rows, "id int, text binary, held boolean"))
+    shares = {r["word"]: r["share"] for r in model.words.collect()}
+    assert math.isclose(sum(shares.values()) + model.unknown, 1, rel_tol=1e-9)
+    for batch in model.pairs.toArrow().combine_chunks().to_batches():
+        pairs = lm.Pairs(batch)
+        customers, kept, fresh = model.house.predict(pairs, rng)
+        assert len(customers) == len(shares) and customers.min() > 0
+        assert np.allclose(np.bincount(pairs.row, kept) + fresh, 1, atol=0.05)
+
+
+def test_the_word_before_is_the_context(spark):
+    # Made-up texts: every word before ends alike, and only the whole word tells what follows.
+    rows = [(i, f"k{i % 20}ing v{i % 20}", False) for i in range(2000)]
+    rows += [(5000, "k3ing v3", True), (5001, "k4ing v3", True), (5002, "k3ing v4", True)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, out boolean")
+    got = {r["id"]: r["score"] for r in lm.score_corpus(df, F.col("out")).where("id >= 5000").collect()}
+    assert got[5000] > got[5001] + 1 and got[5000] > got[5002] + 1
+
+
+def test_groups_of_a_frequent_context_give_the_same_scores(spark, monkeypatch):
+    texts = [f"a w{i % 7} a x{i % 5} b{i % 300}" for i in range(900)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    scores = []
+    for size in (20_000, 50):
+        monkeypatch.setattr(lm, "GROUP", size)
+        scores.append({r["id"]: (r["n_known"], r["base_score"], r["score"]) for r in lm.score_corpus(df, F.col("doc_id") % 7 == 2).collect()})
+    for i, (known, base, score) in scores[0].items():
+        assert scores[1][i][0] == known and math.isclose(scores[1][i][1], base) and math.isclose(scores[1][i][2], score, rel_tol=0.1)
+    assert math.isclose(*(sum(s[2] for s in part.values()) for part in scores), rel_tol=0.05)
+
+
+def test_reseating_draws_tables_as_they_are_likely():
+    n, weight, rng = 6, 0.8, np.random.default_rng(3)
+    ways = {1: 1.0}     # of seating n customers at k tables
+    for size in range(1, n):
+        ways = {k: ways.get(k - 1, 0) + (size - lm.DISCOUNT * k) * ways.get(k, 0) for k in range(1, size + 2)}
+    likely = np.array([ways[k] * weight**k for k in range(1, n + 1)])
+    customers = np.full(200_000, n)
+    seats = lm.propose_tables(customers, np.float64(weight), rng)
+    for _ in range(12):
+        seats = lm.reseat(seats, customers, np.float64(weight), rng)
+    assert np.allclose(np.bincount(seats[0], minlength=n + 1)[1:] / len(customers), likely / likely.sum(), atol=0.005)
 
 
 def test_seating_follows_the_expected_number_of_tables():
