@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import bucketize, flag_missing
 from ledgerline.operators.dimensional import scd2_apply
-from ledgerline.operators.loading import full_refresh
+from ledgerline.operators.loading import full_refresh, merge_rows
 from ledgerline.plans import star
 from ledgerline.sources.tables import save_table
 
@@ -52,3 +53,20 @@ def test_sales_by_attributes_matches_fixed_reports(spark, root):
     assert by_cat == fixed
     two = star.sales_by_attributes(s, ["customer_segment", "day_name"])
     assert two.agg(F.sum("line_count")).first()[0] == sales.count()
+
+
+def test_merging_a_few_rows_looks_up_only_their_keys(spark, capsys):
+    target = spark.range(200_000).withColumn("fare", F.lit(1.0))
+    source = spark.createDataFrame([(5, 2.0), (-1, 9.0)], "id long, fare double")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "100KB")
+    try:
+        merged = merge_rows(target, source, "id", ["fare"])
+        rows = merged.collect()
+        merged.explain()
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(rows) == 200_001 and sorted(tuple(r) for r in rows if r["fare"] != 1.0) == [(-1, 9.0), (5, 2.0)]
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", final)  # the source's few keys go to the target, not the other way round
