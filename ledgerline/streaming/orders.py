@@ -42,10 +42,12 @@ DEDUP_SCHEMA = T.StructType([
 ])
 
 
-def payload_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed response files, oldest first, a bounded number of files per micro-batch."""
-    return (spark.readStream.schema(PAYLOAD_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def payload_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Landed response files, oldest first, a bounded number per micro-batch; ``None`` takes all that are new."""
+    reader = spark.readStream.schema(PAYLOAD_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def raw_versions(stream: DataFrame) -> DataFrame:
