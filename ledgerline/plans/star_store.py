@@ -17,12 +17,12 @@ from ledgerline.functions.dates import date_key
 from ledgerline.functions.text import collapse_spaces, first_word, word_remainder
 from ledgerline.operators.dimensional import date_dimension_of, extend_history, new_members
 from ledgerline.operators.joins import version_join
+from ledgerline.operators.loading import write_table
 from ledgerline.plans.star import (
     CUSTOMER_CITY_HISTORY_SQL, FACT_COLUMNS, PRODUCT_KEY, STORE_KEY, UNKNOWN_PAYMENT, UNKNOWN_PAYMENT_KEY,
     customer_city_points, line_total,
 )
 from ledgerline.session import new_work_dir
-from ledgerline.sources.files import write_partitioned
 from ledgerline.sources.tables import VersionedTable, path_exists, read_table
 
 MEMBERS = {
@@ -121,9 +121,10 @@ def load_months(spark: SparkSession, sales: DataFrame, root: str) -> StoredStar:
     """Load an export into the star below ``root`` month by month, oldest first.
 
     The export is first split by month, so that each load reads only its own lines.
+    Every task writes its share of a month to a file of its own, so several tasks read the month.
     """
     split = f"{new_work_dir(spark, 'sales_by_month')}/lines"
-    write_partitioned(sales.withColumn("load_month", F.trunc("order_date", "month")), split, ["load_month"])
+    write_table(sales.withColumn("load_month", F.trunc("order_date", "month")), split, ["load_month"])
     lines = spark.read.parquet(split)
     star = StoredStar(spark, root)
     for (month,) in lines.select("load_month").distinct().orderBy("load_month").collect():

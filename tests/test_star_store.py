@@ -57,3 +57,15 @@ def test_keys_stay_and_a_repeated_month_changes_nothing(spark, tmp_path):
         load(lines)
         assert tables() == after
     assert star_store.StoredStar(spark, stored.root).facts().agg(F.sum("total_amount")).first()[0] == 15
+
+
+def test_a_month_is_read_by_every_task_that_reads_the_export(spark, tmp_path, monkeypatch):
+    # made-up sales: 24 months in four files, each with lines of every month
+    orders = spark.range(384).select(F.col("id").alias("order_id"), F.expr("add_months(DATE'2023-01-01', int(id div 16))").alias("order_date"))
+    for k in range(4):
+        orders.where(F.col("order_id") % 4 == k).coalesce(1).write.mode("append").parquet(str(tmp_path / "sales"))
+    tasks = {}
+    monkeypatch.setattr(star_store.StoredStar, "load", lambda self, lines, month: tasks.update(
+        {month: (lines.count(), lines.select(F.spark_partition_id()).distinct().count())}))
+    star_store.load_months(spark, spark.read.parquet(str(tmp_path / "sales")), str(tmp_path / "star"))
+    assert len(tasks) == 24 and set(tasks.values()) == {(16, 4)}
