@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,20 @@ def test_held_out_documents_beat_the_baseline(spark, root):
     held = [r for r in rows if r["held_out"]]
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 7 == 2) for r in rows)
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+
+
+def test_words_are_split_at_ascii_white_space_only():
+    texts = [b" a  B\x0b\x0cc\r\n d \x1c e\x85 ", b"", None, b"  ", b"\xff\xfe X", "ÉA b".encode()]
+    words, sizes = lm.split_words(pa.array([b"skipped", *texts], pa.binary()).slice(1))
+    want = [(t or b"").lower().split() for t in texts]
+    assert words.view(pa.binary()).to_pylist() == [w for ws in want for w in ws] and sizes.tolist() == [len(ws) + 1 for ws in want]
+
+
+def test_each_token_is_kept_once(spark):
+    # Made-up texts whose pairs of words hardly repeat.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 3000, 500)) for _ in range(400)]
+    model = lm.LanguageModel(spark.createDataFrame([(i, t.encode(), False) for i, t in enumerate(texts)], "id int, text binary, held boolean"))
+    rows = model.groups.where("pairs IS NOT NULL").collect()
+    assert sum(lm.unpacked(r["pairs"])["customers"].sum() for r in rows) == model.tokens == 400 * 501
+    assert sum(len(r["pairs"]) + len(r["seats"]) for r in rows) < 12 * model.tokens
